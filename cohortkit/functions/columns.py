@@ -4,6 +4,7 @@ whole-stage code generation and never calls Python per row."""
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -156,10 +157,13 @@ def in_date_range(time_ms: ColumnOrName, start=None, end=None) -> Column:
 def order_key(order: ColumnOrName, tiebreak: ColumnOrName) -> Column:
     """One sortable decimal for "greatest ``order`` first, then smallest ``tiebreak``".
 
-    ``order`` is a timestamp (taken as microseconds), ``tiebreak`` a 64-bit integer.  The key is ``order * 10^19 + (2^63 - 1 - tiebreak)``, which fits in
-    DECIMAL(38, 0); because the type is a fixed-size aggregation buffer,
-    ``max``/``max_by`` over it stay in hash aggregation with a map-side partial
-    step, instead of the sort aggregation a struct key would force.
+    ``order`` is a timestamp (taken as microseconds), ``tiebreak`` a 64-bit integer.
+    The key is ``order * 2^64 + (2^63 - 1 - tiebreak)``: the second term lies in
+    ``[0, 2^64)`` for every 64-bit tiebreak, so it never spills into the order
+    part, and the whole key fits in DECIMAL(38, 0) for any timestamp Spark can
+    hold.  Because the type is a fixed-size aggregation buffer, ``max``/``max_by``
+    over it stay in hash aggregation with a map-side partial step, instead of the
+    sort aggregation a struct key would force.
     """
     o = _col(order)
     return order_key_from_long(F.unix_micros(o.cast("timestamp")), tiebreak)
@@ -167,6 +171,6 @@ def order_key(order: ColumnOrName, tiebreak: ColumnOrName) -> Column:
 
 def order_key_from_long(order: ColumnOrName, tiebreak: ColumnOrName) -> Column:
     """``order_key`` for an order that is already a 64-bit integer."""
-    scale = F.expr("CAST(10000000000000000000 AS DECIMAL(38,0))")
-    top = F.lit(2**63 - 1).cast("decimal(38,0)")
+    scale = F.lit(Decimal(2**64)).cast("decimal(38,0)")
+    top = F.lit(Decimal(2**63 - 1)).cast("decimal(38,0)")
     return _col(order).cast("decimal(38,0)") * scale + (top - _col(tiebreak).cast("decimal(38,0)"))

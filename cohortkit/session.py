@@ -7,6 +7,7 @@ the driver can reach, which survives the loss of any one machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,10 @@ class NoCheckpointDir(RuntimeError):
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, also set as the RDD checkpoint dir.
 
-    It comes from ``spark.checkpoint.dir``; a job never picks a folder of its own,
-    since only the cluster knows which file system all executors share.
+    It comes from ``spark.checkpoint.dir``; on a cluster a job never picks a folder
+    of its own, since only the cluster knows which file system all executors share.
+    A single-machine session (``local`` master) without the setting gets a fresh
+    temporary folder, which is then recorded in the session.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,7 +33,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise NoCheckpointDir(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise NoCheckpointDir(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="cohortkit-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -64,6 +70,10 @@ def build_session(master: str | None = None, app_name: str = "cohortkit", shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
