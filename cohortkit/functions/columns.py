@@ -90,7 +90,7 @@ def parse_plain_decimal(text: ColumnOrName) -> Column:
     Only spaces are trimmed.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(PLAIN_DECIMAL), F.try_cast(t, "double"))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
 def limits_predicate(category: ColumnOrName, value: ColumnOrName, limits: Mapping[str, float]) -> Column:
