@@ -23,6 +23,7 @@ from cohortkit.plans.scoring import (
     DEFAULT_SCORECARD,
     HIGH_RISK_ABOVE,
     KEY,
+    SCORE_TERMS_SQL,
     Scorecard,
     population_metrics_of,
     score_patients,
@@ -228,3 +229,22 @@ WHERE (length_of_stay::BIGINT * length_of_stay::BIGINT) % 2 = 0
 TEXT_LINES_SINK_SQL = """
 SELECT COALESCE(CAST(length_of_stay::BIGINT * length_of_stay::BIGINT AS VARCHAR), '') AS line FROM pat_encounters
 """
+
+# The published table after a scoring run: fresh scores of non-null ids, and the
+# other published rows unchanged.
+READMISSION_SCORING_RUN_SQL = (
+    SCORE_TERMS_SQL
+    + """SELECT patient_id, score FROM scored WHERE patient_id IS NOT NULL
+UNION ALL
+SELECT patient_id, score::BIGINT FROM pat_readmission_risk
+WHERE patient_id NOT IN (SELECT patient_id FROM scored WHERE patient_id IS NOT NULL)"""
+)
+
+# The published table after upserting the scores above 13.
+TABLE_UPSERT_SQL = (
+    SCORE_TERMS_SQL
+    + """SELECT patient_id, score FROM scored WHERE patient_id IS NOT NULL AND score > 13
+UNION ALL
+SELECT patient_id, score::BIGINT FROM pat_readmission_risk
+WHERE patient_id NOT IN (SELECT patient_id FROM scored WHERE patient_id IS NOT NULL AND score > 13)"""
+)
