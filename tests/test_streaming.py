@@ -71,7 +71,9 @@ def test_late_results_replace_only_when_newer(spark, scratch):
 def test_encounter_arriving_later_moves_a_patient_to_the_next_band(spark, scratch):
     patients = [[("a", None, T0, "EMR_A"), ("b", None, T0, "EMR_A")], [("a", None, T0, "EMR_A")]]
     results = [[_result(1, "a", "HGB", 11.0, 1)], [_result(2, "x", "NA", 100.0, 1), _result(3, None, "NA", 1.0, 1)]]
-    enc = lambda i, pid, stay, kind: (i, pid, stay, kind, T0, None, "F1", None)
+    def enc(i, pid, stay, kind):
+        return (i, pid, stay, kind, T0, None, "F1", None)
+
     encounters = [[enc(i, "a", 1, "Elective") for i in range(5)], [enc(9, "a", 7, "Urgent"), enc(10, None, None, None)]]
     table = J.scores_table(spark, f"{scratch}/table")
     for i in range(2):
@@ -104,7 +106,9 @@ def test_encounter_arriving_later_moves_a_patient_to_the_next_band(spark, scratc
 
 
 def test_resent_feed_messages_collapse(spark, scratch):
-    msg = lambda fid, value, minutes: (fid, "p", "HGB", 1384239600000, value, T0 + dt.timedelta(minutes=minutes), "s")
+    def msg(fid, value, minutes):
+        return (fid, "p", "HGB", 1384239600000, value, T0 + dt.timedelta(minutes=minutes), "s")
+
     waves = [[msg(1, "6.0", 0), msg(2, "N/A", 0), msg(1, "6.0", 0)], [msg(1, "6.0", 90), msg(3, " 1e2 ", 5), msg(2, "N/A", 1)]]
     table = J.lab_results_table(spark, f"{scratch}/table")
     got = _two_waves(spark, scratch, "feed", schemas.LAB_FEED, waves, J.lab_results_stream, table)
@@ -116,8 +120,12 @@ def test_resent_feed_messages_collapse(spark, scratch):
 
 
 def test_frequent_patients_stream(spark, scratch):
-    ms = lambda *a: int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    row = lambda i, pid, start: (i, pid, start, "visit", T0)
+    def ms(*a):
+        return int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    def row(i, pid, start):
+        return (i, pid, start, "visit", T0)
+
     waves = [[row(1, "a", ms(2013, 1, 1)), row(2, "b", ms(2010, 1, 1)), row(3, None, ms(2014, 1, 1))],
              [row(4, "a", ms(2030, 1, 1)), row(5, "b", ms(2013, 1, 1)), row(6, None, ms(2014, 2, 1)), row(7, "c", None)]]
     table = J.lookback_counts_table(spark, f"{scratch}/table")
