@@ -1,0 +1 @@
+"""Jobs over a folder of tables: each reads what it needs and returns a DataFrame."""
