@@ -30,6 +30,7 @@ from cohortkit.operators.filters import (
 )
 from cohortkit.operators.reshape import (
     LengthMismatch,
+    copies_per_match,
     fill_population,
     flatten_rows,
     number_rows,
@@ -49,6 +50,7 @@ __all__ = [
     "band_points",
     "below_limits",
     "collect_by",
+    "copies_per_match",
     "count_by",
     "date_range",
     "even",

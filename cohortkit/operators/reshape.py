@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import split_on_spaces
@@ -19,6 +19,24 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
+def copies_per_match(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
+    """The ``UNION ALL`` of ``df.where(p)`` for every predicate, in one pass.
+
+    Each row is emitted once per predicate it satisfies (a null predicate does
+    not count), so the result equals the union of the filters while the input
+    is scanned and decoded once.
+    """
+    tags = F.array(*[F.when(p, F.lit(i)) for i, p in enumerate(predicates)])
+    matched = F.filter(tags, lambda t: t.isNotNull())
+    cols = df.columns
+    return (
+        df.select(*cols, matched.alias("_tags"))
+        .where(F.size("_tags") > 0)
+        .select(*cols, F.explode("_tags").alias("_tag"))
+        .drop("_tag")
+    )
+
+
 def flatten_rows(df: DataFrame, array: str, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``array``; empty and null arrays give no rows."""
     return df.select(*keep, F.explode(F.col(array)).alias(name))
@@ -56,15 +74,12 @@ class LengthMismatch(ValueError):
     """The two sides of a positional zip have different lengths."""
 
 
-def number_rows(df: DataFrame, order: str, pos: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ``order`` (which must be unique).
+def _range_numbered(df: DataFrame, order: str, partitions: int | None) -> tuple[DataFrame, list[tuple[int, int]], int]:
+    """Range-partition and sort ``df`` by ``order``, checkpointed; per-partition offsets.
 
-    The rows are range-partitioned on ``order`` and sorted inside each partition,
-    then checkpointed so the sampled range bounds cannot change between passes.
-    A small per-partition count table (one row per partition) gives each
-    partition its starting offset; it is broadcast, and every row's position is
-    its offset plus its index inside the partition.  No step moves all rows into
-    one task.
+    Returns the checkpointed rows (with ``_part`` and ``_mono``), the starting
+    offset of each non-empty partition, and the total row count.  Only the
+    per-partition counts reach the driver: one small row per partition.
     """
     spark: SparkSession = df.sparkSession
     checkpoint_dir(spark)
@@ -76,46 +91,60 @@ def number_rows(df: DataFrame, order: str, pos: str = "pos", partitions: int | N
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    counts = sorted(tuple(r) for r in ranged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for part, cnt in counts:
+        offsets.append((part, running))
+        running += cnt
+    return ranged, offsets, running
+
+
+def _with_positions(ranged: DataFrame, offsets: list[tuple[int, int]], pos: str) -> DataFrame:
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row index inside the partition in the lower 33.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_cnt")).alias(
-            "_offset"
-        ),
-    )
+    table = ranged.sparkSession.createDataFrame(offsets, "_part int, _offset long")
     return (
-        ranged.join(F.broadcast(offsets), "_part")
+        ranged.join(F.broadcast(table), "_part")
         .withColumn(pos, F.col("_offset") + local)
         .drop("_part", "_mono", "_offset")
     )
 
 
+def number_rows(df: DataFrame, order: str, pos: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add the 0-based position of each row in ``order`` (which must be unique).
+
+    The rows are range-partitioned on ``order`` and sorted inside each partition,
+    then checkpointed to the shared checkpoint folder so the sampled range bounds
+    cannot change between passes.  Each partition's starting offset comes from a
+    table with one row per partition, which is broadcast (its size is bounded by
+    the partition count, not the data); a row's position is its partition's
+    offset plus its index inside the partition.  No step moves all rows into one
+    task.
+    """
+    ranged, offsets, _ = _range_numbered(df, order, partitions)
+    return _with_positions(ranged, offsets, pos)
+
+
 def zip_by_position(
     left: DataFrame,
     right: DataFrame,
     left_order: str,
     right_order: str,
     pos: str = "pos",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
-    Each side is numbered by its own unique order column (``number_rows``), the
-    order columns are dropped, and the sides are joined on the position.  Sides
-    of different lengths raise ``LengthMismatch`` before any row is returned.
+    Each side is numbered by its own unique order column (see ``number_rows``)
+    and the order columns are dropped; the sides are joined on the position.
+    The lengths come from the per-partition counts, so sides of different
+    lengths raise ``LengthMismatch`` before any row is joined.
     """
-    lpos = number_rows(left, left_order, pos).drop(left_order)
-    rpos = number_rows(right, right_order, pos).drop(right_order)
-    counts = (
-        lpos.select(F.lit(0).alias("side"))
-        .unionByName(rpos.select(F.lit(1).alias("side")))
-        .groupBy("side")
-        .count()
-        .collect()
-    )
-    sizes = {r["side"]: r["count"] for r in counts}
-    if sizes.get(0, 0) != sizes.get(1, 0):
-        raise LengthMismatch(f"left has {sizes.get(0, 0)} rows, right has {sizes.get(1, 0)}")
+    lranged, loffsets, lcount = _range_numbered(left, left_order, partitions)
+    rranged, roffsets, rcount = _range_numbered(right, right_order, partitions)
+    if lcount != rcount:
+        raise LengthMismatch(f"left has {lcount} rows, right has {rcount}")
+    lpos = _with_positions(lranged, loffsets, pos).drop(left_order)
+    rpos = _with_positions(rranged, roffsets, pos).drop(right_order)
     return lpos.join(rpos, pos)

@@ -25,7 +25,8 @@ from cohortkit.plans.scoring import (
     KEY,
     SCORE_TERMS_SQL,
     Scorecard,
-    population_metrics_of,
+    metrics_from_components,
+    score_components,
     score_patients,
     stratify,
 )
@@ -124,35 +125,35 @@ class RiskReport:
     metrics: VersionedTable
 
 
-def publish_risk_report(
-    patients: DataFrame,
-    scores: DataFrame,
-    report: RiskReport,
-    above: int = HIGH_RISK_ABOVE,
-) -> tuple[int, int]:
+def publish_risk_report(components: DataFrame, report: RiskReport, above: int = HIGH_RISK_ABOVE) -> tuple[int, int]:
     """Publish the score histogram and the two population metrics as new versions.
 
+    Both come from ``score_components``, which also counts each id's rows in the
+    patient list, so the report needs one scoring aggregate and no second scan.
     The histogram is always a whole new version, so no score left over from an
     earlier run survives.
     """
     return (
-        report.stratification.publish(stratify(scores)),
-        report.metrics.publish(population_metrics_of(patients, scores, above)),
+        report.stratification.publish(stratify(components)),
+        report.metrics.publish(metrics_from_components(components, above)),
     )
 
 
 def risk_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the risk report of a folder of tables; return the histogram read back."""
-    patients, results, encounters = _scoring_inputs(spark, root)
-    scores = score_patients(patients, results, encounters).persist(StorageLevel.MEMORY_AND_DISK)
+    """Publish the risk report of a folder of tables; return the histogram read back.
+
+    The per-id components are computed once and kept on executors (spilling to
+    disk) for the two writes.
+    """
+    components = score_components(*_scoring_inputs(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    report = RiskReport(
+        VersionedTable(spark, work_path(spark, "readmission_stratification")),
+        VersionedTable(spark, work_path(spark, "metrics")),
+    )
     try:
-        report = RiskReport(
-            VersionedTable(spark, work_path(spark, "readmission_stratification")),
-            VersionedTable(spark, work_path(spark, "metrics")),
-        )
-        publish_risk_report(patients, scores, report)
+        publish_risk_report(components, report)
     finally:
-        scores.unpersist()
+        components.unpersist()
     return report.stratification.read()
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import limits_predicate
 from cohortkit.operators.aggregates import DEFAULT_BANDS, Band, band_column, band_points, rule_counts
 from cohortkit.operators.filters import DEFAULT_LIMITS, assign_points, long_stay, non_elective
-from cohortkit.operators.reshape import fill_population, union_all
+from cohortkit.operators.reshape import copies_per_match, fill_population, union_all
 from cohortkit.sources.tables import TableStore
 
 KEY = "patient_id"
@@ -100,10 +100,10 @@ def score_components(
     """Per scored id: one count per rule, the encounter count, band points, score.
 
     Output columns: ``key``, one ``bigint`` per rule of ``card`` (in order), the
-    encounter count, ``band_points`` and ``score``, plus ``listed`` (whether the id
-    is in ``patients``).  Results are filtered to rule matches before the shuffle,
-    so normal results never leave their scan task and an orphan with only normal
-    results gets no row.
+    encounter count, ``band_points`` and ``score``, plus ``listed_rows`` (how many
+    rows of ``patients`` hold the id; 0 for an orphan).  Results are filtered to
+    rule matches before the shuffle, so normal results never leave their scan
+    task and an orphan with only normal results gets no row.
     """
     counters = card.counters
 
@@ -122,7 +122,7 @@ def score_components(
     scored_encounters = branch(encounters, enc_values, 0)
 
     totals = union_all(listed, scored_results, scored_encounters).groupBy(key).agg(
-        *[F.sum(n).alias(n) for n in counters], F.max(_LISTED).alias(_LISTED)
+        *[F.sum(n).alias(n) for n in counters], F.sum(_LISTED).alias(_LISTED)
     )
     band = F.coalesce(band_column(card.count_name, card.bands), F.lit(0).cast("long"))
     rule_points = [F.col(r.name) * F.lit(r.points) for r in (*card.result_rules, *card.encounter_rules)]
@@ -132,7 +132,7 @@ def score_components(
         *counters,
         band.alias("band_points"),
         score.cast("long").alias("score"),
-        (F.col(_LISTED) > 0).alias("listed"),
+        F.col(_LISTED).alias("listed_rows"),
     )
 
 
@@ -173,9 +173,24 @@ def population_metrics_of(patients: DataFrame, scores: DataFrame, above: int = H
     return total.unionByName(high)
 
 
+def metrics_from_components(components: DataFrame, above: int = HIGH_RISK_ABOVE) -> DataFrame:
+    """The two population metrics from ``score_components`` alone.
+
+    The components already count each id's rows in the patient list, so the
+    total is their sum and no second scan of the list is needed: one global
+    aggregate over the per-id rows, unpivoted into two named rows.
+    """
+    high = f"READMISSION_RISK_GT_{above}"
+    both = components.agg(
+        F.coalesce(F.sum("listed_rows"), F.lit(0).cast("long")).alias("TOTAL_PATIENTS"),
+        F.count_if(F.col("score") > F.lit(above)).alias(high),
+    )
+    return both.unpivot([], ["TOTAL_PATIENTS", high], "metric", "value")
+
+
 def orphan_scores(components: DataFrame, key: str = KEY) -> DataFrame:
     """Scored ids that are not in the patient list (null id excluded), with scores."""
-    return components.where(F.col(key).isNotNull() & ~F.col("listed")).select(key, "score")
+    return components.where(F.col(key).isNotNull() & (F.col("listed_rows") == 0)).select(key, "score")
 
 
 def score_changes(fresh: DataFrame, published: DataFrame, key: str = KEY) -> DataFrame:
@@ -216,7 +231,7 @@ def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_score_components(spark: SparkSession, root: str) -> DataFrame:
     """Each scored id with the count behind every term, its band points and score."""
-    return score_components(*_inputs(spark, root)).drop("listed")
+    return score_components(*_inputs(spark, root)).drop("listed_rows")
 
 
 def risk_stratification(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +245,8 @@ def high_risk_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def population_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Total listed patients and scored ids above 13."""
-    patients = TableStore(spark, root).read("patient", [KEY])
-    return population_metrics_of(patients, readmission_risk(spark, root))
+    """Total listed patients and scored ids above 13, from one scoring aggregate."""
+    return metrics_from_components(score_components(*_inputs(spark, root)))
 
 
 def orphan_scored_patients(spark: SparkSession, root: str) -> DataFrame:
@@ -285,8 +299,13 @@ def non_elective_encounters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def long_stay_and_non_elective(spark: SparkSession, root: str) -> DataFrame:
-    """Long-stay encounters followed by non-elective ones, duplicates kept."""
-    return union_all(long_stay_encounters(spark, root), non_elective_encounters(spark, root))
+    """Long-stay encounters and non-elective ones, duplicates kept.
+
+    Both inputs filter the same table, so their union is one scan that emits
+    each row once per rule it meets.
+    """
+    encounters = TableStore(spark, root).read("pat_encounters")
+    return copies_per_match(encounters, [long_stay("length_of_stay"), non_elective("admission_type")])
 
 
 def encounter_rule_counts(spark: SparkSession, root: str) -> DataFrame:

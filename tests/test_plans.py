@@ -81,3 +81,14 @@ def test_lab_feed_parse_is_built_in(spark, tables):
     feed = spark.read.parquet(f"{tables}/lab_feed.parquet")
     plan = _plan(labfeed.collapse_resends(labfeed.typed_feed(feed)))
     assert "Python" not in plan and "Cartesian" not in plan
+
+
+def test_union_of_two_rules_is_one_scan(spark, tables):
+    plan = _plan(scoring.long_stay_and_non_elective(spark, tables))
+    assert plan.count("FileScan parquet") == 1 and "Exchange" not in plan
+
+
+def test_population_metrics_need_one_scoring_shuffle(spark, tables):
+    plan = _plan(scoring.population_metrics(spark, tables))
+    assert plan.count("FileScan parquet") == 3
+    assert plan.count("Exchange hashpartitioning") == 1

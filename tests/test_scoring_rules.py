@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from cohortkit.plans.scoring import (
     count_high_risk,
+    metrics_from_components,
     orphan_scores,
     population_metrics_of,
     score_changes,
@@ -90,7 +91,7 @@ def test_components_add_up_to_the_score(spark):
     assert (p4.abnormal_results, p4.long_stays, p4.non_elective, p4.encounters, p4.band_points) == (0, 3, 3, 6, 5)
     for r in rows.values():
         assert r.score == r.abnormal_results + 2 * r.long_stays + r.non_elective + r.band_points
-    assert rows["px"].listed is False and rows["p0"].listed is True
+    assert (rows["px"].listed_rows, rows["p0"].listed_rows, rows["p5"].listed_rows) == (0, 1, 2)
 
 
 def test_histogram_and_metrics(spark):
@@ -101,6 +102,8 @@ def test_histogram_and_metrics(spark):
     assert count_high_risk(scores).collect()[0]["n"] == 2
     metrics = {r["metric"]: r["value"] for r in population_metrics_of(patients, scores).collect()}
     assert metrics == {"TOTAL_PATIENTS": 7, "READMISSION_RISK_GT_13": 2}
+    folded = score_components(patients, results, encounters)
+    assert {r["metric"]: r["value"] for r in metrics_from_components(folded).collect()} == metrics
 
 
 def test_nobody_above_the_threshold_counts_zero(spark):
