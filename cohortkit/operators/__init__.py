@@ -30,6 +30,7 @@ from cohortkit.operators.filters import (
 )
 from cohortkit.operators.reshape import (
     LengthMismatch,
+    conform,
     copies_per_match,
     fill_population,
     flatten_rows,
@@ -50,6 +51,7 @@ __all__ = [
     "band_points",
     "below_limits",
     "collect_by",
+    "conform",
     "copies_per_match",
     "count_by",
     "date_range",

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortkit.functions.columns import split_on_spaces
 from cohortkit.session import checkpoint_dir
@@ -19,6 +20,23 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
+def conform(df: DataFrame, schema: T.StructType, try_casts: bool = False) -> DataFrame:
+    """Pick, order and type the fields of ``schema`` from ``df``.
+
+    Each field is cast to its declared type; a field missing from ``df`` raises.
+    Casts are strict (a value that does not fit fails the job) unless
+    ``try_casts``, which turns such values into null, for lenient raw input.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    cols = [
+        (F.col(f.name).try_cast(f.dataType) if try_casts else F.col(f.name).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
+
+
 def copies_per_match(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
     """The ``UNION ALL`` of ``df.where(p)`` for every predicate, in one pass.
 

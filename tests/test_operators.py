@@ -23,6 +23,7 @@ from cohortkit.operators import (
     band_points,
     below_limits,
     collect_by,
+    conform,
     count_by,
     fill_population,
     flatten_rows,
@@ -279,3 +280,24 @@ def test_limits_bands_fill_union_and_rule_counts(spark):
     assert union_all(enc, enc).count() == 24
     counts = {r.rule: r.n for r in rule_counts(results, {"low": F.col("test_value") < 12, "hgb": F.col("test_name") == "HGB"}).collect()}
     assert counts == {"low": 4, "hgb": 3}
+
+
+def test_conform_picks_orders_and_types(spark):
+    # Made-up raw lab rows: ids with dashes and spaces, a value that is not a number.
+    raw = spark.createDataFrame(
+        [("LDLC", "12345-6789", "6.0", "1384239600000"), ("LDLC", "012 345 6789", "", "1384239600000")],
+        "test_name string, patient_id string, raw_value string, ts_ms string",
+    )
+    schema = T.StructType(
+        [
+            T.StructField("patient_id", T.StringType()),
+            T.StructField("ts_ms", T.LongType()),
+            T.StructField("raw_value", T.DoubleType()),
+        ]
+    )
+    got = conform(raw, schema, try_casts=True).collect()
+    assert [tuple(r) for r in got] == [("12345-6789", 1384239600000, 6.0), ("012 345 6789", 1384239600000, None)]
+    with pytest.raises(Exception):
+        conform(raw, schema).collect()
+    with pytest.raises(ValueError):
+        conform(raw.drop("ts_ms"), schema)
