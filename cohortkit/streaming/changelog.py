@@ -8,9 +8,12 @@ is replayed after a failure overwrites its own folder with the same rows, so a
 restart neither loses nor repeats anything.  Each write touches only the keys
 that changed, never the whole table.
 
-Reading resolves the newest row per key with one shuffle on the key.
-``compact`` folds all batches into one base folder so reads stay cheap as
-batches pile up.
+``compact`` folds everything up to the newest batch into one folder
+``base-<id>``.  A read takes the newest committed base and only the batches after
+it (partition pruning on the batch number skips the older folders), so reads
+stay cheap however long the stream runs.  Folded batch folders stay on disk
+until the table's owner removes them; a replayed batch that was already folded
+is ignored by readers, which is right because its rows were already folded.
 """
 
 from __future__ import annotations
@@ -24,6 +27,13 @@ from pyspark.sql import types as T
 from cohortkit.sources.versioned import path_exists
 
 BATCH = "batch"
+_BASE = "base-"
+_DIGITS = 12
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
 class KeyedChangelog:
@@ -36,21 +46,59 @@ class KeyedChangelog:
         self.schema = schema
 
     def _batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/{BATCH}={batch_id:012d}"
+        return f"{self.root}/{BATCH}={batch_id:0{_DIGITS}d}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of current rows (use as ``foreachBatch``)."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._batch_path(batch_id))
 
+    def _listing(self) -> tuple[list[int], list[int]]:
+        """Committed base numbers and batch numbers, ascending."""
+        fs, jroot = _fs(self.spark, self.root)
+        if not fs.exists(jroot):
+            return [], []
+        jvm = self.spark._jvm
+        bases, batches = [], []
+        for status in fs.listStatus(jroot):
+            name = status.getPath().getName()
+            if not status.isDirectory():
+                continue
+            if name.startswith(_BASE) and name[len(_BASE):].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    bases.append(int(name[len(_BASE):]))
+            elif name.startswith(f"{BATCH}=") and name[len(BATCH) + 1:].isdigit():
+                batches.append(int(name[len(BATCH) + 1:]))
+        return sorted(bases), sorted(batches)
+
+    def _rows(self) -> DataFrame | None:
+        """Stored rows with their batch number: the newest base and later batches."""
+        bases, batches = self._listing()
+        through = bases[-1] if bases else -1
+        parts = []
+        if through >= 0:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/{_BASE}{through:0{_DIGITS}d}")
+            parts.append(base.withColumn(BATCH, F.lit(through).cast("long")))
+        if any(b > through for b in batches):
+            stored = (
+                self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
+                .option("basePath", self.root)
+                .parquet(f"{self.root}/{BATCH}=*")
+            )
+            parts.append(stored.where(F.col(BATCH) > F.lit(through)))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows
+
     def read(self) -> DataFrame:
         """The current table: per key, the row of the newest batch holding it."""
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        rows = (
-            self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
-            .option("basePath", self.root)
-            .parquet(f"{self.root}/{BATCH}=*")
-        )
+        rows = self._rows()
+        if rows is None:
+            return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         if not values:
             return rows.select(*self.keys).distinct()
@@ -59,12 +107,14 @@ class KeyedChangelog:
             *self.keys, *[F.col("_v")[c].alias(c) for c in values]
         )
 
-    def compact(self, batch_id: int) -> None:
-        """Fold every batch up to now into the folder of ``batch_id``.
+    def compact(self) -> int | None:
+        """Fold the current table into a base folder; return the batch it runs through.
 
-        ``batch_id`` must be newer than every stored batch and, if the stream goes
-        on, must not be reused by it (take one far beyond the stream's ids).
-        Older folders stay in place and are superseded; removing them is left to
-        the table's owner.
+        Nothing is written when there is no batch newer than the newest base.
         """
-        self.read().write.mode("errorifexists").parquet(self._batch_path(batch_id))
+        bases, batches = self._listing()
+        through = batches[-1] if batches else None
+        if through is None or (bases and bases[-1] >= through):
+            return None
+        self.read().write.mode("errorifexists").parquet(f"{self.root}/{_BASE}{through:0{_DIGITS}d}")
+        return through

@@ -137,3 +137,21 @@ def test_frequent_patients_stream(spark, scratch):
     everything = spark.createDataFrame(waves[0] + waves[1], schemas.ENCOUNTER_REGISTRY)
     assert got == {r.patient_id for r in frequent_keys(everything, as_of="2014-07-01T00:00:00Z").collect()}
     assert got == {"a", None}
+
+
+def test_changelog_compaction_keeps_the_newest_rows(spark, scratch):
+    table = J.word_count_table(spark, f"{scratch}/table")
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], J.WORD_COUNTS), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], J.WORD_COUNTS), 1)
+    assert table.compact() == 1
+    assert table.compact() is None  # nothing new to fold
+    table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], J.WORD_COUNTS), 2)
+    table.write_batch(spark.createDataFrame([("a", 9)], J.WORD_COUNTS), 1)  # a replay of a folded batch
+    assert _rows(table.read()) == [("a", 2), ("b", 5), ("c", 1)]
+    assert table.compact() == 2
+    assert _rows(table.read()) == [("a", 2), ("b", 5), ("c", 1)]
+
+
+def test_empty_changelog_reads_as_an_empty_table(spark, scratch):
+    table = J.scores_table(spark, f"{scratch}/nothing")
+    assert table.read().count() == 0 and table.read().columns == ["patient_id", "score"]
