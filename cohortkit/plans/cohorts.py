@@ -157,6 +157,31 @@ def approx_distinct_patients_per_test(spark: SparkSession, root: str) -> DataFra
     return approx_distinct_by(known, ["test_name"], KEY, name="patients")
 
 
+LATE_AFTER_HOURS = 24
+
+
+def late_arrivals_by_test(results: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per exact test name: timed results, those loaded more than ``late_after_hours``
+    after they were taken, and the longest delay in hours.
+
+    The delay is ``loaded_at - result_ts`` in microseconds, so no time zone enters.
+    Rows without ``result_ts`` are left out.
+    """
+    delay_us = F.unix_micros("loaded_at") - F.unix_micros("result_ts")
+    timed = results.where(F.col("result_ts").isNotNull()).select("test_name", delay_us.alias("_delay"))
+    return timed.groupBy("test_name").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(F.col("_delay") > F.lit(late_after_hours * 3_600_000_000)).alias("late"),
+        (F.max("_delay") / F.lit(3_600_000_000)).alias("max_delay_hours"),
+    )
+
+
+def late_results_by_test(spark: SparkSession, root: str) -> DataFrame:
+    """How many results per test arrive more than a day after they were taken."""
+    results = TableStore(spark, root).read("pat_results", ["test_name", "result_ts", "loaded_at"])
+    return late_arrivals_by_test(results)
+
+
 def high_risk_frequent_patients(spark: SparkSession, root: str, as_of=COHORT_AS_OF) -> DataFrame:
     """Ids scoring above 13 that are also in the frequent-patient cohort.
 
@@ -234,3 +259,10 @@ SELECT s.patient_id, s.score FROM scored s
 JOIN ({FREQUENT_PATIENTS_SQL}) f ON s.patient_id = f.patient_id
 WHERE s.score > 13
 """
+
+LATE_RESULTS_BY_TEST_SQL = """
+SELECT test_name, COUNT(*)::BIGINT AS results,
+       COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(result_ts) > 24 * 3600000000::BIGINT)::BIGINT AS late,
+       MAX(epoch_us(loaded_at) - epoch_us(result_ts)) / 3600000000 AS max_delay_hours
+FROM pat_results WHERE result_ts IS NOT NULL GROUP BY test_name
+"""

@@ -71,6 +71,23 @@ def load_lab_feed(spark: SparkSession, root: str) -> DataFrame:
     return results.read()
 
 
+def unparsed_values_by_test(loaded: DataFrame) -> DataFrame:
+    """Per exact test name: loaded messages, those whose raw value is present but
+    not a plain decimal, and their share (a data-quality report on the feed)."""
+    unparsed = F.col("raw_value").isNotNull() & F.col("test_value").isNull()
+    return (
+        loaded.groupBy("test_name")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(unparsed).alias("unparsed"))
+        .withColumn("unparsed_share", F.col("unparsed") / F.col("messages"))
+    )
+
+
+def lab_feed_unparsed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Feed values that do not parse as numbers, per test, after collapsing resends."""
+    feed = TableStore(spark, root).read("lab_feed")
+    return unparsed_values_by_test(collapse_resends(typed_feed(feed)))
+
+
 # Reference SQL (DuckDB): the plain-decimal rule as a regular expression, and the
 # earliest copy per message.
 LAB_FEED_LOAD_SQL = """
@@ -89,3 +106,10 @@ WITH typed AS (
 )
 SELECT feed_id, patient_id, test_name, result_ts, raw_value, test_value, received_at FROM ranked WHERE rn = 1
 """
+
+LAB_FEED_UNPARSED_VALUES_SQL = f"""
+SELECT test_name, COUNT(*)::BIGINT AS messages,
+       COUNT(*) FILTER (WHERE raw_value IS NOT NULL AND test_value IS NULL)::BIGINT AS unparsed,
+       (COUNT(*) FILTER (WHERE raw_value IS NOT NULL AND test_value IS NULL)) / COUNT(*) AS unparsed_share
+FROM ({LAB_FEED_LOAD_SQL}) GROUP BY test_name
+"""

@@ -96,6 +96,7 @@ def score_components(
     encounters: DataFrame,
     card: Scorecard = DEFAULT_SCORECARD,
     key: str = KEY,
+    patient_attrs: Sequence[str] = (),
 ) -> DataFrame:
     """Per scored id: one count per rule, the encounter count, band points, score.
 
@@ -104,12 +105,20 @@ def score_components(
     rows of ``patients`` hold the id; 0 for an orphan).  Results are filtered to
     rule matches before the shuffle, so normal results never leave their scan
     task and an orphan with only normal results gets no row.
+
+    ``patient_attrs`` names columns of ``patients`` carried to each id (their
+    greatest value over the id's rows; null for an orphan) through the same
+    aggregate, so attributes need no join either.
     """
     counters = card.counters
+    attr_types = {c: patients.schema[c].dataType for c in patient_attrs}
 
     def branch(df: DataFrame, values: dict[str, Column], listed: int) -> DataFrame:
         cols = [values.get(n, F.lit(0).cast("long")).alias(n) for n in counters]
-        return df.select(F.col(key), *cols, F.lit(listed).cast("long").alias(_LISTED))
+        attrs = [
+            (F.col(c) if listed else F.lit(None).cast(t)).alias(c) for c, t in attr_types.items()
+        ]
+        return df.select(F.col(key), *cols, F.lit(listed).cast("long").alias(_LISTED), *attrs)
 
     listed = branch(patients, {}, 1)
     scored_results = branch(
@@ -122,7 +131,9 @@ def score_components(
     scored_encounters = branch(encounters, enc_values, 0)
 
     totals = union_all(listed, scored_results, scored_encounters).groupBy(key).agg(
-        *[F.sum(n).alias(n) for n in counters], F.sum(_LISTED).alias(_LISTED)
+        *[F.sum(n).alias(n) for n in counters],
+        F.sum(_LISTED).alias(_LISTED),
+        *[F.max(c).alias(c) for c in attr_types],
     )
     band = F.coalesce(band_column(card.count_name, card.bands), F.lit(0).cast("long"))
     rule_points = [F.col(r.name) * F.lit(r.points) for r in (*card.result_rules, *card.encounter_rules)]
@@ -133,6 +144,7 @@ def score_components(
         band.alias("band_points"),
         score.cast("long").alias("score"),
         F.col(_LISTED).alias("listed_rows"),
+        *attr_types,
     )
 
 
@@ -188,6 +200,15 @@ def metrics_from_components(components: DataFrame, above: int = HIGH_RISK_ABOVE)
     return both.unpivot([], ["TOTAL_PATIENTS", high], "metric", "value")
 
 
+def risk_by_group(components: DataFrame, group: str, above: int = HIGH_RISK_ABOVE) -> DataFrame:
+    """Per value of ``group``: scored ids, their mean score and how many score above ``above``."""
+    return components.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_patients"),
+        F.avg("score").alias("mean_score"),
+        F.count_if(F.col("score") > F.lit(above)).alias("high_risk"),
+    )
+
+
 def orphan_scores(components: DataFrame, key: str = KEY) -> DataFrame:
     """Scored ids that are not in the patient list (null id excluded), with scores."""
     return components.where(F.col(key).isNotNull() & (F.col("listed_rows") == 0)).select(key, "score")
@@ -254,6 +275,18 @@ def orphan_scored_patients(spark: SparkSession, root: str) -> DataFrame:
     return orphan_scores(score_components(*_inputs(spark, root)))
 
 
+def risk_by_source_system(spark: SparkSession, root: str) -> DataFrame:
+    """Scored ids, mean score and high-risk count per source system of the patient list.
+
+    Orphans and the null-id row have no source system and form the null group.
+    """
+    store = TableStore(spark, root)
+    patients = store.read("patient", [KEY, "source_system"])
+    _, results, encounters = _inputs(spark, root)
+    components = score_components(patients, results, encounters, patient_attrs=["source_system"])
+    return risk_by_group(components, "source_system")
+
+
 def score_change_report(spark: SparkSession, root: str) -> DataFrame:
     """Fresh scores compared with the published score table."""
     published = TableStore(spark, root).read("pat_readmission_risk", [KEY, "score"])
@@ -385,6 +418,16 @@ FROM scored s LEFT JOIN pat_readmission_risk p ON s.patient_id = p.patient_id
 WHERE s.patient_id IS NOT NULL"""
 )
 
+RISK_BY_SOURCE_SYSTEM_SQL = (
+    SCORE_TERMS_SQL
+    + """SELECT p.source_system, COUNT(*)::BIGINT AS n_patients, AVG(s.score)::DOUBLE AS mean_score,
+       COUNT(*) FILTER (WHERE s.score > 13)::BIGINT AS high_risk
+FROM scored s
+LEFT JOIN (SELECT patient_id, MAX(source_system) AS source_system FROM patient GROUP BY patient_id) p
+  ON s.patient_id = p.patient_id
+GROUP BY p.source_system"""
+)
+
 THRESHOLD_FILTER_SQL = """
 SELECT * FROM pat_results
 WHERE (test_name = 'HGB' AND test_value < 12) OR (test_name = 'NA' AND test_value < 135)

@@ -19,6 +19,7 @@ CASES = [
     (scoring.population_metrics, scoring.POPULATION_METRICS_SQL),
     (scoring.orphan_scored_patients, scoring.ORPHAN_SCORED_PATIENTS_SQL),
     (scoring.score_change_report, scoring.SCORE_CHANGE_REPORT_SQL),
+    (scoring.risk_by_source_system, scoring.RISK_BY_SOURCE_SYSTEM_SQL),
     (scoring.threshold_filter, scoring.THRESHOLD_FILTER_SQL),
     (scoring.abnormal_result_points, scoring.ABNORMAL_RESULT_POINTS_SQL),
     (scoring.assign_long_stay_points, scoring.ASSIGN_POINTS_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (cohorts.latest_abnormal_results, cohorts.LATEST_ABNORMAL_RESULTS_SQL),
     (cohorts.zip_test_names_with_values, cohorts.ZIP_BY_POSITION_SQL),
     (cohorts.mean_test_value_by_test, cohorts.MEAN_TEST_VALUE_BY_TEST_SQL),
+    (cohorts.late_results_by_test, cohorts.LATE_RESULTS_BY_TEST_SQL),
     (cohorts.high_risk_frequent_patients, cohorts.HIGH_RISK_FREQUENT_PATIENTS_SQL),
     (encounters.count_by_key, encounters.COUNT_BY_KEY_SQL),
     (encounters.sum_by_key, encounters.SUM_BY_KEY_SQL),
@@ -58,6 +60,7 @@ CASES = [
     (posts.line_length, posts.LINE_LENGTH_SQL),
     (posts.total_text_length, posts.TOTAL_TEXT_LENGTH_SQL),
     (labfeed.load_lab_feed, labfeed.LAB_FEED_LOAD_SQL),
+    (labfeed.lab_feed_unparsed_values, labfeed.LAB_FEED_UNPARSED_VALUES_SQL),
     (publish.readmission_scoring_run, publish.READMISSION_SCORING_RUN_SQL),
     (publish.upsert_high_risk_scores, publish.TABLE_UPSERT_SQL),
     (publish.risk_report_run, scoring.RISK_STRATIFICATION_SQL),
