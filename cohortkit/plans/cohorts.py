@@ -195,7 +195,7 @@ def high_risk_frequent_patients(spark: SparkSession, root: str, as_of=COHORT_AS_
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  2012-07-01T00:00:00Z is 1341100800000 ms; the range
+# Result SQL (DuckDB).  2012-07-01T00:00:00Z is 1341100800000 ms; the range
 # bounds 2013-01-01 and 2014-01-01 are 1356998400000 and 1388534400000 ms.
 
 FREQUENT_PATIENTS_SQL = """

@@ -127,7 +127,7 @@ def keyed_stay_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  ``list_sort`` orders strings by byte, which for UTF-8
+# Result SQL (DuckDB).  ``list_sort`` orders strings by byte, which for UTF-8
 # is Unicode code point order.
 
 COUNT_BY_KEY_SQL = "SELECT patient_id, COUNT(*)::BIGINT AS n FROM pat_encounters GROUP BY patient_id"

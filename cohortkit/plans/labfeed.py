@@ -88,7 +88,7 @@ def lab_feed_unparsed_values(spark: SparkSession, root: str) -> DataFrame:
     return unparsed_values_by_test(collapse_resends(typed_feed(feed)))
 
 
-# Reference SQL (DuckDB): the plain-decimal rule as a regular expression, and the
+# Result SQL (DuckDB): the plain-decimal rule as a regular expression, and the
 # earliest copy per message.
 LAB_FEED_LOAD_SQL = """
 WITH typed AS (

@@ -119,7 +119,7 @@ def total_text_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).  DuckDB's ``length`` counts code points, so a
+# Result SQL (DuckDB).  DuckDB's ``length`` counts code points, so a
 # character above U+FFFF adds one more UTF-16 unit.
 
 _UTF16_LENGTH = "(length(line) + length(regexp_replace(line, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"

@@ -221,7 +221,7 @@ def stay_squares_text_sink(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, out)
 
 
-# Reference SQL (DuckDB) for the exports: the decimal text of each square.
+# Result SQL (DuckDB) for the exports: the decimal text of each square.
 STAY_SQUARES_EXPORT_SQL = """
 SELECT CAST(length_of_stay::BIGINT * length_of_stay::BIGINT AS VARCHAR) AS line FROM pat_encounters
 WHERE (length_of_stay::BIGINT * length_of_stay::BIGINT) % 2 = 0

@@ -351,7 +351,7 @@ def encounter_rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the tables.  It states the score
+# Result SQL (DuckDB) over views named after the tables.  It states the score
 # as separate aggregates joined to the set of all ids, independent of the
 # single-shuffle plan above.
 

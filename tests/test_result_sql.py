@@ -1,4 +1,4 @@
-"""Every table-level query against its reference SQL in DuckDB.
+"""Every table-level query against the DuckDB SQL that states its result.
 
 Run on the tables with nulls, repeated rows and repeated keys, and on a larger
 scale of the regular tables.
@@ -75,7 +75,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
-def test_query_matches_reference_sql(spark, data_dir, tables, query, sql):
+def test_query_matches_result_sql(spark, data_dir, tables, query, sql):
     folder = f"{data_dir}/{tables}"
     assert_same_rows(query(spark, folder), folder, sql)
 
