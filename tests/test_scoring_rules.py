@@ -136,3 +136,24 @@ def test_result_ignores_partitioning(spark):
     base = sorted(map(tuple, score_patients(patients, results, encounters).collect()), key=str)
     shuffled = score_patients(patients.repartition(3), results.repartition(5), encounters.repartition(7))
     assert sorted(map(tuple, shuffled.collect()), key=str) == base
+
+
+def test_a_custom_scorecard_changes_limits_weights_and_bands(spark):
+    from pyspark.sql import functions as F
+
+    from cohortkit.functions.columns import limits_predicate
+    from cohortkit.operators.aggregates import Band
+    from cohortkit.plans.scoring import Rule, Scorecard
+
+    card = Scorecard(
+        result_rules=(Rule("low_potassium", lambda: limits_predicate("test_name", "test_value", {"K": 3.5}), 3),),
+        encounter_rules=(Rule("very_long", lambda: F.col("length_of_stay") >= 30, 10),),
+        bands=(Band(3, None, 1),),
+    )
+    patients = spark.createDataFrame([("a",), ("b",)], PATIENTS)
+    results = spark.createDataFrame([("a", "K", 3.0), ("a", "HGB", 5.0), ("b", "K", 3.5)], RESULTS)
+    encounters = spark.createDataFrame(
+        [("a", 31, "Urgent"), ("b", 1, "Urgent"), ("b", 1, "Urgent"), ("b", 40, "Elective")], ENCOUNTERS
+    )
+    got = {r.patient_id: r.score for r in score_patients(patients, results, encounters, card).collect()}
+    assert got == {"a": 3 + 10, "b": 10 + 1}
