@@ -12,6 +12,7 @@ from cohortkit.operators.aggregates import (
     mean_by,
     row_count,
     rule_counts,
+    second_greatest_by,
     sum_by,
     total,
 )
@@ -69,6 +70,7 @@ __all__ = [
     "number_rows",
     "row_count",
     "rule_counts",
+    "second_greatest_by",
     "split_words",
     "sum_by",
     "total",

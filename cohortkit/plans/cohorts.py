@@ -5,6 +5,10 @@
   upper bound, so future starts count.  The cutoff is one epoch-millisecond
   literal compared with the stored ``bigint``, so the filter reaches the Parquet
   reader and no session time zone can move it.
+* The cohort over time: an id is in the cohort at an as-of time exactly when its
+  second-latest encounter start lies within the lookback before it, so one
+  instant per id (that start plus 730 days) says until when it belongs.  Monthly
+  counts follow from a cumulative sum over months, with no join of ids to dates.
 * The latest value per key: for each (patient, test) the result with the
   greatest time, ties going to the smallest result id.  It is one hash
   aggregation with a map-side partial step, so a hot patient sends one candidate
@@ -15,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import epoch_millis_to_timestamp, limits_predicate
-from cohortkit.operators.aggregates import approx_distinct_by, count_by, latest_by
+from cohortkit.functions.columns import MILLIS_PER_DAY, epoch_millis_to_timestamp, limits_predicate
+from cohortkit.operators.aggregates import approx_distinct_by, count_by, latest_by, second_greatest_by
 from cohortkit.operators.filters import DEFAULT_LIMITS, date_range, lookback
 from cohortkit.operators.reshape import zip_by_position
 from cohortkit.plans.scoring import HIGH_RISK_ABOVE, SCORE_TERMS_SQL, readmission_risk
@@ -32,6 +36,9 @@ MIN_ENCOUNTERS = 2
 COHORT_AS_OF = "2014-07-01T00:00:00Z"
 RANGE_START = "2013-01-01T00:00:00Z"
 RANGE_END = "2014-01-01T00:00:00Z"
+# First and last as-of month of the registered cohort trend (the first day of each month, UTC).
+TREND_FIRST = "2012-01-01"
+TREND_LAST = "2017-01-01"
 
 LATEST_KEYS = ("patient_id", "test_name")
 
@@ -73,6 +80,84 @@ def latest_below_limits(results: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     )
 
 
+def cohort_until(
+    registry: DataFrame, key: str = KEY, time_ms: str = "encounter_start_date", days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """Per id, the last epoch-millisecond instant at which it is a frequent patient.
+
+    An id with two or more encounter starts belongs to the cohort of every as-of
+    time up to its second-latest start plus ``days``, and of no later one.  Ids
+    with fewer than two timed encounters never belong and give no row; null ids
+    are left out.
+    """
+    timed = registry.where(F.col(key).isNotNull()).select(key, time_ms)
+    second = second_greatest_by(timed, key, time_ms, "_second")
+    return second.select(key, (F.col("_second") + F.lit(days * MILLIS_PER_DAY)).alias("until_ms"))
+
+
+def cohort_overlap_by_month(
+    registry: DataFrame,
+    scores: DataFrame,
+    first: str = TREND_FIRST,
+    last: str = TREND_LAST,
+    days: int = LOOKBACK_DAYS,
+    above: int = HIGH_RISK_ABOVE,
+) -> DataFrame:
+    """Per month from ``first`` to ``last``: ids in the frequent cohort as of the
+    first of the month, ids scoring above ``above``, and ids in both.
+
+    Each id is placed in the month holding its ``cohort_until`` instant, after a
+    one-to-one join with its high-risk flag, and the ids are counted per month.
+    The cohort as of the first of a month holds the ids placed in that month or a
+    later one, so a cumulative sum from the latest month down gives every count.
+    That sum runs over a table of one row per month (the requested months plus
+    the months in which some id leaves the cohort), whose size is set by the
+    span of time, not the number of rows.  Null ids are not counted.
+    """
+    spark = registry.sparkSession
+    until_day = F.floor(F.col("until_ms") / F.lit(MILLIS_PER_DAY)).cast("int")
+    leaving = cohort_until(registry, days=days).select(
+        KEY, F.trunc(F.date_from_unix_date(until_day), "month").alias("as_of")
+    )
+    risky = scores.where(F.col(KEY).isNotNull()).select(KEY, (F.col("score") > F.lit(above)).alias("_high"))
+    per_month = (
+        leaving.join(risky, KEY, "full")
+        .groupBy("as_of")
+        .agg(
+            F.count("as_of").alias("_leaving"),
+            F.count_if(F.col("_high") & F.col("as_of").isNotNull()).alias("_leaving_high"),
+            F.count_if(F.col("_high")).alias("_high"),
+            F.lit(False).alias("_asked"),
+        )
+    )
+    zero = F.lit(0).cast("long")
+    months = spark.range(1).select(
+        F.explode(
+            F.sequence(
+                F.trunc(F.to_date(F.lit(first)), "month"), F.to_date(F.lit(last)), F.expr("INTERVAL 1 MONTH")
+            )
+        ).alias("as_of"),
+        zero.alias("_leaving"),
+        zero.alias("_leaving_high"),
+        zero.alias("_high"),
+        F.lit(True).alias("_asked"),
+    )
+    later = Window.orderBy(F.col("as_of").desc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy()
+    return (
+        per_month.unionByName(months)
+        .select(
+            "as_of",
+            "_asked",
+            F.sum("_leaving").over(later).alias("frequent_patients"),
+            F.sum("_high").over(whole).alias("high_risk_patients"),
+            F.sum("_leaving_high").over(later).alias("frequent_high_risk_patients"),
+        )
+        .where(F.col("_asked"))
+        .drop("_asked")
+    )
+
+
 def typed_registry(registry: DataFrame) -> DataFrame:
     """Registry id, patient id and the encounter start as a UTC instant."""
     return registry.select(
@@ -194,6 +279,12 @@ def high_risk_frequent_patients(spark: SparkSession, root: str, as_of=COHORT_AS_
     return risky.join(cohort, KEY, "inner").select(KEY, "score")
 
 
+def cohort_overlap(spark: SparkSession, root: str, first: str = TREND_FIRST, last: str = TREND_LAST) -> DataFrame:
+    """Monthly sizes of the frequent cohort, the high-risk set and their overlap."""
+    registry = TableStore(spark, root).read("encounter_registry", [KEY, "encounter_start_date"])
+    return cohort_overlap_by_month(registry, readmission_risk(spark, root), first, last)
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB).  2012-07-01T00:00:00Z is 1341100800000 ms; the range
 # bounds 2013-01-01 and 2014-01-01 are 1356998400000 and 1388534400000 ms.
@@ -266,3 +357,19 @@ SELECT test_name, COUNT(*)::BIGINT AS results,
        MAX(epoch_us(loaded_at) - epoch_us(result_ts)) / 3600000000 AS max_delay_hours
 FROM pat_results WHERE result_ts IS NOT NULL GROUP BY test_name
 """
+
+COHORT_OVERLAP_SQL = SCORE_TERMS_SQL.replace("WITH ", "WITH months AS (SELECT CAST(m AS DATE) AS as_of FROM generate_series(DATE '2012-01-01', DATE '2017-01-01', INTERVAL 1 MONTH) t(m)),\n", 1) + """,
+risky AS (SELECT patient_id FROM scored WHERE patient_id IS NOT NULL AND score > 13),
+cohort AS (
+  SELECT m.as_of, e.patient_id FROM months m
+  JOIN encounter_registry e
+    ON e.patient_id IS NOT NULL AND e.encounter_start_date >= epoch_ms(m.as_of::TIMESTAMP) - 730 * 86400000::BIGINT
+  GROUP BY m.as_of, e.patient_id HAVING COUNT(*) >= 2
+)
+SELECT m.as_of,
+       (SELECT COUNT(*) FROM cohort c WHERE c.as_of = m.as_of) AS frequent_patients,
+       (SELECT COUNT(*) FROM risky) AS high_risk_patients,
+       (SELECT COUNT(*) FROM cohort c JOIN risky r ON c.patient_id = r.patient_id WHERE c.as_of = m.as_of)
+         AS frequent_high_risk_patients
+FROM months m
+"""

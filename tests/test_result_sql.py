@@ -41,6 +41,7 @@ CASES = [
     (cohorts.mean_test_value_by_test, cohorts.MEAN_TEST_VALUE_BY_TEST_SQL),
     (cohorts.late_results_by_test, cohorts.LATE_RESULTS_BY_TEST_SQL),
     (cohorts.high_risk_frequent_patients, cohorts.HIGH_RISK_FREQUENT_PATIENTS_SQL),
+    (cohorts.cohort_overlap, cohorts.COHORT_OVERLAP_SQL),
     (encounters.count_by_key, encounters.COUNT_BY_KEY_SQL),
     (encounters.sum_by_key, encounters.SUM_BY_KEY_SQL),
     (encounters.mean_by_key, encounters.MEAN_BY_KEY_SQL),
