@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import cohorts, encounters, labfeed, posts, publish, scoring
+from cohortkit.plans import cohorts, encounters, labfeed, posts, publish, readmissions, scoring
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -42,6 +42,7 @@ CASES = [
     (cohorts.late_results_by_test, cohorts.LATE_RESULTS_BY_TEST_SQL),
     (cohorts.high_risk_frequent_patients, cohorts.HIGH_RISK_FREQUENT_PATIENTS_SQL),
     (cohorts.cohort_overlap, cohorts.COHORT_OVERLAP_SQL),
+    (readmissions.readmission_rate, readmissions.READMISSION_RATE_SQL),
     (encounters.count_by_key, encounters.COUNT_BY_KEY_SQL),
     (encounters.sum_by_key, encounters.SUM_BY_KEY_SQL),
     (encounters.mean_by_key, encounters.MEAN_BY_KEY_SQL),
