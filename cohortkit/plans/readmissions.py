@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.plans.scoring import SCORE_TERMS_SQL, readmission_risk
 from cohortkit.sources.tables import TableStore
 
 KEY = "patient_id"
@@ -88,6 +89,25 @@ def readmission_rate_by_month(encounters: DataFrame, days: int = READMISSION_DAY
     )
 
 
+def readmission_by_score(scores: DataFrame, encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Per exact score: scored patients, those with an index stay, and those with a readmitted stay.
+
+    The stays are first reduced to one row per patient, so both joins and the
+    final count are over one row per patient.  Null ids are not counted.
+    """
+    per_patient = readmitted_stays(encounters, days).groupBy(KEY).agg(F.bool_or("readmitted").alias("_readmitted"))
+    return (
+        scores.where(F.col(KEY).isNotNull())
+        .join(per_patient, KEY, "left")
+        .groupBy("score")
+        .agg(
+            F.count(F.lit(1)).alias("patients"),
+            F.count("_readmitted").alias("patients_with_stays"),
+            F.count_if("_readmitted").alias("readmitted_patients"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables.
 
@@ -98,23 +118,41 @@ def readmission_rate(spark: SparkSession, root: str) -> DataFrame:
     return readmission_rate_by_month(encounters)
 
 
+def readmission_rate_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """How often patients of each risk score were readmitted within 30 days."""
+    encounters = TableStore(spark, root).read("pat_encounters", ["encounter_id", KEY, "admit_ts", "discharge_ts"])
+    return readmission_by_score(readmission_risk(spark, root), encounters)
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB): every stay is checked against every other admission of its patient.
 
-READMISSION_RATE_SQL = """
-WITH enc AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts FROM pat_encounters),
+STAYS_SQL = """
+stay_rows AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts FROM pat_encounters),
 stays AS (
   SELECT *, EXISTS (
     SELECT 1 FROM pat_encounters o
     WHERE o.patient_id = s.patient_id AND o.admit_ts > s.discharge_ts
       AND o.admit_ts <= s.discharge_ts + INTERVAL 30 DAY
   ) AS readmitted
-  FROM enc s
+  FROM stay_rows s
   WHERE patient_id IS NOT NULL AND admit_ts IS NOT NULL AND discharge_ts IS NOT NULL AND admit_ts <= discharge_ts
 )
+"""
+
+READMISSION_RATE_SQL = "WITH " + STAYS_SQL + """
 SELECT CAST(date_trunc('month', discharge_ts) AS DATE) AS discharge_month,
        COUNT(*) AS index_stays,
        COUNT(*) FILTER (WHERE readmitted) AS readmissions,
        (COUNT(*) FILTER (WHERE readmitted))::DOUBLE / COUNT(*) AS readmission_rate
 FROM stays GROUP BY 1
 """
+
+READMISSION_BY_SCORE_SQL = SCORE_TERMS_SQL + "," + STAYS_SQL + """,
+per_patient AS (SELECT patient_id, bool_or(readmitted) AS readmitted FROM stays GROUP BY patient_id)
+SELECT s.score, COUNT(*) AS patients, COUNT(p.readmitted) AS patients_with_stays,
+       COUNT(*) FILTER (WHERE p.readmitted) AS readmitted_patients
+FROM scored s LEFT JOIN per_patient p ON s.patient_id = p.patient_id
+WHERE s.patient_id IS NOT NULL
+GROUP BY s.score
+"""

@@ -43,6 +43,7 @@ CASES = [
     (cohorts.high_risk_frequent_patients, cohorts.HIGH_RISK_FREQUENT_PATIENTS_SQL),
     (cohorts.cohort_overlap, cohorts.COHORT_OVERLAP_SQL),
     (readmissions.readmission_rate, readmissions.READMISSION_RATE_SQL),
+    (readmissions.readmission_rate_by_score, readmissions.READMISSION_BY_SCORE_SQL),
     (encounters.count_by_key, encounters.COUNT_BY_KEY_SQL),
     (encounters.sum_by_key, encounters.SUM_BY_KEY_SQL),
     (encounters.mean_by_key, encounters.MEAN_BY_KEY_SQL),
