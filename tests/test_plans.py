@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortkit.plans import cohorts, encounters, labfeed, posts, scoring
+from cohortkit.plans import cohorts, encounters, labfeed, posts, readmissions, scoring
 
 
 def _plan(df) -> str:
@@ -54,6 +54,22 @@ def test_text_stats_stay_in_one_aggregate_without_joins(spark, tables):
     assert "Join" not in plan and "CartesianProduct" not in plan
 
 
+def test_readmissions_need_no_pairs_windows_or_sorts(spark, tables):
+    plan = _plan(readmissions.readmission_rate(spark, tables))
+    for word in ("Window", "SortAggregate", "NestedLoop", "CartesianProduct", "Sort "):
+        assert word not in plan
+    assert plan.count("FileScan parquet") == 2
+    assert "ReadSchema: struct<encounter_id:bigint,patient_id:string,admit_ts:timestamp,discharge_ts:timestamp>" in plan
+
+
+def test_cohort_trend_pairs_no_ids_with_dates(spark, tables):
+    plan = _plan(cohorts.cohort_overlap(spark, tables))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    # The one window runs after the per-month aggregate, over one row per month.
+    assert plan.count("Window ") == 2
+    assert "SinglePartition" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -69,6 +85,9 @@ def test_text_stats_stay_in_one_aggregate_without_joins(spark, tables):
         posts.word_count,
         posts.total_text_length,
         posts.approx_vocabulary_size,
+        cohorts.cohort_overlap,
+        readmissions.readmission_rate,
+        readmissions.readmission_rate_by_score,
     ],
 )
 def test_no_python_evaluation_in_plans(spark, tables, query):
