@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import contains_all, text_length
@@ -31,6 +31,17 @@ def word_counts(lines: DataFrame, text: str = "line") -> DataFrame:
     return split_words(lines, text).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def top_words(counts: DataFrame, k: int = 20) -> DataFrame:
+    """``(rank, word, n)``: the ``k`` most frequent words, ties by word in code point order.
+
+    Spark keeps the best ``k`` rows of each partition and merges them, so no
+    step sorts all words; the rank is numbered over the ``k`` rows left.
+    """
+    order = [F.col("n").desc(), F.col("word").asc_nulls_first()]
+    best = counts.orderBy(*order).limit(k)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "word", "n")
+
+
 def vocabulary(lines: DataFrame, text: str = "line") -> DataFrame:
     """One row ``n``: the number of distinct words."""
     return split_words(lines, text).agg(F.count_distinct("word").alias("n"))
@@ -97,6 +108,11 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
     return word_counts(_lines(spark, root))
 
 
+def most_frequent_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The 20 most frequent words of the posts, with their counts."""
+    return top_words(word_counts(_lines(spark, root)), k)
+
+
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Number of distinct words."""
     return vocabulary(_lines(spark, root))
@@ -148,6 +164,11 @@ SELECT line_id, (generate_subscripts(w, 1) - 1)::INTEGER AS pos, unnest(w) AS wo
 
 WORD_COUNT_SQL = f"SELECT word, COUNT(*)::BIGINT AS n FROM ({_WORDS}) GROUP BY word"
 
+MOST_FREQUENT_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word) AS rank, word, n
+FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 20
+"""
+
 VOCABULARY_SIZE_SQL = f"SELECT COUNT(DISTINCT word)::BIGINT AS n FROM ({_WORDS})"
 
 LINE_LENGTH_SQL = f"SELECT line_id, {_UTF16_LENGTH}::BIGINT AS length FROM post_lines"

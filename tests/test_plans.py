@@ -62,6 +62,12 @@ def test_readmissions_need_no_pairs_windows_or_sorts(spark, tables):
     assert "ReadSchema: struct<encounter_id:bigint,patient_id:string,admit_ts:timestamp,discharge_ts:timestamp>" in plan
 
 
+def test_top_words_never_sort_every_word(spark, tables):
+    plan = _plan(posts.most_frequent_words(spark, tables))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
+
+
 def test_cohort_trend_pairs_no_ids_with_dates(spark, tables):
     plan = _plan(cohorts.cohort_overlap(spark, tables))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan

@@ -59,6 +59,7 @@ CASES = [
     (posts.keyword_line_count, posts.KEYWORD_LINE_COUNT_SQL),
     (posts.words_of_lines, posts.SPLIT_WORDS_SQL),
     (posts.word_count, posts.WORD_COUNT_SQL),
+    (posts.most_frequent_words, posts.MOST_FREQUENT_WORDS_SQL),
     (posts.vocabulary_size, posts.VOCABULARY_SIZE_SQL),
     (posts.line_length, posts.LINE_LENGTH_SQL),
     (posts.total_text_length, posts.TOTAL_TEXT_LENGTH_SQL),
