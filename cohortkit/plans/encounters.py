@@ -46,6 +46,34 @@ def stay_summary(encounters: DataFrame, key: str = KEY) -> DataFrame:
     return grouped.select(key, "mean_stay", types.alias("admission_types"))
 
 
+STAY_PERCENTILES = (0.5, 0.9)
+# Relative rank error of the percentile sketch: 1 / accuracy.
+STAY_ACCURACY = 10_000
+
+
+def stay_distribution(
+    encounters: DataFrame,
+    by: str = "admission_type",
+    percentiles=STAY_PERCENTILES,
+    accuracy: int = STAY_ACCURACY,
+) -> DataFrame:
+    """Per exact ``by`` value: stays with a length, their mean and approximate percentiles.
+
+    The percentiles come from a mergeable quantile sketch, so each task ships one
+    sketch per key, whatever the key's size; a returned value's rank is within
+    ``n / accuracy`` of the requested one.  Rows without a length are not counted,
+    and a key with none has null statistics.  Columns ``p50``, ``p90``, ... follow
+    ``percentiles``.
+    """
+    stay = F.col("length_of_stay")
+    sketch = F.percentile_approx(stay, list(percentiles), accuracy)
+    grouped = encounters.groupBy(by).agg(
+        F.count(stay).alias("stays"), F.avg(stay.cast("double")).alias("mean_stay"), sketch.alias("_p")
+    )
+    named = [F.col("_p")[i].cast("int").alias(f"p{round(q * 100)}") for i, q in enumerate(percentiles)]
+    return grouped.select(by, "stays", "mean_stay", *named)
+
+
 def squares(encounters: DataFrame) -> DataFrame:
     """Encounter id and the 64-bit square of its stay (null stays null)."""
     return encounters.select("encounter_id", square("length_of_stay").alias("square"))
@@ -94,6 +122,11 @@ def row_count_of_patients(spark: SparkSession, root: str) -> DataFrame:
     return row_count(TableStore(spark, root).read("patient", [KEY]))
 
 
+def stay_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Length of stay per exact admission type: count, mean, median and 90th percentile."""
+    return stay_distribution(_encounters(spark, root, ["admission_type", "length_of_stay"]))
+
+
 def stay_squares(spark: SparkSession, root: str) -> DataFrame:
     """The square of every encounter's length of stay."""
     return squares(_encounters(spark, root, ["encounter_id", "length_of_stay"]))

@@ -104,3 +104,29 @@ def test_approximate_counts_within_five_percent(spark, data_dir, tables):
     assert set(got) == set(exact)
     for name, n in exact.items():
         assert abs(got[name] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_stay_percentiles_within_their_rank_error(spark, data_dir, tables):
+    from tests.helpers import duck_rows
+
+    folder = f"{data_dir}/{tables}"
+    stays = {}
+    for kind, stay in duck_rows(folder, "SELECT admission_type, length_of_stay FROM pat_encounters"):
+        stays.setdefault(kind, [])
+        if stay is not None:
+            stays[kind].append(stay)
+    got = {r["admission_type"]: r for r in encounters.stay_length_percentiles(spark, folder).collect()}
+    assert set(got) == set(stays)
+    for kind, values in stays.items():
+        row = got[kind]
+        assert row["stays"] == len(values)
+        if not values:
+            assert row["mean_stay"] is None and row["p50"] is None
+            continue
+        assert abs(row["mean_stay"] - sum(values) / len(values)) < 1e-9
+        n, eps = len(values), 1 / encounters.STAY_ACCURACY + 1 / len(values)
+        for q, v in ((0.5, row["p50"]), (0.9, row["p90"])):
+            below = sum(x < v for x in values) / n
+            upto = sum(x <= v for x in values) / n
+            assert below <= q + eps and upto >= q - eps
