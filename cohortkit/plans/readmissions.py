@@ -132,8 +132,8 @@ stay_rows AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts F
 stays AS (
   SELECT *, EXISTS (
     SELECT 1 FROM pat_encounters o
-    WHERE o.patient_id = s.patient_id AND o.admit_ts > s.discharge_ts
-      AND o.admit_ts <= s.discharge_ts + INTERVAL 30 DAY
+    WHERE o.patient_id = s.patient_id AND epoch_us(o.admit_ts) > epoch_us(s.discharge_ts)
+      AND epoch_us(o.admit_ts) <= epoch_us(s.discharge_ts) + 30 * 86400000000::BIGINT
   ) AS readmitted
   FROM stay_rows s
   WHERE patient_id IS NOT NULL AND admit_ts IS NOT NULL AND discharge_ts IS NOT NULL AND admit_ts <= discharge_ts
@@ -141,7 +141,7 @@ stays AS (
 """
 
 READMISSION_RATE_SQL = "WITH " + STAYS_SQL + """
-SELECT CAST(date_trunc('month', discharge_ts) AS DATE) AS discharge_month,
+SELECT CAST(date_trunc('month', make_timestamp(epoch_us(discharge_ts))) AS DATE) AS discharge_month,
        COUNT(*) AS index_stays,
        COUNT(*) FILTER (WHERE readmitted) AS readmissions,
        (COUNT(*) FILTER (WHERE readmitted))::DOUBLE / COUNT(*) AS readmission_rate
