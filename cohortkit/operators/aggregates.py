@@ -7,6 +7,7 @@ row per task across the network, never its raw rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -168,6 +169,15 @@ def rule_counts(df: DataFrame, rules: Mapping[str, Column], rule_col: str = "rul
     return counts.unpivot([], list(rules), rule_col, count_col)
 
 
+def sketch_size(rsd: float) -> int:
+    """The HyperLogLog ``lg_config_k`` whose relative standard error is at most ``rsd``.
+
+    A sketch of 2**k buckets has a relative standard error of about
+    1.04 / sqrt(2**k); k is kept in the supported range 4 to 21.
+    """
+    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+
+
 def approx_distinct_by(
     df: DataFrame,
     keys: Sequence[str],
@@ -175,11 +185,14 @@ def approx_distinct_by(
     rsd: float = 0.01,
     name: str = "estimate",
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ``value`` per key, as a double.
+    """HyperLogLog estimate of distinct non-null ``value`` per key, as a double.
 
-    Sketches are built per task and merged, so the estimate ignores row order and
-    partitioning.  ``rsd`` is the relative standard deviation; the default 1%
-    keeps a 5% bound several deviations away.
+    Each task builds one sketch per key and the sketches are merged, so the
+    estimate ignores row order and partitioning.  ``rsd`` is the relative
+    standard error; the default 1% keeps a 5% bound several deviations away.
+    The sketch is one binary value per key and task, so the aggregation buffer
+    stays small however many buckets the sketch has.
     """
-    agg = F.approx_count_distinct(value, rsd).cast("double").alias(name)
+    sketch = F.hll_sketch_agg(F.col(value), sketch_size(rsd))
+    agg = F.hll_sketch_estimate(sketch).cast("double").alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
