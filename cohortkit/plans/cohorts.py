@@ -18,11 +18,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import MILLIS_PER_DAY, epoch_millis_to_timestamp, limits_predicate
+from cohortkit.functions.columns import MILLIS_PER_DAY, epoch_millis_to_timestamp, limits_predicate, order_key
 from cohortkit.operators.aggregates import approx_distinct_by, count_by, latest_by, second_greatest_by
 from cohortkit.operators.filters import DEFAULT_LIMITS, date_range, lookback
 from cohortkit.operators.reshape import zip_by_position
@@ -67,6 +68,56 @@ def latest_results(
     return latest_by(results, list(keys), order, tiebreak, list(values))
 
 
+def result_changes(
+    results: DataFrame,
+    keys: Sequence[str] = LATEST_KEYS,
+    order: str = "result_ts",
+    tiebreak: str = "result_id",
+    value: str = "test_value",
+) -> DataFrame:
+    """Per key with two or more timed results: the latest, the one before it, and the change.
+
+    "Latest" orders as ``latest_results`` does: greatest ``order``, ties to the
+    smallest ``tiebreak``.  Rows with a null key or a null ``order`` are left out.
+    ``change`` is latest minus previous, null when either value is.
+
+    The latest row per key comes from one hash aggregate over a packed ranking
+    key.  The previous row is the best-ranked row below it, found by joining the
+    rows with that one row per key (a many-to-one join whose skewed partitions
+    adaptive execution can split) and aggregating again.  Two scans, two
+    aggregates, one join; no key's rows are sorted together.
+    """
+    keys = list(keys)
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.col(order).isNotNull())
+    ranked = results.where(known).select(*keys, order, value, order_key(order, tiebreak).alias("_rank"))
+    latest = ranked.groupBy(*keys).agg(
+        F.max("_rank").alias("_top"),
+        F.max_by(order, "_rank").alias("_latest_order"),
+        F.max_by(value, "_rank").alias("_latest_value"),
+    )
+    # The latest row's fields are constant per key, so they ride along the join
+    # and come out of the same aggregate as the previous row.
+    changes = (
+        ranked.join(latest, keys)
+        .where(F.col("_rank") < F.col("_top"))
+        .groupBy(*keys)
+        .agg(
+            F.max("_latest_order").alias(order),
+            F.max("_latest_value").alias(value),
+            F.max_by(order, "_rank").alias("previous_ts"),
+            F.max_by(value, "_rank").alias("previous_value"),
+        )
+    )
+    return changes.select(
+        *keys,
+        order,
+        value,
+        "previous_ts",
+        "previous_value",
+        (F.col(value) - F.col("previous_value")).alias("change"),
+    )
+
+
 def latest_below_limits(results: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     """Keys whose latest result is below its test's limit.
 
@@ -210,6 +261,12 @@ def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
     return latest_results(results).drop("result_id")
 
 
+def latest_result_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's latest result per test beside the previous one and the change."""
+    results = TableStore(spark, root).read("pat_results", ["result_id", *LATEST_KEYS, "result_ts", "test_value"])
+    return result_changes(results)
+
+
 def latest_abnormal_results(spark: SparkSession, root: str) -> DataFrame:
     """Patients whose latest hemoglobin or sodium result is below its limit."""
     results = TableStore(spark, root).read("pat_results", ["result_id", *LATEST_KEYS, "result_ts", "test_value"])
@@ -324,6 +381,18 @@ SELECT patient_id, test_name, result_ts, test_value FROM (
 ) WHERE rn = 1
 """
 
+LATEST_RESULT_CHANGE_SQL = """
+WITH ranked AS (
+  SELECT patient_id, test_name, result_ts, test_value,
+         ROW_NUMBER() OVER (PARTITION BY patient_id, test_name ORDER BY result_ts DESC, result_id ASC) AS rn
+  FROM pat_results WHERE patient_id IS NOT NULL AND test_name IS NOT NULL AND result_ts IS NOT NULL
+)
+SELECT a.patient_id, a.test_name, a.result_ts, a.test_value,
+       b.result_ts AS previous_ts, b.test_value AS previous_value, a.test_value - b.test_value AS change
+FROM ranked a JOIN ranked b ON a.patient_id = b.patient_id AND a.test_name = b.test_name
+WHERE a.rn = 1 AND b.rn = 2
+"""
+
 LATEST_ABNORMAL_RESULTS_SQL = f"""
 SELECT * FROM ({LATEST_BY_KEY_SQL})
 WHERE (test_name = 'HGB' AND test_value < 12) OR (test_name = 'NA' AND test_value < 135)

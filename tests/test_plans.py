@@ -62,6 +62,13 @@ def test_readmissions_need_no_pairs_windows_or_sorts(spark, tables):
     assert "ReadSchema: struct<encounter_id:bigint,patient_id:string,admit_ts:timestamp,discharge_ts:timestamp>" in plan
 
 
+def test_result_change_is_two_aggregates_and_one_join(spark, tables):
+    plan = _plan(cohorts.latest_result_change(spark, tables))
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Join") == 1
+    assert "SortAggregate" not in plan and "Window" not in plan
+
+
 def test_top_words_never_sort_every_word(spark, tables):
     plan = _plan(posts.most_frequent_words(spark, tables))
     assert "TakeOrderedAndProject" in plan

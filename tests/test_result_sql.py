@@ -37,6 +37,7 @@ CASES = [
     (cohorts.table_scan_columns, cohorts.TABLE_SCAN_COLUMNS_SQL),
     (cohorts.latest_by_key, cohorts.LATEST_BY_KEY_SQL),
     (cohorts.latest_abnormal_results, cohorts.LATEST_ABNORMAL_RESULTS_SQL),
+    (cohorts.latest_result_change, cohorts.LATEST_RESULT_CHANGE_SQL),
     (cohorts.zip_test_names_with_values, cohorts.ZIP_BY_POSITION_SQL),
     (cohorts.mean_test_value_by_test, cohorts.MEAN_TEST_VALUE_BY_TEST_SQL),
     (cohorts.late_results_by_test, cohorts.LATE_RESULTS_BY_TEST_SQL),
