@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import optional_field, square
+from cohortkit.functions.columns import limits_predicate, optional_field, square
 from cohortkit.operators.aggregates import collect_by, count_by, mean_by, row_count, sum_by, total
+from cohortkit.operators.filters import DEFAULT_LIMITS
 from cohortkit.operators.reshape import flatten_rows
 from cohortkit.sources.tables import TableStore
 
@@ -74,6 +75,41 @@ def stay_distribution(
     return grouped.select(by, "stays", "mean_stay", *named)
 
 
+def abnormal_results_by(
+    results: DataFrame, encounters: DataFrame, by: str = "admission_type", limits=DEFAULT_LIMITS
+) -> DataFrame:
+    """Per exact ``by`` value of the encounter a result belongs to: results and abnormal results.
+
+    A result belongs to the encounter with its ``encounter_id``; results without
+    one, or whose encounter is not in ``encounters``, are not counted.  Abnormal
+    means below the test's limit.  The results are first counted per encounter
+    id, a partial aggregate that leaves at most one row per encounter, and the
+    encounters are reduced to one row per id, so the join is one-to-one on
+    unique keys.  A null ``by`` value is one group.
+    """
+    per_encounter = (
+        results.where(F.col("encounter_id").isNotNull())
+        .groupBy("encounter_id")
+        .agg(
+            F.count(F.lit(1)).alias("_results"),
+            F.count_if(limits_predicate("test_name", "test_value", limits)).alias("_abnormal"),
+        )
+    )
+    # Rows of one encounter id are equal, so distinct rows are distinct encounters.
+    kinds = encounters.select("encounter_id", by).distinct()
+    return (
+        per_encounter.join(kinds, "encounter_id")
+        .groupBy(by)
+        .agg(F.sum("_results").alias("results"), F.sum("_abnormal").alias("abnormal_results"))
+        .select(
+            by,
+            "results",
+            "abnormal_results",
+            (F.col("abnormal_results") / F.col("results")).cast("double").alias("abnormal_share"),
+        )
+    )
+
+
 def squares(encounters: DataFrame) -> DataFrame:
     """Encounter id and the 64-bit square of its stay (null stays null)."""
     return encounters.select("encounter_id", square("length_of_stay").alias("square"))
@@ -127,6 +163,12 @@ def stay_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return stay_distribution(_encounters(spark, root, ["admission_type", "length_of_stay"]))
 
 
+def abnormal_results_by_admission_type(spark: SparkSession, root: str) -> DataFrame:
+    """Lab results and low hemoglobin or sodium results per admission type of their encounter."""
+    results = TableStore(spark, root).read("pat_results", ["encounter_id", "test_name", "test_value"])
+    return abnormal_results_by(results, _encounters(spark, root, ["encounter_id", "admission_type"]))
+
+
 def stay_squares(spark: SparkSession, root: str) -> DataFrame:
     """The square of every encounter's length of stay."""
     return squares(_encounters(spark, root, ["encounter_id", "length_of_stay"]))
@@ -180,6 +222,18 @@ COLUMN_TOTAL_SQL = "SELECT COALESCE(SUM(length_of_stay), 0)::BIGINT AS total FRO
 
 ROW_COUNT_SQL = "SELECT COUNT(*)::BIGINT AS n FROM patient"
 
+ABNORMAL_BY_ADMISSION_TYPE_SQL = """
+WITH per_encounter AS (
+  SELECT encounter_id, COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE (test_name = 'HGB' AND test_value < 12) OR (test_name = 'NA' AND test_value < 135)) AS low
+  FROM pat_results WHERE encounter_id IS NOT NULL GROUP BY encounter_id
+), kinds AS (SELECT DISTINCT encounter_id, admission_type FROM pat_encounters)
+SELECT k.admission_type, SUM(p.n)::BIGINT AS results, SUM(p.low)::BIGINT AS abnormal_results,
+       SUM(p.low)::DOUBLE / SUM(p.n) AS abnormal_share
+FROM per_encounter p JOIN kinds k ON p.encounter_id = k.encounter_id
+GROUP BY k.admission_type
+"""
+
 SQUARE_SQL = (
     "SELECT encounter_id, length_of_stay::BIGINT * length_of_stay::BIGINT AS square FROM pat_encounters"
 )

@@ -69,6 +69,13 @@ def test_result_change_is_two_aggregates_and_one_join(spark, tables):
     assert "SortAggregate" not in plan and "Window" not in plan
 
 
+def test_results_are_counted_per_encounter_before_the_join(spark, tables):
+    plan = _plan(encounters.abnormal_results_by_admission_type(spark, tables))
+    assert plan.count("Join") == 1
+    assert "PushedFilters: [IsNotNull(encounter_id)]" in plan
+    assert "SortAggregate" not in plan
+
+
 def test_top_words_never_sort_every_word(spark, tables):
     plan = _plan(posts.most_frequent_words(spark, tables))
     assert "TakeOrderedAndProject" in plan
