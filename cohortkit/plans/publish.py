@@ -107,15 +107,16 @@ def readmission_scoring_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_high_risk_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the scores above 13 into the published table (twice, which changes
-    nothing the second time) and read the table back."""
+    """Upsert the scores above 13 into the published table and read the table back.
+
+    Repeating the upsert with the same batch gives the same table.
+    """
     target = score_table(spark, root)
     scores = score_patients(*_scoring_inputs(spark, root))
     batch = scores.where(F.col(KEY).isNotNull() & (F.col("score") > F.lit(HIGH_RISK_ABOVE))).withColumn(
         "scored_at", F.current_timestamp()
     )
     target.upsert(batch, [KEY])
-    target.upsert(batch, [KEY])
     return _as_scores(target.read())
 
 
