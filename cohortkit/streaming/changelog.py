@@ -9,9 +9,10 @@ restart neither loses nor repeats anything.  Each write touches only the keys
 that changed, never the whole table.
 
 ``compact`` folds everything up to the newest batch into one folder
-``base-<id>``.  A read takes the newest committed base and only the batches after
-it (partition pruning on the batch number skips the older folders), so reads
-stay cheap however long the stream runs.  Folded batch folders stay on disk
+``base-<id>``.  A read takes the newest committed base and only the batch folders
+after it, named one by one, so neither listing nor reading grows with the
+batches already folded, however long the stream runs.  With ``compact_every``
+the batch writer compacts after every n-th micro-batch by itself.  Folded batch folders stay on disk
 until the table's owner removes them; a replayed batch that was already folded
 is ignored by readers, which is right because its rows were already folded.
 """
@@ -39,18 +40,31 @@ def _fs(spark: SparkSession, path: str):
 class KeyedChangelog:
     """Rows keyed by ``keys`` under ``root``; the newest batch's row wins per key."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: T.StructType,
+        compact_every: int | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH}={batch_id:0{_DIGITS}d}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of current rows (use as ``foreachBatch``)."""
+        """Store one micro-batch of current rows (use as ``foreachBatch``).
+
+        With ``compact_every`` set, every n-th micro-batch also compacts the table.
+        """
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._batch_path(batch_id))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def _listing(self) -> tuple[list[int], list[int]]:
         """Committed base numbers and batch numbers, ascending."""
@@ -78,13 +92,14 @@ class KeyedChangelog:
         if through >= 0:
             base = self.spark.read.schema(self.schema).parquet(f"{self.root}/{_BASE}{through:0{_DIGITS}d}")
             parts.append(base.withColumn(BATCH, F.lit(through).cast("long")))
-        if any(b > through for b in batches):
+        newer = [self._batch_path(b) for b in batches if b > through]
+        if newer:
             stored = (
                 self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
                 .option("basePath", self.root)
-                .parquet(f"{self.root}/{BATCH}=*")
+                .parquet(*newer)
             )
-            parts.append(stored.where(F.col(BATCH) > F.lit(through)))
+            parts.append(stored)
         if not parts:
             return None
         rows = parts[0]
@@ -110,11 +125,16 @@ class KeyedChangelog:
     def compact(self) -> int | None:
         """Fold the current table into a base folder; return the batch it runs through.
 
-        Nothing is written when there is no batch newer than the newest base.
+        Nothing is written when there is no batch newer than the newest base, or
+        when an earlier, interrupted compaction left an uncommitted folder for the
+        same batch; a later compaction then folds its rows.
         """
         bases, batches = self._listing()
         through = batches[-1] if batches else None
         if through is None or (bases and bases[-1] >= through):
             return None
-        self.read().write.mode("errorifexists").parquet(f"{self.root}/{_BASE}{through:0{_DIGITS}d}")
+        target = f"{self.root}/{_BASE}{through:0{_DIGITS}d}"
+        if path_exists(self.spark, target):
+            return None
+        self.read().write.mode("errorifexists").parquet(target)
         return through

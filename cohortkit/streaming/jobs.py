@@ -85,8 +85,8 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
     return word_counts(lines)
 
 
-def word_count_table(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, ["word"], WORD_COUNTS)
+def word_count_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, ["word"], WORD_COUNTS, compact_every)
 
 
 LATEST_RESULTS = T.StructType(
@@ -109,8 +109,8 @@ def latest_results_stream(results: DataFrame) -> DataFrame:
     return latest_results(results.select("result_id", *LATEST_KEYS, "result_ts", "test_value"))
 
 
-def latest_results_table(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, list(LATEST_KEYS), LATEST_RESULTS)
+def latest_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, list(LATEST_KEYS), LATEST_RESULTS, compact_every)
 
 
 LOOKBACK_COUNTS = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("n", T.LongType())])
@@ -122,8 +122,8 @@ def lookback_counts_stream(registry: DataFrame, as_of, days: int = 730) -> DataF
     return count_by(recent, [KEY])
 
 
-def lookback_counts_table(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [KEY], LOOKBACK_COUNTS)
+def lookback_counts_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, [KEY], LOOKBACK_COUNTS, compact_every)
 
 
 def frequent_from_counts(counts: DataFrame, min_count: int = 2) -> DataFrame:
@@ -149,8 +149,8 @@ def scores_stream(
     return score_patients(patients, results, encounters, card)
 
 
-def scores_table(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [KEY], SCORES)
+def scores_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, [KEY], SCORES, compact_every)
 
 
 def lab_results_stream(feed: DataFrame) -> DataFrame:
@@ -162,5 +162,5 @@ def lab_results_stream(feed: DataFrame) -> DataFrame:
     return collapse_resends(typed_feed(feed))
 
 
-def lab_results_table(spark: SparkSession, root: str) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [FEED_KEY], schemas.TYPED_LAB_RESULTS)
+def lab_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, [FEED_KEY], schemas.TYPED_LAB_RESULTS, compact_every)

@@ -152,6 +152,30 @@ def test_changelog_compaction_keeps_the_newest_rows(spark, scratch):
     assert _rows(table.read()) == [("a", 2), ("b", 5), ("c", 1)]
 
 
+def test_changelog_compacts_every_few_batches(spark, scratch):
+    table = J.word_count_table(spark, f"{scratch}/table", compact_every=2)
+    for batch_id, rows in enumerate([[("a", 1)], [("b", 1)], [("a", 3)], [("c", 1)], [("b", 2)]]):
+        table.write_batch(spark.createDataFrame(rows, J.WORD_COUNTS), batch_id)
+    bases, batches = table._listing()
+    assert bases == [1, 3] and batches == [0, 1, 2, 3, 4]
+    assert _rows(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_interrupted_compaction_is_skipped_and_folded_later(spark, scratch):
+    table = J.word_count_table(spark, f"{scratch}/table")
+    table.write_batch(spark.createDataFrame([("a", 1)], J.WORD_COUNTS), 0)
+    # A base folder without its commit marker, as a crash mid-write leaves it.
+    spark.createDataFrame([("a", 7)], J.WORD_COUNTS).write.parquet(f"{scratch}/table/base-000000000000")
+    jvm = spark._jvm
+    local = jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
+    local.delete(jvm.org.apache.hadoop.fs.Path(f"{scratch}/table/base-000000000000/_SUCCESS"), False)
+    assert table.compact() is None
+    assert _rows(table.read()) == [("a", 1)]
+    table.write_batch(spark.createDataFrame([("b", 1)], J.WORD_COUNTS), 1)
+    assert table.compact() == 1
+    assert _rows(table.read()) == [("a", 1), ("b", 1)]
+
+
 def test_empty_changelog_reads_as_an_empty_table(spark, scratch):
     table = J.scores_table(spark, f"{scratch}/nothing")
     assert table.read().count() == 0 and table.read().columns == ["patient_id", "score"]
