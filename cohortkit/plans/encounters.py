@@ -110,6 +110,35 @@ def abnormal_results_by(
     )
 
 
+# The admission types the encounter table is meant to hold, spelled exactly.
+ADMISSION_TYPES = ("Elective", "Emergency", "Urgent", "Newborn", "Trauma")
+
+
+def encounter_quality(encounters: DataFrame, by: str = "facility", kinds=ADMISSION_TYPES) -> DataFrame:
+    """Per exact ``by`` value (null is one group): rows, encounters and counts of defects.
+
+    Defects are counted per encounter: a missing or negative stay, an admission
+    type that is null or not one of ``kinds`` exactly, a missing discharge, and a
+    discharge before the admission.  ``repeated_rows`` counts the rows beyond the
+    first of each encounter.  Rows of one encounter id are equal, so the first
+    aggregate, over whole rows, leaves one row per encounter with its multiplicity;
+    both aggregates have a map-side partial step.
+    """
+    columns = ["encounter_id", by, "length_of_stay", "admission_type", "admit_ts", "discharge_ts"]
+    counted = encounters.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    stay, kind = F.col("length_of_stay"), F.col("admission_type")
+    return counted.groupBy(by).agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("encounters"),
+        (F.sum("_rows") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_if(stay.isNull()).alias("missing_stay"),
+        F.count_if(stay < 0).alias("negative_stay"),
+        F.count_if(kind.isNull() | ~kind.isin(list(kinds))).alias("nonstandard_admission_type"),
+        F.count_if(F.col("discharge_ts").isNull()).alias("missing_discharge"),
+        F.count_if(F.col("discharge_ts") < F.col("admit_ts")).alias("discharge_before_admit"),
+    )
+
+
 def squares(encounters: DataFrame) -> DataFrame:
     """Encounter id and the 64-bit square of its stay (null stays null)."""
     return encounters.select("encounter_id", square("length_of_stay").alias("square"))
@@ -169,6 +198,12 @@ def abnormal_results_by_admission_type(spark: SparkSession, root: str) -> DataFr
     return abnormal_results_by(results, _encounters(spark, root, ["encounter_id", "admission_type"]))
 
 
+def encounter_quality_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Encounter data defects per facility, as a data-quality report."""
+    columns = ["encounter_id", "facility", "length_of_stay", "admission_type", "admit_ts", "discharge_ts"]
+    return encounter_quality(_encounters(spark, root, columns))
+
+
 def stay_squares(spark: SparkSession, root: str) -> DataFrame:
     """The square of every encounter's length of stay."""
     return squares(_encounters(spark, root, ["encounter_id", "length_of_stay"]))
@@ -234,6 +269,22 @@ FROM per_encounter p JOIN kinds k ON p.encounter_id = k.encounter_id
 GROUP BY k.admission_type
 """
 
+ENCOUNTER_QUALITY_SQL = """
+WITH counted AS (
+  SELECT encounter_id, facility, length_of_stay, admission_type, admit_ts, discharge_ts, COUNT(*) AS n
+  FROM pat_encounters GROUP BY ALL
+)
+SELECT facility, SUM(n)::BIGINT AS rows, COUNT(*) AS encounters, (SUM(n) - COUNT(*))::BIGINT AS repeated_rows,
+       COUNT(*) FILTER (WHERE length_of_stay IS NULL) AS missing_stay,
+       COUNT(*) FILTER (WHERE length_of_stay < 0) AS negative_stay,
+       COUNT(*) FILTER (WHERE admission_type IS NULL
+                        OR admission_type NOT IN ('Elective', 'Emergency', 'Urgent', 'Newborn', 'Trauma'))
+         AS nonstandard_admission_type,
+       COUNT(*) FILTER (WHERE discharge_ts IS NULL) AS missing_discharge,
+       COUNT(*) FILTER (WHERE discharge_ts < admit_ts) AS discharge_before_admit
+FROM counted GROUP BY facility
+"""
+
 SQUARE_SQL = (
     "SELECT encounter_id, length_of_stay::BIGINT * length_of_stay::BIGINT AS square FROM pat_encounters"
 )
