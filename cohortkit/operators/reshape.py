@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.columns import split_on_spaces
-from cohortkit.session import checkpoint_dir
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -92,56 +92,62 @@ class LengthMismatch(ValueError):
     """The two sides of a positional zip have different lengths."""
 
 
-def _range_numbered(df: DataFrame, order: str, partitions: int | None) -> tuple[DataFrame, list[tuple[int, int]], int]:
-    """Range-partition and sort ``df`` by ``order``, checkpointed; per-partition offsets.
+def _bucketed_counts(df: DataFrame, order: str, partitions: int | None) -> tuple[DataFrame, list[int], int]:
+    """Cut ``df`` into about ``partitions`` ranges of ``order``; the rows before each range.
 
-    Returns the checkpointed rows (with ``_part`` and ``_mono``), the starting
-    offset of each non-empty partition, and the total row count.  Only the
-    per-partition counts reach the driver: one small row per partition.
+    The cut points are approximate quantiles of ``order`` (one value per range
+    reaches the driver, never rows), and each row's range is found by a binary
+    search over those fixed cut points, so the assignment is the same every time
+    the rows are computed again.  Nulls fall in the first range and NaN in an
+    extra last one, as they sort.  Returns the rows with their range number in
+    ``_bucket``, the number of rows before each range, and the total.  Only one
+    count per range reaches the driver.
     """
     spark: SparkSession = df.sparkSession
-    checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n_parts, F.col(order))
-        .sortWithinPartitions(order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    counts = sorted(tuple(r) for r in ranged.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    n_parts = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    key = F.col(order).cast("double")
+    probs = [i / n_parts for i in range(1, n_parts)]
+    cuts = df.select(key.alias("_key")).approxQuantile("_key", probs, 1.0 / (4 * n_parts)) if probs else []
+    splits = [float("-inf"), *sorted(set(c for c in cuts if c not in (float("-inf"), float("inf")))), float("inf")]
+    keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
+    if len(splits) > 2:
+        bucketed = (
+            Bucketizer(splits=splits, inputCol="_key", outputCol="_b", handleInvalid="keep")
+            .transform(keyed)
+            .withColumn("_bucket", F.col("_b").cast("int"))
+            .drop("_key", "_b")
+        )
+    else:
+        # One range: only NaN goes apart.
+        bucketed = keyed.withColumn("_bucket", F.when(F.isnan("_key"), 1).otherwise(0)).drop("_key")
+    n_buckets = len(splits)  # the ranges between splits, plus the NaN range
+    counts = dict(tuple(r) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
     offsets, running = [], 0
-    for part, cnt in counts:
-        offsets.append((part, running))
-        running += cnt
-    return ranged, offsets, running
+    for b in range(n_buckets):
+        offsets.append(running)
+        running += counts.get(b, 0)
+    return bucketed, offsets, running
 
 
-def _with_positions(ranged: DataFrame, offsets: list[tuple[int, int]], pos: str) -> DataFrame:
-    # monotonically_increasing_id puts the partition index in the upper 31 bits
-    # and the row index inside the partition in the lower 33.
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    table = ranged.sparkSession.createDataFrame(offsets, "_part int, _offset long")
-    return (
-        ranged.join(F.broadcast(table), "_part")
-        .withColumn(pos, F.col("_offset") + local)
-        .drop("_part", "_mono", "_offset")
-    )
+def _with_positions(bucketed: DataFrame, offsets: list[int], order: str, pos: str) -> DataFrame:
+    before = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    in_bucket = Window.partitionBy("_bucket").orderBy(F.col(order).asc_nulls_first())
+    return bucketed.withColumn(pos, before + F.row_number().over(in_bucket) - 1).drop("_bucket")
 
 
 def number_rows(df: DataFrame, order: str, pos: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ``order`` (which must be unique).
 
-    The rows are range-partitioned on ``order`` and sorted inside each partition,
-    then checkpointed to the shared checkpoint folder so the sampled range bounds
-    cannot change between passes.  Each partition's starting offset comes from a
-    table with one row per partition, which is broadcast (its size is bounded by
-    the partition count, not the data); a row's position is its partition's
-    offset plus its index inside the partition.  No step moves all rows into one
-    task.
+    The rows are cut into ranges of ``order`` at approximate quantiles, counted
+    per range, and numbered inside their range; a row's position is the number
+    of rows in earlier ranges plus its index in its own.  The ranges are about
+    equally large, so no task numbers more than its share, and the range of a
+    row is a fixed function of its value, so a lost task computes the same
+    positions again without any checkpoint.  The passes that find the ranges
+    and count them read only ``order``.
     """
-    ranged, offsets, _ = _range_numbered(df, order, partitions)
-    return _with_positions(ranged, offsets, pos)
+    bucketed, offsets, _ = _bucketed_counts(df, order, partitions)
+    return _with_positions(bucketed, offsets, order, pos)
 
 
 def zip_by_position(
@@ -156,13 +162,13 @@ def zip_by_position(
 
     Each side is numbered by its own unique order column (see ``number_rows``)
     and the order columns are dropped; the sides are joined on the position.
-    The lengths come from the per-partition counts, so sides of different
-    lengths raise ``LengthMismatch`` before any row is joined.
+    The lengths come from the per-range counts, so sides of different lengths
+    raise ``LengthMismatch`` before any row is joined.
     """
-    lranged, loffsets, lcount = _range_numbered(left, left_order, partitions)
-    rranged, roffsets, rcount = _range_numbered(right, right_order, partitions)
+    lbuckets, loffsets, lcount = _bucketed_counts(left, left_order, partitions)
+    rbuckets, roffsets, rcount = _bucketed_counts(right, right_order, partitions)
     if lcount != rcount:
         raise LengthMismatch(f"left has {lcount} rows, right has {rcount}")
-    lpos = _with_positions(lranged, loffsets, pos).drop(left_order)
-    rpos = _with_positions(rranged, roffsets, pos).drop(right_order)
+    lpos = _with_positions(lbuckets, loffsets, left_order, pos).drop(left_order)
+    rpos = _with_positions(rbuckets, roffsets, right_order, pos).drop(right_order)
     return lpos.join(rpos, pos)
