@@ -139,6 +139,40 @@ def encounter_quality(encounters: DataFrame, by: str = "facility", kinds=ADMISSI
     )
 
 
+# The gender codes the patient list is meant to hold, spelled exactly.
+GENDER_CODES = ("F", "M", "X", "U")
+
+
+def patient_list_quality(patients: DataFrame, by: str = "source_system", genders=GENDER_CODES) -> DataFrame:
+    """Per exact ``by`` value (null is one group): rows, ids and counts of defects.
+
+    ``repeated_rows`` counts exact copies beyond the first; ``ids_with_differing_rows``
+    counts ids listed with more than one distinct row.  The demographic defects
+    (no record, no age, a gender that is null or not one of ``genders`` exactly)
+    are counted over distinct rows.  Three aggregates, each with a map-side
+    partial step: per distinct row, per id, per group.
+    """
+    demo = F.col("demographics")
+    distinct_rows = patients.groupBy(by, KEY, "demographics", "registered_at").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = distinct_rows.groupBy(by, KEY).agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_variants"),
+        F.count_if(demo.isNull()).alias("_no_demographics"),
+        F.count_if(demo["age"].isNull()).alias("_no_age"),
+        F.count_if(demo["gender"].isNull() | ~demo["gender"].isin(list(genders))).alias("_odd_gender"),
+    )
+    return per_id.groupBy(by).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum("_variants").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("patients"),
+        (F.sum("_rows") - F.sum("_variants")).alias("repeated_rows"),
+        F.count_if(F.col("_variants") > 1).alias("ids_with_differing_rows"),
+        F.sum("_no_demographics").alias("missing_demographics"),
+        F.sum("_no_age").alias("missing_age"),
+        F.sum("_odd_gender").alias("nonstandard_gender"),
+    )
+
+
 def squares(encounters: DataFrame) -> DataFrame:
     """Encounter id and the 64-bit square of its stay (null stays null)."""
     return encounters.select("encounter_id", square("length_of_stay").alias("square"))
@@ -204,6 +238,12 @@ def encounter_quality_by_facility(spark: SparkSession, root: str) -> DataFrame:
     return encounter_quality(_encounters(spark, root, columns))
 
 
+def patient_list_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Patient-list defects per source system, as a data-quality report."""
+    patients = TableStore(spark, root).read("patient", [KEY, "demographics", "registered_at", "source_system"])
+    return patient_list_quality(patients)
+
+
 def stay_squares(spark: SparkSession, root: str) -> DataFrame:
     """The square of every encounter's length of stay."""
     return squares(_encounters(spark, root, ["encounter_id", "length_of_stay"]))
@@ -285,6 +325,25 @@ SELECT facility, SUM(n)::BIGINT AS rows, COUNT(*) AS encounters, (SUM(n) - COUNT
 FROM counted GROUP BY facility
 """
 
+PATIENT_LIST_QUALITY_SQL = """
+WITH distinct_rows AS (
+  SELECT source_system, patient_id, demographics, registered_at, COUNT(*) AS n FROM patient GROUP BY ALL
+), per_id AS (
+  SELECT source_system, patient_id, SUM(n) AS n_rows, COUNT(*) AS variants,
+         COUNT(*) FILTER (WHERE demographics IS NULL) AS no_demo,
+         COUNT(*) FILTER (WHERE demographics.age IS NULL) AS no_age,
+         COUNT(*) FILTER (WHERE demographics.gender IS NULL OR demographics.gender NOT IN ('F', 'M', 'X', 'U'))
+           AS odd_gender
+  FROM distinct_rows GROUP BY source_system, patient_id
+)
+SELECT source_system, SUM(n_rows)::BIGINT AS rows, SUM(variants)::BIGINT AS distinct_rows, COUNT(*) AS patients,
+       (SUM(n_rows) - SUM(variants))::BIGINT AS repeated_rows,
+       COUNT(*) FILTER (WHERE variants > 1) AS ids_with_differing_rows,
+       SUM(no_demo)::BIGINT AS missing_demographics, SUM(no_age)::BIGINT AS missing_age,
+       SUM(odd_gender)::BIGINT AS nonstandard_gender
+FROM per_id GROUP BY source_system
+"""
+
 SQUARE_SQL = (
     "SELECT encounter_id, length_of_stay::BIGINT * length_of_stay::BIGINT AS square FROM pat_encounters"
 )

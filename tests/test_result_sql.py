@@ -58,6 +58,7 @@ CASES = [
     (encounters.keyed_stay_summary, encounters.KEYED_STAY_SUMMARY_SQL),
     (encounters.abnormal_results_by_admission_type, encounters.ABNORMAL_BY_ADMISSION_TYPE_SQL),
     (encounters.encounter_quality_by_facility, encounters.ENCOUNTER_QUALITY_SQL),
+    (encounters.patient_list_quality_by_source, encounters.PATIENT_LIST_QUALITY_SQL),
     (posts.lines_with_keywords, posts.CONTAINS_ALL_FILTER_SQL),
     (posts.keyword_line_count, posts.KEYWORD_LINE_COUNT_SQL),
     (posts.words_of_lines, posts.SPLIT_WORDS_SQL),
