@@ -88,14 +88,20 @@ def fill_population(
     return members.unionByName(scored).groupBy(key).agg(F.sum(value).alias(value))
 
 
+# Ranges of the order column cut per shuffle partition when numbering rows.
+RANGES_PER_PARTITION = 4
+
+
 class LengthMismatch(ValueError):
     """The two sides of a positional zip have different lengths."""
 
 
 def _bucketed_counts(df: DataFrame, order: str, partitions: int | None) -> tuple[DataFrame, list[int], int]:
-    """Cut ``df`` into about ``partitions`` ranges of ``order``; the rows before each range.
+    """Cut ``df`` into ranges of ``order``, a few per partition; the rows before each range.
 
-    The cut points are approximate quantiles of ``order`` (one value per range
+    Ranges are spread over the shuffle partitions by hashing their numbers, so
+    cutting several per partition keeps the partitions about equally large.  The
+    cut points are approximate quantiles of ``order`` (one value per range
     reaches the driver, never rows), and each row's range is found by a binary
     search over those fixed cut points, so the assignment is the same every time
     the rows are computed again.  Nulls fall in the first range and NaN in an
@@ -105,9 +111,10 @@ def _bucketed_counts(df: DataFrame, order: str, partitions: int | None) -> tuple
     """
     spark: SparkSession = df.sparkSession
     n_parts = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_ranges = RANGES_PER_PARTITION * n_parts
     key = F.col(order).cast("double")
-    probs = [i / n_parts for i in range(1, n_parts)]
-    cuts = df.select(key.alias("_key")).approxQuantile("_key", probs, 1.0 / (4 * n_parts)) if probs else []
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = df.select(key.alias("_key")).approxQuantile("_key", probs, 1.0 / (4 * n_ranges)) if probs else []
     splits = [float("-inf"), *sorted(set(c for c in cuts if c not in (float("-inf"), float("inf")))), float("inf")]
     keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
     if len(splits) > 2:
