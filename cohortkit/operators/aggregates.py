@@ -101,7 +101,9 @@ def latest_by(
     return ranked.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in outputs])
 
 
-def second_greatest_by(df: DataFrame, key: str, value: str, name: str = "second") -> DataFrame:
+def second_greatest_by(
+    df: DataFrame, key: str, value: str, name: str = "second", null_key: bool = True
+) -> DataFrame:
     """Per key, the second-greatest non-null ``value``, counting repeats.
 
     Two rows with the same greatest value make that value the second greatest
@@ -110,20 +112,26 @@ def second_greatest_by(df: DataFrame, key: str, value: str, name: str = "second"
     per distinct value.  Each key's greatest value and its count come from one
     hash aggregate over those pairs.  The greatest value below it comes from
     joining the pairs with that one row per key, a many-to-one join whose skewed
-    partitions adaptive execution can split.
+    partitions adaptive execution can split.  A caller whose keys are never null
+    passes ``null_key=False``: the joins then match keys plainly and reuse the
+    aggregates' partitioning instead of shuffling again for null-safe matching.
     """
     pairs = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
     top = pairs.groupBy(key).agg(F.max(value).alias("_top"), F.max_by("_n", value).alias("_top_n"))
     tops = top.select(F.col(key).alias("_key"), "_top")
+
+    def same(a: Column, b: Column) -> Column:
+        return a.eqNullSafe(b) if null_key else a == b
+
     below = (
-        pairs.join(tops, pairs[key].eqNullSafe(tops["_key"]))
+        pairs.join(tops, same(pairs[key], tops["_key"]))
         .where(F.col(value) < F.col("_top"))
         .groupBy("_key")
         .agg(F.max(value).alias("_below"))
     )
     second = F.when(F.col("_top_n") >= F.lit(2), F.col("_top")).otherwise(F.col("_below"))
     return (
-        top.join(below, top[key].eqNullSafe(below["_key"]), "left")
+        top.join(below, same(top[key], below["_key"]), "left")
         .select(top[key], second.alias(name))
         .where(F.col(name).isNotNull())
     )

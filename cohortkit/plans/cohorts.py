@@ -142,7 +142,7 @@ def cohort_until(
     are left out.
     """
     timed = registry.where(F.col(key).isNotNull()).select(key, time_ms)
-    second = second_greatest_by(timed, key, time_ms, "_second")
+    second = second_greatest_by(timed, key, time_ms, "_second", null_key=False)
     return second.select(key, (F.col("_second") + F.lit(days * MILLIS_PER_DAY)).alias("until_ms"))
 
 
