@@ -1,0 +1,86 @@
+"""Token ids of whole texts from a byte-level BPE tokenizer, remembered by word.
+
+Such a tokenizer never merges across the start of a run of white space, so the ids of
+a text are those of its words, each with the white space before it.  Most words of a
+corpus recur, which makes a lookup much cheaper than tokenising the text anew.
+"""
+
+from __future__ import annotations
+
+import functools
+import re
+
+import numpy as np
+from tokenizers import Tokenizer
+
+CACHED_WORDS = 1_000_000
+#: Code points with the Unicode property White_Space.
+_SPACE = "".join(
+    map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+_SPACE_RUN = re.compile(f"[{_SPACE}]{{2}}")
+_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+
+
+class WordTokenizer:
+    """A tokenizer file (``tokenizers`` JSON, byte-level BPE) with a bounded memory of words."""
+
+    def __init__(self, path: str) -> None:
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
+        self._symbols: dict[str, str] = {}
+        self._stems: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+
+    def ids(self, text: str) -> bytes:
+        """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if _SPACE_RUN.search(text):
+            return b"".join(self._part(p) for p in _SPACED_WORD.findall(text))
+        first, *words = text.split(" ")
+        known = self._words
+        if len(known) > CACHED_WORDS:
+            known.clear()
+            self._stems.clear()
+        for word in set(words).difference(known):
+            known[word] = self._spaced(word)
+        return self._encode(first) + b"".join(map(known.__getitem__, words))
+
+    def _part(self, part: str) -> bytes:
+        return self._spaced(part[1:]) if part[0] == " " else self._encode(part)
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _spaced(self, word: str) -> bytes:
+        """Ids of a space and ``word``."""
+        if word.isalpha():
+            return self._stem(word)
+        if word[:-1].isalpha() and word[-1] in ".,":
+            return self._stem(word[:-1]) + self._mark(word[-1])
+        return self._encode(" " + word)
+
+    def _mark(self, mark: str) -> bytes:
+        if (ids := self._stems.get(mark)) is None:
+            ids = self._stems[mark] = self._encode(mark)
+        return ids
+
+    def _stem(self, word: str) -> bytes:
+        """Ids of a space and a word of letters only, which is one unit to the merge rules."""
+        if (ids := self._stems.get(word)) is None:
+            tokens = self._merge("".join(map(self._byte_symbols, " " + word)))
+            ids = self._stems[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+        return ids
+
+    def _byte_symbols(self, letter: str) -> str:
+        """The characters by which the tokenizer writes the bytes of ``letter``."""
+        if (symbols := self._symbols.get(letter)) is None:
+            pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+            symbols = self._symbols[letter] = "".join(s for s, _ in pieces)
+        return symbols
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, kept from task to task."""
+    return WordTokenizer(path)
