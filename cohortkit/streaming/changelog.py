@@ -2,7 +2,8 @@
 
 A stateful streaming aggregation in ``update`` mode emits, for every key that
 changed in a micro-batch, that key's full current row.  ``KeyedChangelog`` stores
-each micro-batch's rows in its own folder ``batch=<id>``; the current table is,
+each micro-batch's rows in its own folder ``batch=<id>``, which counts once Spark
+has put its commit marker there; the current table is,
 per key, the row of the newest batch.  Writing is idempotent: a micro-batch that
 is replayed after a failure overwrites its own folder with the same rows, so a
 restart neither loses nor repeats anything.  Each write touches only the keys
@@ -73,20 +74,23 @@ class KeyedChangelog:
             return [], []
         jvm = self.spark._jvm
         bases, batches = [], []
+
+        def committed(status) -> bool:
+            return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+
         for status in fs.listStatus(jroot):
             name = status.getPath().getName()
             if not status.isDirectory():
                 continue
             if name.startswith(_BASE) and name[len(_BASE):].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if committed(status):
                     bases.append(int(name[len(_BASE):]))
-            elif name.startswith(f"{BATCH}=") and name[len(BATCH) + 1:].isdigit():
+            elif name.startswith(f"{BATCH}=") and name[len(BATCH) + 1:].isdigit() and committed(status):
                 batches.append(int(name[len(BATCH) + 1:]))
         return sorted(bases), sorted(batches)
 
-    def _rows(self) -> DataFrame | None:
+    def _rows(self, bases: list[int], batches: list[int]) -> DataFrame | None:
         """Stored rows with their batch number: the newest base and later batches."""
-        bases, batches = self._listing()
         through = bases[-1] if bases else -1
         parts = []
         if through >= 0:
@@ -109,9 +113,10 @@ class KeyedChangelog:
 
     def read(self) -> DataFrame:
         """The current table: per key, the row of the newest batch holding it."""
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        rows = self._rows()
+        return self._current(*self._listing())
+
+    def _current(self, bases: list[int], batches: list[int]) -> DataFrame:
+        rows = self._rows(bases, batches)
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
@@ -125,7 +130,8 @@ class KeyedChangelog:
     def compact(self) -> int | None:
         """Fold the current table into a base folder; return the batch it runs through.
 
-        Nothing is written when there is no batch newer than the newest base, or
+        Only micro-batches that were committed when it began are folded, so one that is
+        still being written stays readable after it.  Nothing is written when there is no batch newer than the newest base, or
         when an earlier, interrupted compaction left an uncommitted folder for the
         same batch; a later compaction then folds its rows.
         """
@@ -136,5 +142,5 @@ class KeyedChangelog:
         target = f"{self.root}/{_BASE}{through:0{_DIGITS}d}"
         if path_exists(self.spark, target):
             return None
-        self.read().write.mode("errorifexists").parquet(target)
+        self._current(bases, batches).write.mode("errorifexists").parquet(target)
         return through

@@ -6,8 +6,10 @@ After both waves the kept table must equal the batch job over all rows.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from cohortkit import schemas
 from cohortkit.plans.cohorts import frequent_keys, latest_results
@@ -15,6 +17,7 @@ from cohortkit.plans.labfeed import collapse_resends, typed_feed
 from cohortkit.plans.posts import word_counts
 from cohortkit.plans.scoring import score_patients
 from cohortkit.streaming import jobs as J
+from cohortkit.streaming.changelog import KeyedChangelog
 
 T0 = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 NAIVE_T0 = T0.replace(tzinfo=None)  # as collected in a UTC session
@@ -179,3 +182,14 @@ def test_interrupted_compaction_is_skipped_and_folded_later(spark, scratch):
 def test_empty_changelog_reads_as_an_empty_table(spark, scratch):
     table = J.scores_table(spark, f"{scratch}/nothing")
     assert table.read().count() == 0 and table.read().columns == ["patient_id", "score"]
+
+
+def test_a_batch_written_during_compaction_is_still_read(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedChangelog(spark, f"{scratch}/t", ["k"], schema)
+    table.write_batch(spark.createDataFrame([("a", 1)], schema), 0)
+    # What a running write leaves until it commits.
+    os.makedirs(f"{scratch}/t/batch=000000000001/_temporary/0")
+    assert table.compact() == 0
+    table.write_batch(spark.createDataFrame([("b", 2)], schema), 1)
+    assert sorted((r.k, r.n) for r in table.read().collect()) == [("a", 1), ("b", 2)]
