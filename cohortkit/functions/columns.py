@@ -17,8 +17,8 @@ ColumnOrName = Column | str
 MILLIS_PER_DAY = 86_400_000
 
 # A plain decimal: optional sign, digits with an optional fraction (or a bare
-# fraction), and an optional exponent.  Nothing else, not even inner spaces.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), and an optional exponent.  Nothing else, not even inner spaces or a final line break.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

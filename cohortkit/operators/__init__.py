@@ -22,7 +22,6 @@ from cohortkit.operators.filters import (
     below_limits,
     date_range,
     even,
-    lines_containing_all,
     long_stay,
     long_stay_encounters,
     lookback,
@@ -31,6 +30,7 @@ from cohortkit.operators.filters import (
 )
 from cohortkit.operators.reshape import (
     LengthMismatch,
+    RepeatedOrder,
     conform,
     copies_per_match,
     fill_population,
@@ -46,6 +46,7 @@ __all__ = [
     "DEFAULT_LIMITS",
     "Band",
     "LengthMismatch",
+    "RepeatedOrder",
     "approx_distinct_by",
     "assign_points",
     "band_column",
@@ -60,7 +61,6 @@ __all__ = [
     "fill_population",
     "flatten_rows",
     "latest_by",
-    "lines_containing_all",
     "long_stay",
     "long_stay_encounters",
     "lookback",

@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import ColumnOrName, _col, order_key
@@ -101,40 +101,24 @@ def latest_by(
     return ranked.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in outputs])
 
 
-def second_greatest_by(
-    df: DataFrame, key: str, value: str, name: str = "second", null_key: bool = True
-) -> DataFrame:
+def top_two_by(df: DataFrame, keys: Sequence[str], *order: Column, place: str = "_place") -> DataFrame:
+    """The first two rows of each key in ``order``, numbered 1 and 2 in ``place``.
+
+    Spark applies the limit before the shuffle as well, so a task sends two rows per
+    key at most, however many of its rows one key has.
+    """
+    ranked = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(place, F.row_number().over(ranked)).where(F.col(place) <= 2)
+
+
+def second_greatest_by(df: DataFrame, key: str, value: str, name: str = "second") -> DataFrame:
     """Per key, the second-greatest non-null ``value``, counting repeats.
 
-    Two rows with the same greatest value make that value the second greatest
-    too.  Keys with fewer than two non-null values give no row; a null key is one
-    key.  The rows are first counted per (key, value), so a hot key costs one row
-    per distinct value.  Each key's greatest value and its count come from one
-    hash aggregate over those pairs.  The greatest value below it comes from
-    joining the pairs with that one row per key, a many-to-one join whose skewed
-    partitions adaptive execution can split.  A caller whose keys are never null
-    passes ``null_key=False``: the joins then match keys plainly and reuse the
-    aggregates' partitioning instead of shuffling again for null-safe matching.
+    Two rows with the same greatest value make that value the second greatest too.
+    Keys with fewer than two non-null values give no row; a null key is one key.
     """
-    pairs = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    top = pairs.groupBy(key).agg(F.max(value).alias("_top"), F.max_by("_n", value).alias("_top_n"))
-    tops = top.select(F.col(key).alias("_key"), "_top")
-
-    def same(a: Column, b: Column) -> Column:
-        return a.eqNullSafe(b) if null_key else a == b
-
-    below = (
-        pairs.join(tops, same(pairs[key], tops["_key"]))
-        .where(F.col(value) < F.col("_top"))
-        .groupBy("_key")
-        .agg(F.max(value).alias("_below"))
-    )
-    second = F.when(F.col("_top_n") >= F.lit(2), F.col("_top")).otherwise(F.col("_below"))
-    return (
-        top.join(below, same(top[key], below["_key"]), "left")
-        .select(top[key], second.alias(name))
-        .where(F.col(name).isNotNull())
-    )
+    known = df.where(F.col(value).isNotNull()).select(key, value)
+    return top_two_by(known, [key], F.col(value).desc()).where("_place = 2").select(key, F.col(value).alias(name))
 
 
 def collect_by(df: DataFrame, keys: Sequence[str], value: str, name: str | None = None) -> DataFrame:
@@ -181,9 +165,13 @@ def sketch_size(rsd: float) -> int:
     """The HyperLogLog ``lg_config_k`` whose relative standard error is at most ``rsd``.
 
     A sketch of 2**k buckets has a relative standard error of about
-    1.04 / sqrt(2**k); k is kept in the supported range 4 to 21.
+    1.04 / sqrt(2**k).  Sketches have 2**4 to 2**21 buckets; a finer error than the
+    largest gives raises ``ValueError``.
     """
-    return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    k = max(4, math.ceil(2 * math.log2(1.04 / rsd)))
+    if k > 21:
+        raise ValueError(f"a relative standard error of {rsd} needs more than 2**21 buckets")
+    return k
 
 
 def approx_distinct_by(
@@ -201,6 +189,7 @@ def approx_distinct_by(
     The sketch is one binary value per key and task, so the aggregation buffer
     stays small however many buckets the sketch has.
     """
-    sketch = F.hll_sketch_agg(F.col(value), sketch_size(rsd))
+    # Sketches skip empty strings, so every value gets a first character.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(value).cast("string")), sketch_size(rsd))
     agg = F.hll_sketch_estimate(sketch).cast("double").alias(name)
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)

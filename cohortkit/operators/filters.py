@@ -86,11 +86,6 @@ def date_range(df: DataFrame, time_ms: str, start=None, end=None) -> DataFrame:
     return df.where(in_date_range(time_ms, start, end))
 
 
-def lines_containing_all(df: DataFrame, terms, column: str = "line") -> DataFrame:
-    """Rows whose ``column`` holds every term as a case-sensitive substring."""
-    return df.where(contains_all(column, terms))
-
-
 def even(df: DataFrame, column: str, n: int = 2) -> DataFrame:
     """Rows whose ``column`` is non-null and divisible by ``n``."""
     return df.where(_col(column) % F.lit(n) == 0)

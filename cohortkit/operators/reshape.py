@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.columns import split_on_spaces
+from cohortkit.session import work_path
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -88,94 +88,44 @@ def fill_population(
     return members.unionByName(scored).groupBy(key).agg(F.sum(value).alias(value))
 
 
-# Ranges of the order column cut per shuffle partition when numbering rows.
-RANGES_PER_PARTITION = 4
-
-
 class LengthMismatch(ValueError):
     """The two sides of a positional zip have different lengths."""
 
 
-def _bucketed_counts(df: DataFrame, order: str, partitions: int | None) -> tuple[DataFrame, list[int], int]:
-    """Cut ``df`` into ranges of ``order``, a few per partition; the rows before each range.
+class RepeatedOrder(ValueError):
+    """Rows can't be numbered by a column in which a value repeats."""
 
-    Ranges are spread over the shuffle partitions by hashing their numbers, so
-    cutting several per partition keeps the partitions about equally large.  The
-    cut points are approximate quantiles of ``order`` (one value per range
-    reaches the driver, never rows), and each row's range is found by a binary
-    search over those fixed cut points, so the assignment is the same every time
-    the rows are computed again.  Nulls fall in the first range and NaN in an
-    extra last one, as they sort.  Returns the rows with their range number in
-    ``_bucket``, the number of rows before each range, and the total.  Only one
-    count per range reaches the driver.
-    """
-    spark: SparkSession = df.sparkSession
-    n_parts = max(1, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_ranges = RANGES_PER_PARTITION * n_parts
-    key = F.col(order).cast("double")
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.select(key.alias("_key")).approxQuantile("_key", probs, 1.0 / (4 * n_ranges)) if probs else []
-    splits = [float("-inf"), *sorted(set(c for c in cuts if c not in (float("-inf"), float("inf")))), float("inf")]
-    keyed = df.withColumn("_key", F.coalesce(key, F.lit(float("-inf"))))
-    if len(splits) > 2:
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="_key", outputCol="_b", handleInvalid="keep")
-            .transform(keyed)
-            .withColumn("_bucket", F.col("_b").cast("int"))
-            .drop("_key", "_b")
-        )
-    else:
-        # One range: only NaN goes apart.
-        bucketed = keyed.withColumn("_bucket", F.when(F.isnan("_key"), 1).otherwise(0)).drop("_key")
-    n_buckets = len(splits)  # the ranges between splits, plus the NaN range
-    counts = dict(tuple(r) for r in bucketed.groupBy("_bucket").agg(F.count(F.lit(1))).collect())
-    offsets, running = [], 0
-    for b in range(n_buckets):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    return bucketed, offsets, running
-
-
-def _with_positions(bucketed: DataFrame, offsets: list[int], order: str, pos: str) -> DataFrame:
-    before = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    in_bucket = Window.partitionBy("_bucket").orderBy(F.col(order).asc_nulls_first())
-    return bucketed.withColumn(pos, before + F.row_number().over(in_bucket) - 1).drop("_bucket")
-
-
-def number_rows(df: DataFrame, order: str, pos: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ``order`` (which must be unique).
-
-    The rows are cut into ranges of ``order`` at approximate quantiles, counted
-    per range, and numbered inside their range; a row's position is the number
-    of rows in earlier ranges plus its index in its own.  The ranges are about
-    equally large, so no task numbers more than its share, and the range of a
-    row is a fixed function of its value, so a lost task computes the same
-    positions again without any checkpoint.  The passes that find the ranges
-    and count them read only ``order``.
-    """
-    bucketed, offsets, _ = _bucketed_counts(df, order, partitions)
-    return _with_positions(bucketed, offsets, order, pos)
 
+def number_rows(df: DataFrame, order: str, pos: str = "pos") -> DataFrame:
+    """Add the 0-based position of each row in ``order`` (nulls first), which must be unique.
 
-def zip_by_position(
-    left: DataFrame,
-    right: DataFrame,
-    left_order: str,
-    right_order: str,
-    pos: str = "pos",
-    partitions: int | None = None,
-) -> DataFrame:
+    The rows are sorted across the cluster and written once, each with its place in its
+    partition.  The rows of earlier partitions, one count per partition, are added by a
+    join, so the driver handles no rows and no cut points.  A repeated order value
+    raises ``RepeatedOrder``.
+    """
+    spark = df.sparkSession
+    if not df.groupBy(order).count().where("count > 1").isEmpty():
+        raise RepeatedOrder(f"{order} has a value more than once")
+    path = work_path(spark, "numbered-rows")
+    # The id holds the partition's number above bit 33 and the row's place in it below.
+    df.orderBy(F.col(order).asc_nulls_first()).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
+    return rows.join(before, "_part").withColumn(pos, F.col("_before") + place).drop("_part", "_id", "_before")
+
+
+def zip_by_position(left: DataFrame, right: DataFrame, left_order: str, right_order: str, pos: str = "pos") -> DataFrame:
     """Pair the i-th row of ``left`` with the i-th row of ``right``.
 
     Each side is numbered by its own unique order column (see ``number_rows``)
     and the order columns are dropped; the sides are joined on the position.
-    The lengths come from the per-range counts, so sides of different lengths
-    raise ``LengthMismatch`` before any row is joined.
+    Sides of different lengths raise ``LengthMismatch`` before any row is joined.
     """
-    lbuckets, loffsets, lcount = _bucketed_counts(left, left_order, partitions)
-    rbuckets, roffsets, rcount = _bucketed_counts(right, right_order, partitions)
+    lcount, rcount = left.count(), right.count()
     if lcount != rcount:
         raise LengthMismatch(f"left has {lcount} rows, right has {rcount}")
-    lpos = _with_positions(lbuckets, loffsets, left_order, pos).drop(left_order)
-    rpos = _with_positions(rbuckets, roffsets, right_order, pos).drop(right_order)
-    return lpos.join(rpos, pos)
+    lpos = number_rows(left, left_order, pos).drop(left_order)
+    return lpos.join(number_rows(right, right_order, pos).drop(right_order), pos)

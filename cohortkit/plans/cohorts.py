@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import MILLIS_PER_DAY, epoch_millis_to_timestamp, limits_predicate, order_key
-from cohortkit.operators.aggregates import approx_distinct_by, count_by, latest_by, second_greatest_by
+from cohortkit.operators.aggregates import approx_distinct_by, count_by, latest_by, second_greatest_by, top_two_by
 from cohortkit.operators.filters import DEFAULT_LIMITS, date_range, lookback
 from cohortkit.operators.reshape import zip_by_position
 from cohortkit.plans.scoring import HIGH_RISK_ABOVE, SCORE_TERMS_SQL, readmission_risk
@@ -81,32 +81,22 @@ def result_changes(
     smallest ``tiebreak``.  Rows with a null key or a null ``order`` are left out.
     ``change`` is latest minus previous, null when either value is.
 
-    The latest row per key comes from one hash aggregate over a packed ranking
-    key.  The previous row is the best-ranked row below it, found by joining the
-    rows with that one row per key (a many-to-one join whose skewed partitions
-    adaptive execution can split) and aggregating again.  Two scans, two
-    aggregates, one join; no key's rows are sorted together.
+    The table is read and shuffled once, and each task sends two rows per key at most.
     """
     keys = list(keys)
     known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.col(order).isNotNull())
-    ranked = results.where(known).select(*keys, order, value, order_key(order, tiebreak).alias("_rank"))
-    latest = ranked.groupBy(*keys).agg(
-        F.max("_rank").alias("_top"),
-        F.max_by(order, "_rank").alias("_latest_order"),
-        F.max_by(value, "_rank").alias("_latest_value"),
-    )
-    # The latest row's fields are constant per key, so they ride along the join
-    # and come out of the same aggregate as the previous row.
+    rows = results.where(known).select(*keys, order, tiebreak, value)
+    latest, previous = F.col("_place") == 1, F.col("_place") == 2
     changes = (
-        ranked.join(latest, keys)
-        .where(F.col("_rank") < F.col("_top"))
+        top_two_by(rows, keys, F.col(order).desc(), F.col(tiebreak).asc())
         .groupBy(*keys)
         .agg(
-            F.max("_latest_order").alias(order),
-            F.max("_latest_value").alias(value),
-            F.max_by(order, "_rank").alias("previous_ts"),
-            F.max_by(value, "_rank").alias("previous_value"),
+            F.max(F.when(latest, F.col(order))).alias(order),
+            F.max(F.when(latest, F.col(value))).alias(value),
+            F.max(F.when(previous, F.col(order))).alias("previous_ts"),
+            F.max(F.when(previous, F.col(value))).alias("previous_value"),
         )
+        .where(F.col("previous_ts").isNotNull())
     )
     return changes.select(
         *keys,
@@ -142,7 +132,7 @@ def cohort_until(
     are left out.
     """
     timed = registry.where(F.col(key).isNotNull()).select(key, time_ms)
-    second = second_greatest_by(timed, key, time_ms, "_second", null_key=False)
+    second = second_greatest_by(timed, key, time_ms, "_second")
     return second.select(key, (F.col("_second") + F.lit(days * MILLIS_PER_DAY)).alias("until_ms"))
 
 

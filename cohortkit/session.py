@@ -41,16 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def use_checkpoint_dir(spark: SparkSession, folder: str) -> str:
-    """Set ``folder`` as the checkpoint folder only if the session has none yet."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not (
-        spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    ):
-        spark.conf.set(CHECKPOINT_CONF, folder)
-    return checkpoint_dir(spark)
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,6 +20,8 @@ from cohortkit.functions.columns import (
 )
 from cohortkit.operators import (
     LengthMismatch,
+    RepeatedOrder,
+    approx_distinct_by,
     band_points,
     below_limits,
     collect_by,
@@ -37,7 +39,7 @@ from cohortkit.operators import (
     zip_by_position,
 )
 from cohortkit.plans.cohorts import frequent_keys, typed_registry
-from cohortkit.plans.encounters import stay_summary
+from cohortkit.plans.encounters import even_squares, stay_summary
 from cohortkit.plans.posts import keyword_lines, text_stats, vocabulary, word_counts
 
 UTC = dt.timezone.utc
@@ -89,35 +91,30 @@ def test_frequent_keys_count_repeats_and_group_nulls(spark):
 
 def test_typed_registry_keeps_the_instant(spark):
     df = spark.createDataFrame(
-        [(1, "a", 0), (2, "b", None), (3, "c", 1384239600000)], "registry_id bigint, patient_id string, encounter_start_date bigint"
+        [(1, "a", 0), (2, "b", None), (3, "c", 1400000000000)], "registry_id bigint, patient_id string, encounter_start_date bigint"
     )
     got = {r.registry_id: r.encounter_start for r in typed_registry(df).collect()}
     assert got[1].replace(tzinfo=None) == dt.datetime(1970, 1, 1)
     assert got[2] is None
-    assert got[3].replace(tzinfo=None) == dt.datetime(2013, 11, 12, 7, 0)
+    assert got[3].replace(tzinfo=None) == dt.datetime(2014, 5, 13, 16, 53, 20)
 
 
 def test_latest_by_key_picks_greatest_time_then_smallest_tiebreak(spark):
-    # For each k1: (k2, seq) = (a,1), (a,2), (b,3), (b,4); value runs 1.0 to 12.0.
-    rows, v = [], 1.0
-    for k1 in "abc":
-        for k2, seq in (("a", 1), ("a", 2), ("b", 3), ("b", 4)):
-            rows.append((k1, k2, dt.datetime(2000, 1, 1) + dt.timedelta(days=seq), seq, v))
-            v += 1
-    # Ties on time: the smallest tiebreak wins; null times are ignored.
-    rows += [("t", "t", dt.datetime(2001, 1, 1), 2, 20.0), ("t", "t", dt.datetime(2001, 1, 1), 1, 10.0)]
-    rows += [("t", "t", None, 0, 99.0), ("n", "n", None, 5, 1.0)]
-    df = spark.createDataFrame(rows, "k1 string, k2 string, ts timestamp, seq bigint, value double")
-    got = {(r.k1, r.k2): (r.seq, r.value) for r in latest_by(df, ["k1", "k2"], "ts", "seq", ["value"]).collect()}
-    assert got == {
-        ("a", "a"): (2, 2.0),
-        ("a", "b"): (4, 4.0),
-        ("b", "a"): (2, 6.0),
-        ("b", "b"): (4, 8.0),
-        ("c", "a"): (2, 10.0),
-        ("c", "b"): (4, 12.0),
-        ("t", "t"): (1, 10.0),
-    }
+    day = lambda n: dt.datetime(2014, 3, n)
+    rows = [
+        ("p1", "HGB", day(9), 41, 13.5),
+        ("p1", "HGB", day(2), 77, 9.0),
+        ("p1", "K", day(5), 12, 4.1),
+        ("p2", "HGB", None, 3, 8.0),
+        ("p2", "HGB", day(1), 90, None),
+        # Two results of one instant: the smaller tiebreak counts.
+        ("p3", "NA", day(7), 8, 139.0),
+        ("p3", "NA", day(7), 6, 128.0),
+        ("p4", "NA", None, 1, 150.0),
+    ]
+    df = spark.createDataFrame(rows, "patient string, test string, ts timestamp, id bigint, value double")
+    got = {(r.patient, r.test): (r.id, r.value) for r in latest_by(df, ["patient", "test"], "ts", "id", ["value"]).collect()}
+    assert got == {("p1", "HGB"): (41, 13.5), ("p1", "K"): (12, 4.1), ("p2", "HGB"): (90, None), ("p3", "NA"): (6, 128.0)}
 
 
 def test_latest_by_key_handles_negative_tiebreaks(spark):
@@ -180,42 +177,34 @@ def test_square_is_64_bit_and_totals_start_at_zero(spark):
     assert total(big, "n").collect()[0]["total"] == 2 * (2**31 - 1)
 
 
-def test_squares_and_even_filter_on_the_sample(spark):
-    df = spark.createDataFrame([(n,) for n in (1, 2, 3, 5, 8, 13)], "n int")
-    sq = df.select(square("n").alias("s"))
-    assert sorted(r.s for r in sq.collect()) == [1, 4, 9, 25, 64, 169]
-    assert sorted(r.s for r in sq.where(F.col("s") % 2 == 0).collect()) == [4, 64]
+def test_even_squares_leave_out_odd_and_unknown_stays(spark):
+    df = spark.createDataFrame([(1, 0), (2, 7), (3, 12), (4, -6), (5, None)], "encounter_id long, length_of_stay int")
+    assert sorted(r.square for r in even_squares(df).collect()) == [0, 36, 144]
 
 
 def test_flatten_rows(spark):
-    df = spark.createDataFrame([(1, [1, 2]), (2, [3, 4]), (3, [5, 6]), (4, []), (5, None), (6, [7])], "id int, xs array<int>")
-    assert sorted(r.x for r in flatten_rows(df, "xs", "x").collect()) == [1, 2, 3, 4, 5, 6, 7]
+    df = spark.createDataFrame([(1, [9]), (2, []), (3, None), (4, [8, 8, 0])], "id int, xs array<int>")
+    assert sorted(r.x for r in flatten_rows(df, "xs", "x").collect()) == [0, 8, 8, 9]
 
 
 def test_mean_sum_count_by_key(spark):
-    df = spark.createDataFrame([("coffee", 1), ("coffee", 2), ("panda", 4), ("none", None), (None, 3)], "key string, value int")
-    assert {r.key: r.mean for r in mean_by(df, ["key"], "value").collect()} == {
-        "coffee": 1.5, "panda": 4.0, "none": None, None: 3.0
-    }
-    assert {r.key: r.total for r in sum_by(df, ["key"], "value").collect()} == {
-        "coffee": 3, "panda": 4, "none": None, None: 3
-    }
-    assert {r.key: r.n for r in count_by(df, ["key"]).collect()} == {"coffee": 2, "panda": 1, "none": 1, None: 1}
+    df = spark.createDataFrame([("ward", 7), ("ward", 4), ("icu", 30), ("day", None), (None, 2)], "key string, value int")
+    assert {r.key: r.mean for r in mean_by(df, ["key"], "value").collect()} == {"ward": 5.5, "icu": 30.0, "day": None, None: 2.0}
+    assert {r.key: r.total for r in sum_by(df, ["key"], "value").collect()} == {"ward": 11, "icu": 30, "day": None, None: 2}
+    assert {r.key: r.n for r in count_by(df, ["key"]).collect()} == {"ward": 2, "icu": 1, "day": 1, None: 1}
 
 
-KEYS = [5, 5, 2, 3, 2, 1, 4, 3, 1]
-WORDS = ["dog", "cat", "gnu", "salmon", "rabbit", "turkey", "wolf", "bear", "bee"]
+def test_zip_pairs_rows_by_rank_not_by_value(spark):
+    left = spark.createDataFrame([(30, "third"), (-4, "first"), (7, "second")], "i long, place string")
+    right = spark.createDataFrame([(2, "b"), (1, "a"), (900, "c")], "j long, letter string")
+    pairs = zip_by_position(left, right, "i", "j")
+    assert sorted((r.pos, r.place, r.letter) for r in pairs.collect()) == [(0, "first", "a"), (1, "second", "b"), (2, "third", "c")]
 
 
-def test_zip_and_collect_on_the_sample(spark):
-    left = spark.createDataFrame([(i, k) for i, k in enumerate(KEYS)], "i long, key int")
-    right = spark.createDataFrame([(i * 10, w) for i, w in enumerate(WORDS)], "j long, word string")
-    pairs = zip_by_position(left, right, "i", "j")
-    assert sorted((r.pos, r.key, r.word) for r in pairs.collect()) == [
-        (i, k, w) for i, (k, w) in enumerate(zip(KEYS, WORDS))
-    ]
-    lists = {r.key: r.word for r in collect_by(pairs, ["key"], "word").collect()}
-    assert lists == {1: ["bee", "turkey"], 2: ["gnu", "rabbit"], 3: ["bear", "salmon"], 4: ["wolf"], 5: ["cat", "dog"]}
+def test_zip_by_a_repeated_order_value_fails(spark):
+    left = spark.createDataFrame([(1, 1), (1, 2)], "i long, a int")
+    with pytest.raises(RepeatedOrder):
+        zip_by_position(left, left.withColumnsRenamed({"i": "j", "a": "b"}), "i", "j")
 
 
 def test_zip_of_unequal_lengths_fails(spark):
@@ -258,7 +247,7 @@ def test_plain_decimal_parsing(spark):
     # Made-up raw lab values of the kinds a lab interface sends.
     cases = [("6.0", 6.0), (" 12.5 ", 12.5), ("-1", -1.0), ("1e2", 100.0), ("+.5", 0.5), ("", None), ("  ", None),
              ("N/A", None), ("pending", None), ("<0.5", None), (">200", None), ("1,2", None), ("12.0 g/dL", None),
-             ("NaN", None), ("Infinity", None), ("1e", None), (None, None)]
+             ("NaN", None), ("6.0\n", None), ("6.0\r", None), ("Infinity", None), ("1e", None), (None, None)]
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(cases)], "i int, s string")
     got = {r.i: r.v for r in df.select("i", parse_plain_decimal("s").alias("v")).collect()}
     assert [got[i] for i in range(len(cases))] == [v for _, v in cases]
@@ -283,9 +272,9 @@ def test_limits_bands_fill_union_and_rule_counts(spark):
 
 
 def test_conform_picks_orders_and_types(spark):
-    # Made-up raw lab rows: ids with dashes and spaces, a value that is not a number.
+    # Made up for this test: a value that is a number, and one that is a remark.
     raw = spark.createDataFrame(
-        [("LDLC", "12345-6789", "6.0", "1384239600000"), ("LDLC", "012 345 6789", "", "1384239600000")],
+        [("GLU", "q-17", "98.5", "1400000000000"), ("GLU", "q 18", "haemolysed", "1400000000001")],
         "test_name string, patient_id string, raw_value string, ts_ms string",
     )
     schema = T.StructType(
@@ -296,8 +285,15 @@ def test_conform_picks_orders_and_types(spark):
         ]
     )
     got = conform(raw, schema, try_casts=True).collect()
-    assert [tuple(r) for r in got] == [("12345-6789", 1384239600000, 6.0), ("012 345 6789", 1384239600000, None)]
+    assert [tuple(r) for r in got] == [("q-17", 1400000000000, 98.5), ("q 18", 1400000000001, None)]
     with pytest.raises(Exception):
         conform(raw, schema).collect()
     with pytest.raises(ValueError):
         conform(raw.drop("ts_ms"), schema)
+
+
+def test_distinct_estimates_count_empty_strings(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "word string")
+    assert approx_distinct_by(df, [], "word").first()["estimate"] == pytest.approx(3, abs=0.01)
+    with pytest.raises(ValueError):
+        approx_distinct_by(df, [], "word", rsd=0.0001)

@@ -62,11 +62,11 @@ def test_readmissions_need_no_pairs_windows_or_sorts(spark, tables):
     assert "ReadSchema: struct<encounter_id:bigint,patient_id:string,admit_ts:timestamp,discharge_ts:timestamp>" in plan
 
 
-def test_result_change_is_two_aggregates_and_one_join(spark, tables):
+def test_result_change_sends_two_rows_per_key_and_task(spark, tables):
     plan = _plan(cohorts.latest_result_change(spark, tables))
-    assert plan.count("FileScan parquet") == 2
-    assert plan.count("Join") == 1
-    assert "SortAggregate" not in plan and "Window" not in plan
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("WindowGroupLimit") == 2
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_results_are_counted_per_encounter_before_the_join(spark, tables):
@@ -85,8 +85,7 @@ def test_top_words_never_sort_every_word(spark, tables):
 def test_cohort_trend_pairs_no_ids_with_dates(spark, tables):
     plan = _plan(cohorts.cohort_overlap(spark, tables))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
-    # The one window runs after the per-month aggregate, over one row per month.
-    assert plan.count("Window ") == 2
+    assert plan.count("WindowGroupLimit") == 2
     assert "SinglePartition" in plan
 
 
