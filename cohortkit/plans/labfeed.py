@@ -45,7 +45,8 @@ def collapse_resends(typed: DataFrame) -> DataFrame:
     few copies, so no group grows with the data.
     """
     earliest = F.min(F.struct("received_at", *_PAYLOAD))
-    collapsed = typed.groupBy(FEED_KEY).agg(earliest.alias("_p"))
+    # Dealt out first, so that only the gathered copies are sorted.
+    collapsed = typed.repartition(FEED_KEY).groupBy(FEED_KEY).agg(earliest.alias("_p"))
     return collapsed.select(FEED_KEY, *[F.col("_p")[c].alias(c) for c in _PAYLOAD], F.col("_p.received_at"))
 
 

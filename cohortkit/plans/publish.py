@@ -28,6 +28,7 @@ from cohortkit.plans.scoring import (
     metrics_from_components,
     score_components,
     score_patients,
+    scoring_inputs,
     stratify,
 )
 from cohortkit.session import work_path
@@ -86,15 +87,6 @@ def score_table(spark: SparkSession, root: str, target_root: str | None = None)
     )
 
 
-def _scoring_inputs(spark: SparkSession, root: str, card: Scorecard = DEFAULT_SCORECARD):
-    store = TableStore(spark, root)
-    return (
-        store.read("patient", [KEY]),
-        store.read("pat_results", [KEY, *card.result_columns()]),
-        store.read("pat_encounters", [KEY, *card.encounter_columns()]),
-    )
-
-
 def _as_scores(df: DataFrame) -> DataFrame:
     return df.select(KEY, F.col("score").cast("long").alias("score"))
 
@@ -102,7 +94,7 @@ def _as_scores(df: DataFrame) -> DataFrame:
 def readmission_scoring_run(spark: SparkSession, root: str) -> DataFrame:
     """Score all patients, upsert into the published score table, read it back."""
     target = score_table(spark, root)
-    publish_scores(*_scoring_inputs(spark, root), target)
+    publish_scores(*scoring_inputs(spark, root), target)
     return _as_scores(target.read())
 
 
@@ -112,7 +104,7 @@ def upsert_high_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     Repeating the upsert with the same batch gives the same table.
     """
     target = score_table(spark, root)
-    scores = score_patients(*_scoring_inputs(spark, root))
+    scores = score_patients(*scoring_inputs(spark, root))
     batch = scores.where(F.col(KEY).isNotNull() & (F.col("score") > F.lit(HIGH_RISK_ABOVE))).withColumn(
         "scored_at", F.current_timestamp()
     )
@@ -146,7 +138,7 @@ def risk_report_run(spark: SparkSession, root: str) -> DataFrame:
     The per-id components are computed once and kept on executors (spilling to
     disk) for the two writes.
     """
-    components = score_components(*_scoring_inputs(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    components = score_components(*scoring_inputs(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     report = RiskReport(
         VersionedTable(spark, work_path(spark, "readmission_stratification")),
         VersionedTable(spark, work_path(spark, "metrics")),

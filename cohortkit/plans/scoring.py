@@ -35,6 +35,7 @@ from cohortkit.operators.aggregates import DEFAULT_BANDS, Band, band_column, ban
 from cohortkit.operators.filters import DEFAULT_LIMITS, assign_points, long_stay, non_elective
 from cohortkit.operators.reshape import copies_per_match, fill_population, union_all
 from cohortkit.sources.tables import TableStore
+from cohortkit.sources.versioned import VersionedTable
 
 KEY = "patient_id"
 HIGH_RISK_ABOVE = 13
@@ -236,7 +237,7 @@ def score_changes(fresh: DataFrame, published: DataFrame, key: str = KEY) -> Dat
 # Queries over a folder of tables.  Each reads only the columns it needs.
 
 
-def _inputs(spark: SparkSession, root: str, card: Scorecard = DEFAULT_SCORECARD):
+def scoring_inputs(spark: SparkSession, root: str, card: Scorecard = DEFAULT_SCORECARD):
     store = TableStore(spark, root)
     return (
         store.read("patient", [KEY]),
@@ -247,12 +248,12 @@ def _inputs(spark: SparkSession, root: str, card: Scorecard = DEFAULT_SCORECARD)
 
 def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
     """The readmission risk score of every scored patient id."""
-    return score_patients(*_inputs(spark, root))
+    return score_patients(*scoring_inputs(spark, root))
 
 
 def risk_score_components(spark: SparkSession, root: str) -> DataFrame:
     """Each scored id with the count behind every term, its band points and score."""
-    return score_components(*_inputs(spark, root)).drop("listed_rows")
+    return score_components(*scoring_inputs(spark, root)).drop("listed_rows")
 
 
 def risk_stratification(spark: SparkSession, root: str) -> DataFrame:
@@ -267,12 +268,12 @@ def high_risk_count(spark: SparkSession, root: str) -> DataFrame:
 
 def population_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Total listed patients and scored ids above 13, from one scoring aggregate."""
-    return metrics_from_components(score_components(*_inputs(spark, root)))
+    return metrics_from_components(score_components(*scoring_inputs(spark, root)))
 
 
 def orphan_scored_patients(spark: SparkSession, root: str) -> DataFrame:
     """Scored ids missing from the patient list, as a data-quality report."""
-    return orphan_scores(score_components(*_inputs(spark, root)))
+    return orphan_scores(score_components(*scoring_inputs(spark, root)))
 
 
 def risk_by_source_system(spark: SparkSession, root: str) -> DataFrame:
@@ -282,14 +283,15 @@ def risk_by_source_system(spark: SparkSession, root: str) -> DataFrame:
     """
     store = TableStore(spark, root)
     patients = store.read("patient", [KEY, "source_system"])
-    _, results, encounters = _inputs(spark, root)
+    _, results, encounters = scoring_inputs(spark, root)
     components = score_components(patients, results, encounters, patient_attrs=["source_system"])
     return risk_by_group(components, "source_system")
 
 
-def score_change_report(spark: SparkSession, root: str) -> DataFrame:
-    """Fresh scores compared with the published score table."""
-    published = TableStore(spark, root).read("pat_readmission_risk", [KEY, "score"])
+def score_change_report(spark: SparkSession, root: str, target: VersionedTable | None = None) -> DataFrame:
+    """Fresh scores compared with the newest version of ``target``, or with the folder's score table."""
+    published = target.read() if target else TableStore(spark, root).read("pat_readmission_risk")
+    published = published.select(KEY, "score")
     return score_changes(readmission_risk(spark, root), published)
 
 

@@ -127,10 +127,11 @@ class VersionedTable:
         The merged table is published as a new version.  A batch with a null key
         or a repeated key raises ``RejectedBatch`` and publishes nothing.  The
         merge is a shuffle anti join on the keys, so neither side has to fit in
-        memory; repeating the same upsert yields the same table.
+        memory; repeating the same upsert yields the same table.  Columns that the
+        table has keep its types, so it stays readable under its schema.
         """
         keys = list(keys)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept_batch = batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             reject_bad_keys(batch, keys)
             if previous is None and version is not None:
@@ -138,13 +139,15 @@ class VersionedTable:
                 previous = older[-1] if older else 0
             if self.exists():
                 current = self.read(previous)
+                stored = {f.name: f.dataType for f in current.schema.fields}
+                batch = batch.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else c for c in batch.columns])
                 kept = current.join(batch.select(*keys), on=keys, how="left_anti")
                 merged = kept.unionByName(batch, allowMissingColumns=True)
             else:
                 merged = batch
             return self.publish(merged, version)
         finally:
-            batch.unpersist()
+            kept_batch.unpersist()
 
 
 def reject_bad_keys(batch: DataFrame, keys: Sequence[str]) -> None:

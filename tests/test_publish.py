@@ -8,9 +8,10 @@ import pytest
 
 from cohortkit import schemas
 from cohortkit.plans.labfeed import merge_into_results
-from cohortkit.plans.publish import RiskReport, export_stay_squares, publish_risk_report, publish_scores
-from cohortkit.plans.scoring import score_components
+from cohortkit.plans.publish import RiskReport, export_stay_squares, publish_risk_report, publish_scores, score_table
+from cohortkit.plans.scoring import score_change_report, score_components, scoring_inputs
 from cohortkit.sources import VersionedTable, read_lines
+from cohortkit.sources.tables import check_schema
 
 T0 = dt.datetime(2015, 1, 2, tzinfo=dt.timezone.utc)
 
@@ -85,3 +86,12 @@ def test_exports_refuse_existing_folders(spark, scratch):
     assert [r.line for r in read_lines(spark, f"{scratch}/even").collect()] == ["16"]
     with pytest.raises(Exception):
         export_stay_squares(encounters, f"{scratch}/all", f"{scratch}/other")
+
+
+def test_published_scores_keep_the_declared_schema_and_compare_as_unchanged(spark, scratch, data_dir):
+    root = f"{data_dir}/sf0.001"
+    target = score_table(spark, root, f"{scratch}/versions")
+    publish_scores(*scoring_inputs(spark, root), target)
+    check_schema(target.read().schema, schemas.PAT_READMISSION_RISK, "scores")
+    report = score_change_report(spark, root, target)
+    assert [r.status for r in report.select("status").distinct().collect()] == ["same"]
