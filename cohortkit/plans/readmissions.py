@@ -18,6 +18,8 @@ the encounters costs one partial row per bucket and task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +31,11 @@ READMISSION_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 
 
-def readmitted_stays(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+def readmitted_stays(encounters: DataFrame, days: int = READMISSION_DAYS, keep: Sequence[str] = ()) -> DataFrame:
     """Every index stay with ``readmitted``: another admission within ``days`` after discharge.
 
     Output: ``encounter_id``, ``patient_id``, ``discharge_ts``, ``readmitted``
-    (boolean, never null), one row per encounter id.
+    (boolean, never null) and the columns in ``keep``, one row per encounter id.
     """
     width = F.lit(days * MICROS_PER_DAY)
     timed = encounters.where(F.col(KEY).isNotNull()).select(
@@ -42,6 +44,7 @@ def readmitted_stays(encounters: DataFrame, days: int = READMISSION_DAYS) -> Dat
         F.unix_micros("admit_ts").alias("_admit"),
         F.unix_micros("discharge_ts").alias("_discharge"),
         "discharge_ts",
+        *keep,
     )
     # Each admission is the latest-admission candidate of its own bucket and the
     # earliest-admission candidate of the bucket before it.
@@ -69,10 +72,26 @@ def readmitted_stays(encounters: DataFrame, days: int = READMISSION_DAYS) -> Dat
     )
     again = (F.col("_last_admit") > F.col("_discharge")) | (F.col("_next_first") <= F.col("_discharge") + width)
     return stays.join(reach, [KEY, "_bucket"], "left").select(
-        "encounter_id", KEY, "discharge_ts", F.coalesce(again, F.lit(False)).alias("readmitted")
+        "encounter_id", KEY, "discharge_ts", F.coalesce(again, F.lit(False)).alias("readmitted"), *keep
+    )
+
+
+def readmission_by_facility(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Per exact facility of the index stay: index stays, readmissions anywhere, and their share."""
+    return (
+        readmitted_stays(encounters, days, ["facility"])
+        .groupBy("facility")
+        .agg(F.count(F.lit(1)).alias("index_stays"), F.count_if("readmitted").alias("readmissions"))
+        .withColumn("readmission_share", (F.col("readmissions") / F.col("index_stays")).cast("double"))
     )
 
 
+def readmission_rate_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Compare facilities by the share of their stays followed by a readmission within 30 days."""
+    columns = ["encounter_id", KEY, "admit_ts", "discharge_ts", "facility"]
+    return readmission_by_facility(TableStore(spark, root).read("pat_encounters", columns))
+
+
 def readmission_rate_by_month(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Per month of discharge (UTC): index stays, readmitted stays and their share."""
     day = F.floor(F.unix_micros("discharge_ts") / F.lit(MICROS_PER_DAY)).cast("int")
@@ -156,3 +175,17 @@ FROM scored s LEFT JOIN per_patient p ON s.patient_id = p.patient_id
 WHERE s.patient_id IS NOT NULL
 GROUP BY s.score
 """
+
+READMISSION_BY_FACILITY_SQL = """
+WITH e AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts, facility FROM pat_encounters WHERE patient_id IS NOT NULL),
+stays AS (
+  SELECT facility, EXISTS (
+    SELECT 1 FROM e AS n WHERE n.patient_id = e.patient_id AND n.encounter_id <> e.encounter_id
+      AND epoch_us(n.admit_ts) > epoch_us(e.discharge_ts)
+      AND epoch_us(n.admit_ts) <= epoch_us(e.discharge_ts) + 30 * 86400000000) AS readmitted
+  FROM e WHERE discharge_ts >= admit_ts
+)
+SELECT facility, count(*)::BIGINT AS index_stays, count(*) FILTER (WHERE readmitted)::BIGINT AS readmissions,
+       (count(*) FILTER (WHERE readmitted)) / count(*) AS readmission_share
+FROM stays GROUP BY facility
+"""

@@ -115,6 +115,15 @@ METRICS = T.StructType(
     ]
 )
 
+PAT_RISK_HISTORY = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("run_ts", T.TimestampType()),
+    ]
+)
+
 TYPED_LAB_RESULTS = T.StructType(
     [
         T.StructField("feed_id", T.LongType()),
@@ -135,4 +144,5 @@ TABLES: dict[str, T.StructType] = {
     "lab_feed": LAB_FEED,
     "post_lines": POST_LINES,
     "pat_readmission_risk": PAT_READMISSION_RISK,
+    "pat_risk_history": PAT_RISK_HISTORY,
 }

@@ -16,6 +16,7 @@ TABLES = (
     "lab_feed",
     "post_lines",
     "pat_readmission_risk",
+    "pat_risk_history",
 )
 
 
