@@ -8,9 +8,16 @@ and so is each of their lines, because notices often stand on a line of their ow
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.work_tables import stored
+
 #: SPDX identifiers and the notices by which texts declare these licences.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,25 +34,66 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License."),
 ]
 
-#: Words that licence texts also spell otherwise, with a pattern of the other spellings.
+#: Words that licence texts spell in several ways, and the one form that stands for them.
 SPELLINGS = {
-    "license": "licence",
-    "licensed": "licenced",
-    "sublicense": "sublicence",
+    "&": "and",
+    "licence": "license",
+    "licenced": "licensed",
+    "sublicence": "sublicense",
     "noncommercial": "non commercial",
     "sharealike": "share alike",
-    "version ": r"(?:ver|v) ?(?=\d)",
+    "ver": "version",
+    "v": "version",
 }
 
+#: Up to so many known digests go to every task; more are joined by a shuffle.
+BROADCAST_DIGESTS = 200_000
+_CACHED_WORDS = 1_000_000
+_TOKEN = re.compile(r"[^\W_]+|&")
+_COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)")
+
+
+class _Words(dict):
+    """Canonical spellings of lower-cased words."""
+
+    def __missing__(self, word: str) -> str:
+        numbered = re.fullmatch(r"v(?:er|ersion)?(\d+)", word)
+        self[word] = spelling = f"version {numbered[1]}" if numbered else SPELLINGS.get(word, word)
+        return spelling
+
+
+_words = _Words()
+
+
+def canonical_lines(text: str) -> list[str]:
+    """The canonical form of each line of a text; empty for copyright lines and lines without words."""
+    if len(_words) > _CACHED_WORDS:
+        _words.clear()
+    lines = text.lower().split("\n")
+    return ["" if _COPYRIGHT.match(n) else " ".join(map(_words.__getitem__, _TOKEN.findall(n))) for n in lines]
+
+
+def _digests(texts: DataFrame, key: str, by_line: bool) -> DataFrame:
+    """``key, line, digest`` of whole texts (line 0) and, if ``by_line``, of every line."""
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lines, digests = [], [], []
+            for row, text in enumerate(batch.column(1)):
+                forms = canonical_lines(text.as_py() or "")
+                units = [(i, form) for i, form in enumerate(forms, 1) if form] if by_line else []
+                if len(forms) > 1 or not by_line:
+                    units.append((0, " ".join(filter(None, forms))))
+                for line, form in units:
+                    if form:
+                        ids.append(row)
+                        lines.append(line)
+                        digests.append(hashlib.sha256(form.encode("utf-8", "surrogatepass")).digest())
+            columns = [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(lines, pa.int32()), pa.array(digests, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [key, "line", "digest"])
 
-def canonical(text: Column) -> Column:
-    """The canonical form of a whole text; empty when nothing but copyright lines is in it."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©).*$", " ")
-    text = F.regexp_replace(text, "&", " and ")
-    text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
-    for spelling, others in SPELLINGS.items():
-        text = F.regexp_replace(text, rf"\b{others}\b", spelling)
-    return text
+    key_type = texts.schema[key].dataType.simpleString()
+    return texts.select(key, "text").mapInArrow(digest, f"{key} {key_type}, line int, digest binary")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -56,20 +104,15 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def licensed_texts(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """Where documents state a known licence.
 
-    One row per find: ``doc_id``, ``line`` (counted from 1, or 0 when the whole document is
-    the licence), ``license_id``, and ``notice``, the matching text as it stands.  A text
-    known under several licences gives a row for each.  Null and empty texts match nothing;
-    repeated rows are found each on their own.
+    One row per find: ``doc_id``, ``line`` (counted from 1, or 0 when a document of several
+    lines is the licence as a whole) and ``license_id``.  A text known under several
+    licences gives a row for each.  Null and empty texts match nothing; repeated rows are
+    found each on their own.
     """
-    digest = F.sha2(canonical(F.col("text")), 256)
-    known = licenses.select("license_id", "text").filter(F.length(canonical(F.col("text"))) > 0)
-    known = known.select("license_id", digest.alias("digest")).distinct()
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).withColumn("line", F.col("line") + 1)
-    several = docs.filter(F.instr("text", "\n") > 0).select("doc_id", F.lit(0).alias("line"), "text")
-    units = lines.unionByName(several)
-    return units.withColumn("digest", digest).join(known, "digest").select(
-        "doc_id", "line", "license_id", F.col("text").alias("notice")
-    )
+    known = stored(_digests(licenses, "license_id", by_line=False).select("license_id", "digest").distinct(), "licenses")
+    if known.count() <= BROADCAST_DIGESTS:
+        known = F.broadcast(known)
+    return _digests(docs, "doc_id", by_line=True).join(known, "digest").select("doc_id", "line", "license_id")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
