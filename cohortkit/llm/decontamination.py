@@ -51,7 +51,7 @@ class _Codes(dict):
         flags = _ENDS if word != token else 0
         if _NUMBER.fullmatch(word):
             flags |= _NUMERIC
-        elif word[0].isupper():
+        elif word[0].isupper() and word[1:].islower():  # not in a text all in capitals
             flags |= _CAPITAL
         if word.lower() in UNITS:
             flags |= _UNIT
