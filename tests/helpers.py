@@ -9,6 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = (
+    "documents",
     "patient",
     "pat_results",
     "pat_encounters",
