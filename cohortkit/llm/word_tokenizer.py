@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 
-import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 1_000_000
@@ -43,33 +43,44 @@ class WordTokenizer:
             known.clear()
             self._stems.clear()
         for word in set(words).difference(known):
-            known[word] = self._spaced(word)
+            known[word] = self._lines(word)
         return self._encode(first) + b"".join(map(known.__getitem__, words))
 
     def _part(self, part: str) -> bytes:
         return self._spaced(part[1:]) if part[0] == " " else self._encode(part)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _lines(self, words: str) -> bytes:
+        """Ids of a space and words that single line feeds part."""
+        first, *others = words.split("\n")
+        return self._spaced(first) + b"".join(self._mark("\n") + self._word("", w) for w in others)
 
     def _spaced(self, word: str) -> bytes:
         """Ids of a space and ``word``."""
+        return self._word(" ", word)
+
+    def _word(self, space: str, word: str) -> bytes:
         if word.isalpha():
-            return self._stem(word)
+            return self._stem(space, word)
         if word[:-1].isalpha() and word[-1] in ".,":
-            return self._stem(word[:-1]) + self._mark(word[-1])
-        return self._encode(" " + word)
+            return self._stem(space, word[:-1]) + self._mark(word[-1])
+        return self._encode(space + word)
 
     def _mark(self, mark: str) -> bytes:
         if (ids := self._stems.get(mark)) is None:
             ids = self._stems[mark] = self._encode(mark)
         return ids
 
-    def _stem(self, word: str) -> bytes:
-        """Ids of a space and a word of letters only, which is one unit to the merge rules."""
-        if (ids := self._stems.get(word)) is None:
-            tokens = self._merge("".join(map(self._byte_symbols, " " + word)))
-            ids = self._stems[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+    def _stem(self, space: str, word: str) -> bytes:
+        """Ids of a word of letters only with the space before it, if any, which is one unit to the merge rules."""
+        if (ids := self._stems.get(space + word)) is None:
+            # The tokenizer writes an ASCII letter as itself.
+            symbols = word if word.isascii() else "".join(map(self._byte_symbols, word))
+            tokens = self._merge((self._byte_symbols(" ") if space else "") + symbols)
+            ids = self._stems[space + word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
         return ids
 
     def _byte_symbols(self, letter: str) -> str:
