@@ -16,7 +16,7 @@ from cohortkit.functions.columns import epoch_millis_to_timestamp, parse_plain_d
 from cohortkit.schemas import TYPED_LAB_RESULTS
 from cohortkit.session import work_path
 from cohortkit.sources.tables import TableStore
-from cohortkit.sources.versioned import VersionedTable
+from cohortkit.streaming.changelog import KeyedChangelog
 
 FEED_KEY = "feed_id"
 _PAYLOAD = [f.name for f in TYPED_LAB_RESULTS.fields if f.name not in (FEED_KEY, "received_at")]
@@ -50,25 +50,27 @@ def collapse_resends(typed: DataFrame) -> DataFrame:
     return collapsed.select(FEED_KEY, *[F.col("_p")[c].alias(c) for c in _PAYLOAD], F.col("_p.received_at"))
 
 
-def merge_into_results(feed: DataFrame, results: VersionedTable) -> int:
-    """Merge a batch of raw feed rows into the typed results table; return the version.
+def lab_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    """The typed results under ``root``, loaded by batches or by a stream.
 
-    The current version and the new messages are collapsed together by
-    ``feed_id``, so a message already loaded, resent or loaded again yields the
-    same single row.  The merged table is published as a new complete version;
-    a failed write leaves the previous one readable.
+    Each load stores its own messages only.  Where a message was loaded before, reading and
+    compacting keep its earliest copy, so resends and reruns add no row.
     """
-    incoming = typed_feed(feed)
-    if results.exists():
-        incoming = results.read().select(*TYPED_LAB_RESULTS.fieldNames()).unionByName(incoming)
-    return results.publish(collapse_resends(incoming).select(*TYPED_LAB_RESULTS.fieldNames()))
+    return KeyedChangelog(spark, root, [FEED_KEY], TYPED_LAB_RESULTS, compact_every, settle=collapse_resends)
+
+
+def load_into_results(feed: DataFrame, results: KeyedChangelog) -> int:
+    """Load a batch of raw feed rows into the typed results; return the batch's number.
+
+    Neither reads nor rewrites what was loaded before.
+    """
+    return results.append(collapse_resends(typed_feed(feed)))
 
 
 def load_lab_feed(spark: SparkSession, root: str) -> DataFrame:
     """Load the lab feed of a folder of tables into a new typed results table."""
-    feed = TableStore(spark, root).read("lab_feed")
-    results = VersionedTable(spark, work_path(spark, "typed_lab_results"))
-    merge_into_results(feed, results)
+    results = lab_results_table(spark, work_path(spark, "typed_lab_results"))
+    load_into_results(TableStore(spark, root).read("lab_feed"), results)
     return results.read()
 
 

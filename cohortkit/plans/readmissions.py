@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.plans.scoring import SCORE_TERMS_SQL, readmission_risk
@@ -127,6 +127,48 @@ def readmission_by_score(scores: DataFrame, encounters: DataFrame, days: int = R
     )
 
 
+def alert_events(encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Admissions and discharges dealt into buckets of ``days`` days: ``patient_id, bucket, event``.
+
+    A discharge also enters the next bucket, so an admission finds every discharge of the
+    ``days`` before it in its own bucket.
+    """
+    width = F.lit(days * MICROS_PER_DAY)
+
+    def event(at: str, later: int, admission: bool):
+        micros = F.unix_micros(at)
+        found = F.struct(micros.alias("at"), F.lit(admission).alias("admission"), "encounter_id")
+        return F.struct((F.floor(micros / width) + later).alias("bucket"), found.alias("event"))
+
+    ended = F.col("discharge_ts") >= F.col("admit_ts")
+    found = [event("admit_ts", 0, True), *[F.when(ended, event("discharge_ts", i, False)) for i in (0, 1)]]
+    known = encounters.where(F.col(KEY).isNotNull() & F.col("admit_ts").isNotNull())
+    return known.select(KEY, F.explode(F.array_compact(F.array(*found))).alias("_e")).select(KEY, "_e.*")
+
+
+def returning_patients(buckets: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Admissions that follow a discharge of the same patient by at most ``days`` days.
+
+    ``buckets`` holds the distinct ``events`` of whole ``alert_events`` buckets.  Each
+    admission is returned with the latest discharge before it, on a tie that of the smallest
+    encounter id.
+    """
+    events = buckets.select(KEY, "bucket", F.inline("events"))
+    before = Window.partitionBy(KEY, "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    ended = F.when(~F.col("admission"), F.struct("at", F.bitwise_not("encounter_id").alias("id")))
+    return (
+        events.withColumn("_last", F.max(ended).over(before))
+        .where(F.col("admission") & (F.col("at") - F.col("_last.at") <= days * MICROS_PER_DAY))
+        .select(
+            "encounter_id",
+            KEY,
+            F.timestamp_micros("at").alias("admit_ts"),
+            F.bitwise_not("_last.id").alias("previous_encounter_id"),
+            F.timestamp_micros("_last.at").alias("previous_discharge_ts"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables.
 
@@ -189,3 +231,12 @@ SELECT facility, count(*)::BIGINT AS index_stays, count(*) FILTER (WHERE readmit
        (count(*) FILTER (WHERE readmitted)) / count(*) AS readmission_share
 FROM stays GROUP BY facility
 """
+
+READMISSION_ALERTS_SQL = """
+WITH e AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts FROM pat_encounters)
+SELECT n.encounter_id, n.patient_id, n.admit_ts, p.encounter_id AS previous_encounter_id, p.discharge_ts AS previous_discharge_ts
+FROM e AS n JOIN e AS p ON n.patient_id = p.patient_id AND n.encounter_id <> p.encounter_id
+WHERE p.discharge_ts >= p.admit_ts AND epoch_us(n.admit_ts) > epoch_us(p.discharge_ts)
+  AND epoch_us(n.admit_ts) - epoch_us(p.discharge_ts) <= 30 * 86400000000
+QUALIFY row_number() OVER (PARTITION BY n.encounter_id ORDER BY p.discharge_ts DESC, p.encounter_id) = 1
+"""

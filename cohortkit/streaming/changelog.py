@@ -20,7 +20,7 @@ is ignored by readers, which is right because its rows were already folded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from cohortkit.sources.versioned import path_exists
 BATCH = "batch"
 _BASE = "base-"
 _DIGITS = 12
+_VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,7 +40,11 @@ def _fs(spark: SparkSession, path: str):
 
 
 class KeyedChangelog:
-    """Rows keyed by ``keys`` under ``root``; the newest batch's row wins per key."""
+    """Rows keyed by ``keys`` under ``root``; the newest batch's row wins per key.
+
+    ``settle`` replaces that rule: it gets all stored rows and returns one for each key.  It
+    must give the same rows when applied again to its own result and further rows.
+    """
 
     def __init__(
         self,
@@ -48,12 +53,14 @@ class KeyedChangelog:
         keys: Sequence[str],
         schema: T.StructType,
         compact_every: int | None = None,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.compact_every = compact_every
+        self.settle = settle
 
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH}={batch_id:0{_DIGITS}d}"
@@ -67,6 +74,16 @@ class KeyedChangelog:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def append(self, df: DataFrame) -> int:
+        """Store ``df`` as the next batch and return its number, for jobs that load batches themselves.
+
+        A load that failed left no commit marker, and the next one takes its number.
+        """
+        bases, batches = self._listing()
+        batch_id = max([*bases, *batches], default=-1) + 1
+        self.write_batch(df, batch_id)
+        return batch_id
+
     def _listing(self) -> tuple[list[int], list[int]]:
         """Committed base numbers and batch numbers, ascending."""
         fs, jroot = _fs(self.spark, self.root)
@@ -119,13 +136,18 @@ class KeyedChangelog:
         rows = self._rows(bases, batches)
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        if self.settle:
+            return self.settle(rows.drop(BATCH)).select(*self.schema.fieldNames())
+        values = [f for f in self.schema.fields if f.name not in self.keys]
         if not values:
             return rows.select(*self.keys).distinct()
-        newest = F.max_by(F.struct(*values), F.col(BATCH))
-        return rows.groupBy(*self.keys).agg(newest.alias("_v")).select(
-            *self.keys, *[F.col("_v")[c].alias(c) for c in values]
-        )
+        if not any(isinstance(f.dataType, _VARIABLE_SIZE) for f in values):
+            # Buffers of fixed size keep this a hash aggregate, which sorts nothing.
+            current = rows.groupBy(*self.keys).agg(*[F.max_by(f.name, BATCH).alias(f.name) for f in values])
+        else:
+            newest = F.max_by(F.struct(*[f.name for f in values]), F.col(BATCH))
+            current = rows.groupBy(*self.keys).agg(newest.alias("_v")).select(*self.keys, "_v.*")
+        return current.select(*self.schema.fieldNames())
 
     def compact(self) -> int | None:
         """Fold the current table into a base folder; return the batch it runs through.

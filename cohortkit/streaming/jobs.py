@@ -4,6 +4,7 @@ Structured Streaming runs the very DataFrame code of the batch jobs: the
 transformations below are the batch ones applied to streaming inputs.  Each is a
 stateful aggregation whose state lives in Spark's state store, partitioned by
 the grouping key across executors and saved with the query's checkpoint.
+(The lab feed needs no state: its table settles copies of a message when it is read.)
 Results go to a ``KeyedChangelog`` through ``foreachBatch`` in ``update`` mode, so
 every micro-batch writes only the keys it changed, a replayed micro-batch
 rewrites the same folder, and a restart from the checkpoint resumes after the
@@ -19,17 +20,18 @@ grows with the number of keys, not rows; the RocksDB state store provider that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit import schemas
 from cohortkit.operators.aggregates import count_by
 from cohortkit.operators.filters import lookback
 from cohortkit.plans.cohorts import LATEST_KEYS, latest_results
-from cohortkit.plans.labfeed import FEED_KEY, collapse_resends, typed_feed
 from cohortkit.plans.posts import word_counts
+from cohortkit.plans.readmissions import alert_events
 from cohortkit.plans.scoring import DEFAULT_SCORECARD, KEY, Scorecard, score_patients
 from cohortkit.streaming.changelog import KeyedChangelog
 
@@ -54,19 +56,23 @@ def run_into(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` writing into ``table`` with progress saved in ``checkpoint``.
 
+    ``finish`` turns each micro-batch's output into rows of ``table``, for steps that a
+    stream can't take itself, such as ordering rows.
+
     With ``available_now`` the query processes what has arrived, in as many
     micro-batches as the source's limits ask for, and stops.  Otherwise it runs
     until stopped, every ``processing_time`` if given.  Rerunning with the same
     checkpoint resumes after the last committed micro-batch.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(table.write_batch)
-    )
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        table.write_batch(finish(rows) if finish else rows, batch_id)
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -153,14 +159,26 @@ def scores_table(spark: SparkSession, root: str, compact_every: int | None = Non
     return KeyedChangelog(spark, root, [KEY], SCORES, compact_every)
 
 
-def lab_results_stream(feed: DataFrame) -> DataFrame:
-    """Typed results, one per ``feed_id``: the earliest copy of each message.
+ALERTS = T.StructType(
+    [
+        T.StructField("encounter_id", T.LongType()),
+        T.StructField(KEY, T.StringType()),
+        T.StructField("admit_ts", T.TimestampType()),
+        T.StructField("previous_encounter_id", T.LongType()),
+        T.StructField("previous_discharge_ts", T.TimestampType()),
+    ]
+)
+
+
+def alert_buckets_stream(encounters: DataFrame) -> DataFrame:
+    """The distinct admissions and discharges of each patient and 30 days, for ``returning_patients``.
 
-    A resend arriving later cannot displace an earlier copy; one arriving out of
-    order with an earlier time does.
+    Run it with ``finish=returning_patients``.  A late row brings its bucket up again, whose
+    alerts then replace the earlier ones.  A bucket holds one patient's 30 to 60 days,
+    however long the stream runs.
     """
-    return collapse_resends(typed_feed(feed))
+    return alert_events(encounters).groupBy(KEY, "bucket").agg(F.collect_set("event").alias("events"))
 
 
-def lab_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [FEED_KEY], schemas.TYPED_LAB_RESULTS, compact_every)
+def alerts_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, ["encounter_id"], ALERTS, compact_every)

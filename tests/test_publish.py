@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cohortkit import schemas
-from cohortkit.plans.labfeed import merge_into_results
+from cohortkit.plans.labfeed import lab_results_table, load_into_results
 from cohortkit.plans.publish import RiskReport, export_stay_squares, publish_risk_report, publish_scores, score_table
 from cohortkit.plans.scoring import score_change_report, score_components, scoring_inputs
 from cohortkit.sources import VersionedTable, read_lines
@@ -69,12 +69,16 @@ def test_lab_feed_reruns_and_resends_add_nothing(spark, scratch):
         (2, "b", "NA", 1384239600000, " 1e2", T0 + dt.timedelta(hours=5), "s"),
     ]
     feed = spark.createDataFrame(rows, schemas.LAB_FEED)
-    table = VersionedTable(spark, f"{scratch}/typed")
-    merge_into_results(feed, table)
+    table = lab_results_table(spark, f"{scratch}/typed")
+    assert load_into_results(feed, table) == 0
     first = sorted(tuple(r) for r in table.read().collect())
-    merge_into_results(feed, table)
+    assert load_into_results(feed, table) == 1
     late = spark.createDataFrame([(2, "b", "NA", 1384239600000, " 1e2", T0 + dt.timedelta(days=3), "s")], schemas.LAB_FEED)
-    merge_into_results(late, table)
+    load_into_results(late, table)
+    # Each load stores its own messages only.
+    assert spark.read.parquet(f"{scratch}/typed/batch=000000000002").count() == 1
+    assert sorted(tuple(r) for r in table.read().collect()) == first
+    assert table.compact() == 2
     assert sorted(tuple(r) for r in table.read().collect()) == first
     assert [r.test_value for r in sorted(table.read().collect())] == [11.0, 100.0]
 

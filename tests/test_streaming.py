@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 
 from cohortkit import schemas
 from cohortkit.plans.cohorts import frequent_keys, latest_results
-from cohortkit.plans.labfeed import collapse_resends, typed_feed
+from cohortkit.plans.labfeed import collapse_resends, lab_results_table, typed_feed
 from cohortkit.plans.posts import word_counts
+from cohortkit.plans.readmissions import returning_patients
 from cohortkit.plans.scoring import score_patients
 from cohortkit.streaming import jobs as J
 from cohortkit.streaming.changelog import KeyedChangelog
@@ -27,12 +28,12 @@ def _rows(df: DataFrame) -> list[tuple]:
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def _two_waves(spark, scratch, name, schema, waves, build, table):
+def _two_waves(spark, scratch, name, schema, waves, build, table, finish=None):
     """Write each wave as new files, run the stream until idle, stop, restart."""
     for i, rows in enumerate(waves):
         spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/{name}/wave-{i}")
         stream = J.file_stream(spark, f"{scratch}/in/{name}/wave-*", schema, max_files_per_trigger=1)
-        query = J.run_into(build(stream), table, f"{scratch}/checkpoint")
+        query = J.run_into(build(stream), table, f"{scratch}/checkpoint", finish=finish)
         query.awaitTermination()
         assert query.exception() is None
     return table.read()
@@ -113,8 +114,8 @@ def test_resent_feed_messages_collapse(spark, scratch):
         return (fid, "p", "HGB", 1384239600000, value, T0 + dt.timedelta(minutes=minutes), "s")
 
     waves = [[msg(1, "6.0", 0), msg(2, "N/A", 0), msg(1, "6.0", 0)], [msg(1, "6.0", 90), msg(3, " 1e2 ", 5), msg(2, "N/A", 1)]]
-    table = J.lab_results_table(spark, f"{scratch}/table")
-    got = _two_waves(spark, scratch, "feed", schemas.LAB_FEED, waves, J.lab_results_stream, table)
+    table = lab_results_table(spark, f"{scratch}/table")
+    got = _two_waves(spark, scratch, "feed", schemas.LAB_FEED, waves, typed_feed, table, collapse_resends)
     everything = spark.createDataFrame(waves[0] + waves[1], schemas.LAB_FEED)
     assert _rows(got) == _rows(collapse_resends(typed_feed(everything)).select(*got.columns))
     assert {r.feed_id: (r.test_value, r.received_at) for r in got.collect()} == {
@@ -122,6 +123,27 @@ def test_resent_feed_messages_collapse(spark, scratch):
     }
 
 
+def test_a_late_stay_replaces_the_alert_of_a_returning_patient(spark, scratch):
+    day = dt.timedelta(days=1)
+
+    def stay(id_, patient, admitted, days):
+        left = None if days is None else T0 + (admitted + days) * day
+        return {"encounter_id": id_, "patient_id": patient, "admit_ts": T0 + admitted * day, "discharge_ts": left, "facility": "f"}
+
+    waves = [
+        [stay(1, "a", 0, 2), stay(3, "a", 32, None), stay(4, "b", 0, 1), stay(5, "b", 32, 1), stay(6, None, 2, 1), stay(7, None, 4, 1)],
+        # Two late stays of the first patient end at one instant, and one row is repeated.
+        [stay(9, "a", 10, 10), stay(8, "a", 19, 1), stay(3, "a", 32, None), stay(10, "b", 33, 0)],
+    ]
+    table = J.alerts_table(spark, f"{scratch}/table")
+    columns = schemas.PAT_ENCOUNTERS.fieldNames()
+    waves = [[tuple(row.get(c) for c in columns) for row in wave] for wave in waves]
+    args = (schemas.PAT_ENCOUNTERS, waves, J.alert_buckets_stream, table, returning_patients)
+    got = {r.encounter_id: (r.previous_encounter_id, (r.previous_discharge_ts - NAIVE_T0).days) for r in _two_waves(spark, scratch, "stays", *args).collect()}
+    # Stay 5 begins 31 days after stay 4 ended, and stay 10 at the instant at which stay 5 ends.
+    assert got == {3: (8, 20), 8: (1, 2), 9: (1, 2)}
+
+
 def test_frequent_patients_stream(spark, scratch):
     def ms(*a):
         return int(dt.datetime(*a, tzinfo=dt.timezone.utc).timestamp() * 1000)
