@@ -32,7 +32,7 @@ from cohortkit.plans.scoring import (
     stratify,
 )
 from cohortkit.session import work_path
-from cohortkit.sources.tables import TableStore
+from cohortkit.sources.tables import TableStore, cached
 from cohortkit.sources.text import read_lines, write_lines
 from cohortkit.sources.versioned import VersionedTable
 
@@ -108,7 +108,8 @@ def upsert_high_risk_scores(spark: SparkSession, root: str) -> DataFrame:
     batch = scores.where(F.col(KEY).isNotNull() & (F.col("score") > F.lit(HIGH_RISK_ABOVE))).withColumn(
         "scored_at", F.current_timestamp()
     )
-    target.upsert(batch, [KEY])
+    with cached(batch) as batch:
+        target.upsert(batch, [KEY])
     return _as_scores(target.read())
 
 

@@ -7,6 +7,10 @@ all tasks have committed, and readers take the newest folder with that marker.
 A failed or interrupted write leaves a folder without the marker, which readers
 ignore, so the previous version stays readable.  One writer per table at a time.
 
+An upsert writes only the changed rows, to a version folder whose name also holds
+the key columns.  Readers lay such versions over the complete one before them, and
+every few upserts a complete version is written again.
+
 File system calls go through Hadoop's ``FileSystem`` so the same code works on
 HDFS, object stores and local disk.
 """
@@ -15,13 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "v"
 _DIGITS = 8
+#: Versions of changed rows that a reader lays over a complete one at most.
+CHANGES_PER_VERSION = 8
 
 
 class RejectedBatch(ValueError):
@@ -58,27 +64,26 @@ class VersionedTable:
         self.base = base
         self.fmt = fmt
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/{_PREFIX}{version:0{_DIGITS}d}"
+    def _version_path(self, version: int, keys: Sequence[str] = ()) -> str:
+        return f"{self.root}/{_PREFIX}{version:0{_DIGITS}d}" + "".join(f".{quote(k, safe='')}" for k in keys)
 
-    def _listed(self) -> dict[int, bool]:
-        """Version number -> whether that folder holds a committed write."""
+    def _folders(self) -> dict[int, tuple[bool, list[str]]]:
+        """Version number -> whether it is committed, and the key columns if it holds changed rows only."""
         fs, jroot = _fs(self.spark, self.root)
         if not fs.exists(jroot):
             return {}
         jvm = self.spark._jvm
         found = {}
         for status in fs.listStatus(jroot):
-            name = status.getPath().getName()
-            digits = name[len(_PREFIX) :]
-            if status.isDirectory() and name.startswith(_PREFIX) and digits.isdigit():
+            digits, *keys = status.getPath().getName().removeprefix(_PREFIX).split(".")
+            if status.isDirectory() and digits.isdigit():
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                found[int(digits)] = bool(fs.exists(marker))
+                found[int(digits)] = bool(fs.exists(marker)), [unquote(k) for k in keys]
         return found
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return sorted(v for v, ok in self._listed().items() if ok)
+        return sorted(v for v, (committed, _) in self._folders().items() if committed)
 
     def latest_version(self) -> int | None:
         done = self.versions()
@@ -91,63 +96,68 @@ class VersionedTable:
         """Read ``version``, or the newest committed version, or the base table."""
         if version is None:
             version = self.latest_version()
-        if version is None or version == 0:
-            if self.base is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            return self.spark.read.format(self.fmt).load(self.base)
-        if not self._listed().get(version, False):
+        folders = self._folders()
+        if version and not folders.get(version, (False,))[0]:
             raise FileNotFoundError(f"version {version} of {self.root} is not committed")
-        return self.spark.read.format(self.fmt).load(self._version_path(version))
+        changes = self._changes(folders, version or 0)
+        complete = max((v for v, (done, keys) in folders.items() if done and not keys and v <= (version or 0)), default=0)
+        load = self.spark.read.format(self.fmt).load
+        if complete:
+            table = load(self._version_path(complete))
+        elif self.base is not None:
+            table = load(self.base)
+        else:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        for number, keys in changes:
+            table = _merged(table, load(self._version_path(number, keys)), keys)
+        return table
+
+    @staticmethod
+    def _changes(folders: dict[int, tuple[bool, list[str]]], version: int) -> list[tuple[int, list[str]]]:
+        """The versions of changed rows up to ``version`` since the last complete one, oldest first."""
+        found: list[tuple[int, list[str]]] = []
+        for number in sorted((v for v, (done, _) in folders.items() if done and v <= version), reverse=True):
+            if not (keys := folders[number][1]):
+                break
+            found.insert(0, (number, keys))
+        return found
 
-    def publish(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new complete version and return its number.
+    def publish(self, df: DataFrame) -> int:
+        """Write ``df`` as a new complete version and return its number."""
+        return self._write(df)
 
-        Without ``version`` the next free number is taken, past any abandoned
-        folder.  With ``version`` (a replayed streaming epoch, say) that folder is
-        rewritten; it must be newer than every version ``df`` may read.
-        """
-        listed = self._listed()
-        if version is None:
-            version = max(listed, default=0) + 1
-            mode = "errorifexists"
-        else:
-            mode = "overwrite"
-        df.write.format(self.fmt).mode(mode).save(self._version_path(version))
+    def _write(self, df: DataFrame, keys: Sequence[str] = ()) -> int:
+        # The next free number, past any abandoned folder.
+        version = max(self._folders(), default=0) + 1
+        df.write.format(self.fmt).mode("errorifexists").save(self._version_path(version, keys))
         return version
 
-    def upsert(
-        self,
-        batch: DataFrame,
-        keys: Sequence[str],
-        version: int | None = None,
-        previous: int | None = None,
-    ) -> int:
+    def upsert(self, batch: DataFrame, keys: Sequence[str]) -> int:
         """Replace rows whose ``keys`` match ``batch``, add new keys, keep the rest.
 
-        The merged table is published as a new version.  A batch with a null key
-        or a repeated key raises ``RejectedBatch`` and publishes nothing.  The
-        merge is a shuffle anti join on the keys, so neither side has to fit in
-        memory; repeating the same upsert yields the same table.  Columns that the
-        table has keep its types, so it stays readable under its schema.
+        Writes the batch as a new version, or the merged table once a reader would have
+        to lay more than ``CHANGES_PER_VERSION`` batches over it.  A batch with a null or
+        repeated key raises ``RejectedBatch`` and publishes nothing.  Repeating an upsert
+        yields the same table.  Columns that the table has keep its types, so it stays
+        readable under its schema.  ``batch`` is evaluated twice, for the check and for the
+        write: cache it if that is costly.
         """
         keys = list(keys)
-        kept_batch = batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            reject_bad_keys(batch, keys)
-            if previous is None and version is not None:
-                older = [v for v in self.versions() if v < version]
-                previous = older[-1] if older else 0
-            if self.exists():
-                current = self.read(previous)
-                stored = {f.name: f.dataType for f in current.schema.fields}
-                batch = batch.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else c for c in batch.columns])
-                kept = current.join(batch.select(*keys), on=keys, how="left_anti")
-                merged = kept.unionByName(batch, allowMissingColumns=True)
-            else:
-                merged = batch
-            return self.publish(merged, version)
-        finally:
-            kept_batch.unpersist()
+        reject_bad_keys(batch, keys)
+        if not self.exists():
+            return self.publish(batch)
+        current = self.read()
+        stored = {f.name: f.dataType for f in current.schema.fields}
+        batch = batch.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else c for c in batch.columns])
+        if len(self._changes(self._folders(), self.latest_version() or 0)) < CHANGES_PER_VERSION:
+            return self._write(batch, keys)
+        return self.publish(_merged(current, batch, keys))
+
+
+def _merged(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` with the rows of ``changed`` in place of those with the same keys."""
+    kept = table.join(changed.select(*keys), on=list(keys), how="left_anti").select(*table.columns)
+    return kept.unionByName(changed, allowMissingColumns=True)
 
 
 def reject_bad_keys(batch: DataFrame, keys: Sequence[str]) -> None:
