@@ -9,18 +9,22 @@ is replayed after a failure overwrites its own folder with the same rows, so a
 restart neither loses nor repeats anything.  Each write touches only the keys
 that changed, never the whole table.
 
-``compact`` folds everything up to the newest batch into one folder
-``base-<id>``.  A read takes the newest committed base and only the batch folders
-after it, named one by one, so neither listing nor reading grows with the
-batches already folded, however long the stream runs.  With ``compact_every``
-the batch writer compacts after every n-th micro-batch by itself.  Folded batch folders stay on disk
-until the table's owner removes them; a replayed batch that was already folded
-is ignored by readers, which is right because its rows were already folded.
+``compact`` folds the batches since the last fold into one folder ``base-<last>-<first>``
+(``base-<last>`` from the first batch on).  It takes an earlier fold along only when that
+covers no more batches than the new one, so a row is rewritten a logarithmic number of
+times, however long the stream runs, and a read lays as few folds over each other.  A
+read takes those folds and only the batch folders after them, named one by one.  With
+``compact_every`` the batch writer compacts after every n-th micro-batch by itself.
+Folded batch folders stay on disk until the table's owner removes them; a replayed batch
+that was already folded is ignored by readers, which is right because its rows were
+already folded.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +33,8 @@ from pyspark.sql import types as T
 from cohortkit.sources.versioned import path_exists
 
 BATCH = "batch"
-_BASE = "base-"
 _DIGITS = 12
+_FOLDER = re.compile(r"base-(?P<last>\d+)(?:-(?P<first>\d+))?|batch=(?P<batch>\d+)")
 _VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
@@ -65,6 +69,9 @@ class KeyedChangelog:
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.root}/{BATCH}={batch_id:0{_DIGITS}d}"
 
+    def _base_path(self, first: int, last: int) -> str:
+        return f"{self.root}/base-{last:0{_DIGITS}d}" + (f"-{first:0{_DIGITS}d}" if first else "")
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of current rows (use as ``foreachBatch``).
 
@@ -80,59 +87,53 @@ class KeyedChangelog:
         A load that failed left no commit marker, and the next one takes its number.
         """
         bases, batches = self._listing()
-        batch_id = max([*bases, *batches], default=-1) + 1
+        batch_id = max([*batches, *(last for _, last in bases)], default=-1) + 1
         self.write_batch(df, batch_id)
         return batch_id
 
-    def _listing(self) -> tuple[list[int], list[int]]:
-        """Committed base numbers and batch numbers, ascending."""
+    def _listing(self) -> tuple[list[tuple[int, int]], list[int]]:
+        """What makes up the table: the first and last batch of each fold, and the batches after them, ascending."""
         fs, jroot = _fs(self.spark, self.root)
         if not fs.exists(jroot):
             return [], []
-        jvm = self.spark._jvm
-        bases, batches = [], []
-
-        def committed(status) -> bool:
-            return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
-
-        for status in fs.listStatus(jroot):
-            name = status.getPath().getName()
-            if not status.isDirectory():
-                continue
-            if name.startswith(_BASE) and name[len(_BASE):].isdigit():
-                if committed(status):
-                    bases.append(int(name[len(_BASE):]))
-            elif name.startswith(f"{BATCH}=") and name[len(BATCH) + 1:].isdigit() and committed(status):
-                batches.append(int(name[len(BATCH) + 1:]))
-        return sorted(bases), sorted(batches)
-
-    def _rows(self, bases: list[int], batches: list[int]) -> DataFrame | None:
-        """Stored rows with their batch number: the newest base and later batches."""
-        through = bases[-1] if bases else -1
-        parts = []
-        if through >= 0:
-            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/{_BASE}{through:0{_DIGITS}d}")
-            parts.append(base.withColumn(BATCH, F.lit(through).cast("long")))
-        newer = [self._batch_path(b) for b in batches if b > through]
-        if newer:
+
+        def committed(name: str) -> bool:
+            return path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+
+        names = [s.getPath().getName() for s in fs.listStatus(jroot) if s.isDirectory()]
+        found = [m for m in map(_FOLDER.fullmatch, names) if m]
+        firsts: dict[int, int] = {}
+        for m in found:
+            if m["last"] and committed(m[0]):
+                first, last = int(m["first"] or 0), int(m["last"])
+                firsts[last] = min(first, firsts.get(last, first))
+        newest = last = max(firsts, default=-1)
+        bases: list[tuple[int, int]] = []
+        while last >= 0:
+            if last not in firsts:
+                raise FileNotFoundError(f"{self.root} lacks the folded batches up to {last}")
+            bases.insert(0, (firsts[last], last))
+            last = firsts[last] - 1
+        return bases, sorted(int(m["batch"]) for m in found if m["batch"] and int(m["batch"]) > newest and committed(m[0]))
+
+    def _rows(self, bases: list[tuple[int, int]], batches: list[int]) -> DataFrame | None:
+        """The rows of these folds and batches with their batch number (of a fold: its last)."""
+        read = self.spark.read.schema(self.schema)
+        parts = [read.parquet(self._base_path(*b)).withColumn(BATCH, F.lit(b[1]).cast("long")) for b in bases]
+        if batches:
             stored = (
                 self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
                 .option("basePath", self.root)
-                .parquet(*newer)
+                .parquet(*map(self._batch_path, batches))
             )
             parts.append(stored)
-        if not parts:
-            return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def read(self) -> DataFrame:
         """The current table: per key, the row of the newest batch holding it."""
         return self._current(*self._listing())
 
-    def _current(self, bases: list[int], batches: list[int]) -> DataFrame:
+    def _current(self, bases: list[tuple[int, int]], batches: list[int]) -> DataFrame:
         rows = self._rows(bases, batches)
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
@@ -150,19 +151,23 @@ class KeyedChangelog:
         return current.select(*self.schema.fieldNames())
 
     def compact(self) -> int | None:
-        """Fold the current table into a base folder; return the batch it runs through.
+        """Fold the batches since the last fold into one folder; return the last of them.
 
         Only micro-batches that were committed when it began are folded, so one that is
-        still being written stays readable after it.  Nothing is written when there is no batch newer than the newest base, or
-        when an earlier, interrupted compaction left an uncommitted folder for the
-        same batch; a later compaction then folds its rows.
+        still being written stays readable after it.  Nothing is written when there is no
+        batch to fold, or when an earlier, interrupted compaction left an uncommitted folder
+        for the same batches; a later compaction then folds its rows.
         """
         bases, batches = self._listing()
-        through = batches[-1] if batches else None
-        if through is None or (bases and bases[-1] >= through):
+        if not batches:
             return None
-        target = f"{self.root}/{_BASE}{through:0{_DIGITS}d}"
+        first, last = bases[-1][1] + 1 if bases else 0, batches[-1]
+        along: list[tuple[int, int]] = []
+        while bases and first - bases[-1][0] <= last - first + 1:
+            along.insert(0, bases.pop())
+            first = along[0][0]
+        target = self._base_path(first, last)
         if path_exists(self.spark, target):
             return None
-        self._current(bases, batches).write.mode("errorifexists").parquet(target)
-        return through
+        self._current(along, batches).write.mode("errorifexists").parquet(target)
+        return last

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -181,11 +182,33 @@ def test_changelog_compacts_every_few_batches(spark, scratch):
     table = J.word_count_table(spark, f"{scratch}/table", compact_every=2)
     for batch_id, rows in enumerate([[("a", 1)], [("b", 1)], [("a", 3)], [("c", 1)], [("b", 2)]]):
         table.write_batch(spark.createDataFrame(rows, J.WORD_COUNTS), batch_id)
-    bases, batches = table._listing()
-    assert bases == [1, 3] and batches == [0, 1, 2, 3, 4]
+    assert {f for f in os.listdir(f"{scratch}/table") if f.startswith("base")} == {"base-000000000001", "base-000000000003"}
     assert _rows(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+def test_compaction_rewrites_a_row_only_a_few_times(spark, scratch):
+    table = J.word_count_table(spark, f"{scratch}/table", compact_every=1)
+    current = {}
+    for batch_id in range(16):
+        rows = {f"w{batch_id}": 1, "often": batch_id}
+        current |= rows
+        table.write_batch(spark.createDataFrame(list(rows.items()), J.WORD_COUNTS), batch_id)
+        if batch_id in (4, 6, 15):
+            assert _rows(table.read()) == sorted(current.items())
+    folds = [f for f in os.listdir(f"{scratch}/table") if f.startswith("base")]
+    # The folds cover 8*1 + 4*2 + 2*4 + 8 + 16 batches with a word each, and "often" is in all 16.
+    # Folding the whole table each time would write 152 rows.
+    assert len(folds) == 16 and sum(spark.read.parquet(f"{scratch}/table/{f}").count() for f in folds) == 48 + 16
+
+
+def test_a_missing_fold_is_an_error(spark, scratch):
+    table = J.word_count_table(spark, f"{scratch}/table")
+    table.write_batch(spark.createDataFrame([("a", 1)], J.WORD_COUNTS), 3)
+    os.rename(f"{scratch}/table/batch=000000000003", f"{scratch}/table/base-000000000003-000000000002")
+    with pytest.raises(FileNotFoundError, match="up to 1"):
+        table.read()
+
+
 def test_interrupted_compaction_is_skipped_and_folded_later(spark, scratch):
     table = J.word_count_table(spark, f"{scratch}/table")
     table.write_batch(spark.createDataFrame([("a", 1)], J.WORD_COUNTS), 0)
