@@ -1,9 +1,11 @@
 """Benchmark passages in documents, found by their templates.
 
 Numbers, names and units become typed placeholders, so that a question asked again with
-other values has the same template.  Windows of eight template words are hashed on both
-sides and joined.  The values in the placeholders then have to correspond: within one
-passage, the same benchmark value always stands for the same document value.
+other values has the same template.  A second template keeps names as words, so that
+copies in other letter case are found too.  Neither depends on what stands before a passage.
+Windows of eight template words are hashed on both sides and joined.  The values in the
+placeholders then have to correspond: within one passage, the same benchmark value always
+stands for the same document value.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.html_text import STOP_WORDS
 from cohortkit.llm.work_tables import stored
 
 WINDOW = 8
@@ -35,7 +38,19 @@ UNITS = frozenset(
     "eur usd gbp mph kmh hz khz mhz ghz kb mb gb tb w kw v volt volts degree degrees".split()
 )
 
-_TOKEN = re.compile(r"[^\W_]+(?:[.,:]\d+)*[.!?]?")
+#: Words that are no names although a sentence starts with them.
+PLAIN_WORDS = STOP_WORDS | frozenset(
+    "what how why where whose whom do does did can could should would may might must if then there these those we our "
+    "your my all any both each every few many more most much no one only other some such two three after before during "
+    "while until since because although so than through under over between into out up down about calculate compute "
+    "consider determine evaluate explain find give given let name prove show solve suppose write "
+    "was wer wie wo wann warum wieso welche welcher welches wem wen wenn man ich wir ihr kann "
+    "quel quelle quels quelles quoi quand comment combien pourquoi où si je tu nous vous ils elles "
+    "qué quién quiénes cuál cuáles cuándo cuánto cuánta cuántos cuántas cómo dónde si yo él ellos ellas".split()
+)
+
+_ENDING = ".!?:"
+_TOKEN = re.compile(r"[^\W_]+(?:[.,:]\d+)*[.!?:]?")
 _NUMBER = re.compile(r"\d+(?:[.,:]\d+)*")
 _ENDS, _CAPITAL, _NUMERIC, _UNIT = 1, 2, 4, 8
 _FLAGS = np.uint64(15)
@@ -47,11 +62,11 @@ class _Codes(dict):
     """Token to 64-bit code: a hash of the lower-cased word, with its flags in the last four bits."""
 
     def __missing__(self, token: str) -> int:
-        word = token.rstrip(".!?")
+        word = token.rstrip(_ENDING)
         flags = _ENDS if word != token else 0
         if _NUMBER.fullmatch(word):
             flags |= _NUMERIC
-        elif word[0].isupper() and word[1:].islower():  # not in a text all in capitals
+        elif word[0].isupper() and word[1:].islower() and word.lower() not in PLAIN_WORDS:  # not in a text all in capitals
             flags |= _CAPITAL
         if word.lower() in UNITS:
             flags |= _UNIT
@@ -65,24 +80,23 @@ _codes = _Codes()
 class Template:
     """A text's template words and their places among its tokens."""
 
-    def __init__(self, text: str) -> None:
-        if len(_codes) > _CACHED_WORDS:
-            _codes.clear()
-        self.tokens = _TOKEN.findall(text)
-        codes = np.fromiter(map(_codes.__getitem__, self.tokens), np.uint64, len(self.tokens))
+    def __init__(self, tokens: list[str], codes: np.ndarray, named: bool) -> None:
+        self.tokens = tokens
         flags = codes & _FLAGS
         words = codes & ~_FLAGS
         numbers = (flags & np.uint64(_NUMERIC)) > 0
-        starts = np.ones(len(codes), bool)
-        starts[1:] = (flags[:-1] & np.uint64(_ENDS)) > 0
-        # A capital inside a sentence makes a name; a run of them makes one.
-        names = ((flags & np.uint64(_CAPITAL)) > 0) & ~starts
+        follows = np.zeros(len(codes), bool)
+        follows[1:] = (flags[:-1] & np.uint64(_ENDS)) == 0
         units = (flags & np.uint64(_UNIT)) > 0
-        units[:1] = False
+        units &= follows
         units[1:] &= numbers[:-1]
-        words[numbers], words[names], words[units] = _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT
         again = np.zeros(len(codes), bool)
-        again[1:] = names[1:] & names[:-1]
+        if named:
+            # A capital makes a name, and so does a run of them inside a sentence.
+            names = (flags & np.uint64(_CAPITAL)) > 0
+            words[names] = _NAME_SLOT
+            again[1:] = names[1:] & names[:-1] & follows[1:]
+        words[numbers], words[units] = _NUMBER_SLOT, _UNIT_SLOT
         self.places = np.flatnonzero(~again)
         self.words = words[self.places]
         self.slots = self.words < 64
@@ -97,27 +111,47 @@ class Template:
         return hashes
 
     def values(self, start: int, length: int) -> list[str]:
-        """The texts in the placeholders of one window, lower-cased, in order."""
-        ends = np.append(self.places[1:], len(self.tokens))
-        at = (i for i in range(start, start + length) if self.slots[i])
-        return [" ".join(self.tokens[self.places[i] : ends[i]]).rstrip(".!?").lower() for i in at]
+        """The texts in the placeholders of one window, lower-cased, in order.
+
+        A run of names at either end may reach beyond the passage.  Only its word next to the
+        rest of the window is given then, after a space that marks it as a part.
+        """
+        values = []
+        for i in range(start, start + length):
+            if self.slots[i]:
+                end = self.places[i + 1] if i + 1 < len(self.places) else len(self.tokens)
+                value = [t.rstrip(_ENDING).lower() for t in self.tokens[self.places[i] : end]]
+                if len(value) > 1 and i in (start, start + length - 1):
+                    value = ["", value[-1] if i == start else value[0]]
+                values.append(" ".join(value))
+        return values
+
+
+def templates(text: str) -> Iterator[tuple[bool, Template]]:
+    """The template with placeholders for names (marked true) and the one with names as words."""
+    if len(_codes) > _CACHED_WORDS:
+        _codes.clear()
+    tokens = _TOKEN.findall(text)
+    codes = np.fromiter(map(_codes.__getitem__, tokens), np.uint64, len(tokens))
+    for named in (True, False):
+        yield named, Template(tokens, codes, named)
 
 
-_WINDOW_COLUMNS = "length int, hash long, place int, slots array<string>"
-_WINDOW_TYPES = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
-_WINDOW_NAMES = ["length", "hash", "place", "slots"]
+_WINDOW_COLUMNS = "named boolean, length int, hash long, place int, slots array<string>"
+_WINDOW_TYPES = [pa.bool_(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.string())]
+_WINDOW_NAMES = ["named", "length", "hash", "place", "slots"]
 
 
 def _window_rows(frame: DataFrame, key: str, windows_of: Any) -> DataFrame:
-    """Rows ``key`` plus window columns; ``windows_of(template)`` yields ``(length, hash, place)``."""
+    """Rows ``key`` plus window columns; ``windows_of(named, template)`` yields ``(length, hash, place)``."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for id_, text in zip(batch.column(0), batch.column(1)):
-                template = Template(text.as_py() or "")
-                for length, hash_, place in windows_of(template):
-                    out.append((id_.as_py(), length, hash_, place, template.values(place, length)))
+                for named, template in templates(text.as_py() or ""):
+                    for length, hash_, place in windows_of(named, template):
+                        out.append((id_.as_py(), named, length, hash_, place, template.values(place, length)))
             if out:
                 types = [batch.schema.field(0).type, *_WINDOW_TYPES]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], [key, *_WINDOW_NAMES])
@@ -129,7 +163,7 @@ def _window_rows(frame: DataFrame, key: str, windows_of: Any) -> DataFrame:
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """All windows of the benchmark items that hold at least as many plain words as placeholders."""
 
-    def windows_of(template: Template) -> Iterator[tuple[int, int, int]]:
+    def windows_of(named: bool, template: Template) -> Iterator[tuple[int, int, int]]:
         length = min(WINDOW, len(template.words))
         if length < SHORTEST_ITEM:
             return
@@ -140,17 +174,19 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return _window_rows(benchmark, "item_id", windows_of)
 
 
-def _shared_windows(docs: DataFrame, known: dict[int, np.ndarray]) -> DataFrame:
-    """The windows of ``docs`` whose hash is among the sorted ``known`` ones of its length."""
+def _shared_windows(docs: DataFrame, known: dict[tuple[bool, int], np.ndarray]) -> DataFrame:
+    """The windows of ``docs`` whose hash is among the sorted ``known`` ones of its template and length."""
     bits = {}
-    for length, hashes in known.items():
-        bits[length] = np.zeros(1 << 22, bool)
-        bits[length][hashes >> np.uint64(42)] = True
-
-    def windows_of(template: Template) -> Iterator[tuple[int, int, int]]:
-        for length, hashes in known.items():
+    for kind, hashes in known.items():
+        bits[kind] = np.zeros(1 << 22, bool)
+        bits[kind][hashes >> np.uint64(42)] = True
+
+    def windows_of(named: bool, template: Template) -> Iterator[tuple[int, int, int]]:
+        for (of_names, length), hashes in known.items():
+            if of_names != named:
+                continue
             found = template.windows(length)
-            places = np.flatnonzero(bits[length][found >> np.uint64(42)])
+            places = np.flatnonzero(bits[named, length][found >> np.uint64(42)])
             at = np.searchsorted(hashes, found[places])
             places = places[hashes[np.minimum(at, len(hashes) - 1)] == found[places]]
             for place, hash_ in zip(places.tolist(), found[places].view(np.int64).tolist()):
@@ -162,43 +198,51 @@ def _shared_windows(docs: DataFrame, known: dict[int, np.ndarray]) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item or a long passage of one.
 
-    One row per ``doc_id`` and ``item_id``: ``windows`` in common, ``item_windows`` in all,
-    and ``reparameterised``, true when some number, name or unit differs.  A pair counts
+    One row per ``doc_id`` and ``item_id``: ``windows`` in common and ``item_windows`` in all,
+    by the template that has more of them in common, and ``reparameterised``, true when some number, name or unit differs.  A pair counts
     when half of the item's windows, or ``ENOUGH_WINDOWS`` of them, are in the document with
     corresponding values.  Items under ``SHORTEST_ITEM`` words and null texts match nothing;
     repeated rows count once.
     """
     items = stored(benchmark_windows(benchmark), "benchmark-windows")
-    hashes = items.select("length", "hash").distinct()
+    hashes = items.select("named", "length", "hash").distinct()
     passes = max(1, -(-hashes.count() // HASHES_PER_PASS))
     shared = None
     for i in range(passes):
-        part: dict[int, list[int]] = {}
+        part: dict[tuple[bool, int], list[int]] = {}
         for row in hashes.filter(F.pmod(F.xxhash64("hash"), F.lit(passes)) == i).toLocalIterator():
-            part.setdefault(row.length, []).append(row.hash)
-        found = _shared_windows(docs, {n: np.sort(np.array(h, np.int64).view(np.uint64)) for n, h in part.items()})
+            part.setdefault((row.named, row.length), []).append(row.hash)
+        found = _shared_windows(docs, {k: np.sort(np.array(h, np.int64).view(np.uint64)) for k, h in part.items()})
         shared = found if shared is None else shared.unionByName(found)
-    item = items.select("length", "hash", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    item = items.select(
+        "named", "length", "hash", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
+    )
     # Windows of one passage lie at the same distance from those of the item.
-    passage = ["doc_id", "item_id", "shift"]
-    pairs = shared.join(item, ["length", "hash"]).withColumn("shift", F.col("place") - F.col("item_place"))
+    passage = ["doc_id", "item_id", "named", "shift"]
+    pairs = shared.join(item, ["named", "length", "hash"]).withColumn("shift", F.col("place") - F.col("item_place"))
     pairs = pairs.withColumn("values", F.arrays_zip("item_slots", "slots"))
     passages = pairs.groupBy(*passage).agg(
         F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )
-    corresponding = F.size(F.array_distinct("values.item_slots")) == F.size("values")
-    totals = items.groupBy("item_id").agg(F.count_distinct("place").alias("item_windows"))
+    whole = F.filter("values", lambda v: ~v["item_slots"].startswith(" ") & ~v["slots"].startswith(" "))
+    corresponding = F.size(F.array_distinct(whole["item_slots"])) == F.size(whole)
+    totals = items.groupBy("item_id", "named").agg(F.count_distinct("place").alias("item_windows"))
     return (
         passages.filter(corresponding)
-        .withColumn("changed", F.exists("values", lambda v: v["item_slots"] != v["slots"]))
-        .select("doc_id", "item_id", "changed", F.explode("places").alias("place"))
-        .groupBy("doc_id", "item_id", "place")
+        .withColumn("changed", F.exists("values", lambda v: F.ltrim(v["item_slots"]) != F.ltrim(v["slots"])))
+        .select("doc_id", "item_id", "named", "changed", F.explode("places").alias("place"))
+        .groupBy("doc_id", "item_id", "named", "place")
         .agg(F.min("changed").alias("changed"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("windows"), F.max("changed").alias("reparameterised"))
-        .join(totals, "item_id")
+        .groupBy("doc_id", "item_id", "named")
+        .agg(F.count("*").alias("windows"), F.max("changed").alias("changed"))
+        .join(totals, ["item_id", "named"])
         .filter((F.col("windows") >= LEAST_SHARE * F.col("item_windows")) | (F.col("windows") >= ENOUGH_WINDOWS))
-        .select("doc_id", "item_id", "windows", "item_windows", "reparameterised")
+        .groupBy("doc_id", "item_id")
+        .agg(
+            F.max(F.struct(F.col("windows") / F.col("item_windows"), "windows", "item_windows")).alias("most"),
+            F.max("changed").alias("reparameterised"),
+        )
+        .select("doc_id", "item_id", "most.windows", "most.item_windows", "reparameterised")
     )
 
 

@@ -47,6 +47,19 @@ def test_values_must_correspond(spark):
     assert [(r.doc_id, r.reparameterised) for r in contaminated(docs, items).collect()] == [(1, True)]
 
 
+def test_names_at_the_start_of_sentences_and_what_stands_before_a_passage(spark):
+    # Made-up questions.
+    marbles = "Tom has 5 red marbles and 3 blue marbles. Tom gives 2 marbles to Ann. How many marbles does Tom have left?"
+    capital = "What is the capital of Kenya?"
+    items = documents(spark, [(1, marbles), (2, capital)], "item_id long, text string")
+    texts = [marbles, marbles.replace("Tom", "Bob"), marbles.replace("Tom", "Old Bob"), marbles.upper(), capital, capital.replace("Kenya", "Peru"), capital.lower()]
+    want = [(1, False), (1, True), (1, True), (1, False), (2, False), (2, True), (2, False)]
+    before = ["", "Question: ", "Maths Quiz\n", "a line without a full stop\n", "It ends. ", "1. ", "By Ann Lee "]
+    docs = documents(spark, [(10 * i + j, b + t) for i, b in enumerate(before) for j, t in enumerate(texts)])
+    got = {r.doc_id: (r.item_id, r.reparameterised) for r in contaminated(docs, items).collect()}
+    assert got == {10 * i + j: w for i in range(len(before)) for j, w in enumerate(want)}
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     docs = documents(spark, [(1, FILL)])
