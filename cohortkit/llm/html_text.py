@@ -44,6 +44,8 @@ _ASIDE_NAMES = frozenset(
     "promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Those that also occur in the names of an article's own parts, and so count there only as whole names.
+_LAYOUT_NAMES = frozenset("banner modal notice notices social toolbar widget".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary table "
@@ -67,8 +69,8 @@ _PART = re.compile(
     r"""|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
     re.I | re.S,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -83,17 +85,29 @@ class Block:
     heading: bool
 
 
+def _names(names: str, article: bool) -> set[str]:
+    """The class names and the words in them; in an article, words for layout only as whole names."""
+    parts = set(re.split(r"[\s_-]+", names))
+    return set(names.split()) | (parts - _LAYOUT_NAMES if article else parts)
+
+
 def _is_aside(tag: str, attributes: str, article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if _HIDDEN.search(attributes):
+    # The first of several attributes of one name counts.
+    values = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    if values.get("hidden", "until-found").lower() != "until-found" or values.get("aria-hidden", "").strip().lower() == "true":
+        return True
+    if _NO_DISPLAY.search(values.get("style", "")):
         return True
-    names = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower()
     # "has-sidebar" tells of the page's layout, and "comment-enabled" of an article's settings.
     names = re.sub(r"\b(?:has|with|no|without)[_-]\S+", "", names)
-    return not _ASIDE_NAMES.isdisjoint(re.split(r"\s+" if tag == "article" else r"[\s_-]+", names))
+    # A page builder calls every part of a page so, as in "elementor-widget-text-editor".
+    names = re.sub(r"\belementor-widget\b", "", names)
+    return not _ASIDE_NAMES.isdisjoint(names.split() if tag == "article" else _names(names, article))
 
 
 def blocks(page: str) -> Iterator[Block]:

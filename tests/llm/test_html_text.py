@@ -23,6 +23,10 @@ WORDS = "Thorn brask velm oddrin quast belm torvik anstel."
         # Without an article element the text itself decides, and short blocks follow their neighbours.
         (f"<body class='has-sidebar'><h2>Heading</h2><p>{LONG}</p><p>So be it.</p><p>{LONG}</p><div><a href=x>{LONG}</a></div><p>Legal</p>", f"Heading\n{LONG}\nSo be it.\n{LONG}"),
         (f"<header><h1>Site</h1></header><article class='post comment-open'><header><h1>Title</h1></header><p>{LONG}</p></article>", f"Title\n{LONG}"),
+        # Only what is hidden itself goes, and layout words inside class names don't matter.
+        (f"<article style='overflow:hidden' title=hidden><div class='overflow hidden-xs' data-x='display:none'><p>{LONG}</p></div><p hidden>{LONG}</p><p style='color:red; display: none'>{LONG}</p><p aria-hidden=true>{LONG}</p></article>", LONG),
+        (f"<article><div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div><div class='text-widget'><p>{LONG}</p></div><div class='widget'>{LONG}</div><div class='related-posts'>{LONG}</div></article>", f"{LONG}\n{LONG}"),
+        (f"<body><div class='elementor-widget-text-editor'><p>{LONG}</p></div><div class='widget'>{LONG}</div><div class='top-banner'>{LONG}</div><div class='site-footer'>{LONG}</div>", LONG),
     ],
 )
 def test_main_text(page, text):
