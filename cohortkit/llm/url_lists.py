@@ -34,6 +34,12 @@ def url_patterns(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, paths))
 
 
+def listed_pattern(pattern: Column) -> Column:
+    """A list's pattern with its host in lower case; the case of a path counts, as it does in URLs."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """When each pattern was on a list: ``list_name, pattern, listed_at, until``.
 
@@ -42,7 +48,7 @@ def validity(entries: DataFrame) -> DataFrame:
     ``until`` is exclusive, and null while the entry is in force.
     """
     changes = (
-        entries.select("list_name", F.lower("pattern").alias("pattern"), "listed_at", "action")
+        entries.select("list_name", listed_pattern(F.col("pattern")).alias("pattern"), "listed_at", "action")
         .filter("pattern IS NOT NULL AND listed_at IS NOT NULL AND action IN ('add', 'remove')")
         .groupBy("list_name", "pattern", "listed_at")
         .agg(F.max("action").alias("action"))

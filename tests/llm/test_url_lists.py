@@ -45,3 +45,11 @@ def test_captures_are_judged_by_the_list_of_their_day(spark):
     assert len(got) == 10 and not any(g[1] for g in got if g[0][0] != page)
     assert judge_captures(captures.limit(0), entries).collect() == []
     assert judge_captures(captures, entries.limit(0)).filter("blocked").count() == 0
+
+
+def test_the_case_of_a_path_counts_and_that_of_a_host_does_not(spark):
+    # Made-up list.
+    entries = documents(spark, [("paths", "X.example/Ads", DAY(1), "add"), ("hosts", "Y.Example", DAY(1), "add")], "list_name string, pattern string, listed_at timestamp, action string")
+    urls = ["https://x.example/Ads/1", "https://X.EXAMPLE/Ads", "https://x.example/ads/1", "https://y.example/A"]
+    judged = judge_captures(documents(spark, [(u, DAY(2)) for u in urls], "url string, fetched_at timestamp"), entries)
+    assert {r.url: r.pattern for r in judged.collect()} == dict(zip(urls, ["x.example/Ads", "x.example/Ads", None, "y.example"]))
