@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.html_text import STOP_WORDS
-from cohortkit.llm.work_tables import stored
+from cohortkit.llm.work_tables import numbered, stored
 
 WINDOW = 8
 SHORTEST_ITEM = 5
@@ -247,12 +247,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold benchmark passages, all columns kept.
+    """``docs`` without the rows that hold benchmark passages, all columns kept.
 
-    Rows that share a ``doc_id`` are one document, and so are rows without an id.
+    Every row counts on its own, whether or not it has an id or shares it with others.
     """
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rows = numbered(docs, "benchmark-rows")
+    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

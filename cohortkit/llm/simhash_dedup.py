@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import component_roots
-from cohortkit.llm.work_tables import stored
+from cohortkit.llm.work_tables import numbered, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -128,12 +128,16 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFram
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near-duplicates, the one with the smallest id.
 
-    Rows that share a ``doc_id`` are one document, and so are rows without an id.
+    Every row counts on its own, whether or not it has an id or shares it with others.
+    Rows without an id stay only when no row of their group has one.
     """
-    dropped = near_copies(docs).filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    rows = numbered(docs, "near-copy-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_copies(rows.select(order.alias("doc_id"), "text"))
+    dropped = found.filter(F.col("doc_id._row") != F.col("component_id._row")).select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

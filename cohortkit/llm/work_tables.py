@@ -7,6 +7,7 @@ files again instead of repeating the work that made them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit.session import work_path
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored with a number for each row in the column ``_row``, the same at every read."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -109,6 +109,15 @@ def test_near_copies_group_and_one_stays(spark):
     assert simhash_dedup.near_copies(docs.limit(0)).collect() == []
 
 
+def test_near_copies_go_by_row_and_not_by_id(spark):
+    copied, others = " ".join(words(3, 400)), [" ".join(words(n, 400)) for n in (21, 22, 23)]
+    # Rows without an id, and an id that two texts share.
+    rows = [(1, copied), (None, copied.upper()), (None, others[0]), (7, copied), (7, others[1]), (None, others[2]), (None, others[2])]
+    left = simhash_dedup.drop_near_copies(documents(spark, rows)).collect()
+    assert {(r.doc_id, r.text) for r in left} == {(1, copied), (None, others[0]), (7, others[1]), (None, others[2])}
+    assert len(left) == 4
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=30))
 def test_components_equal_union_find(spark, links):

@@ -60,6 +60,13 @@ def test_names_at_the_start_of_sentences_and_what_stands_before_a_passage(spark)
     assert got == {10 * i + j: w for i in range(len(before)) for j, w in enumerate(want)}
 
 
+def test_only_the_rows_with_passages_go(spark):
+    item = " ".join(words(5, 40))
+    docs = documents(spark, [(None, item), (None, FILL), (1, item), (1, FILL)])
+    left = drop_contaminated(docs, documents(spark, [(2, item)], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, FILL), (1, FILL)]
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     docs = documents(spark, [(1, FILL)])
