@@ -27,7 +27,6 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
         self._symbols: dict[str, str] = {}
         self._stems: dict[str, bytes] = {}

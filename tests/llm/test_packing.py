@@ -16,7 +16,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 PLAIN = Tokenizer.from_file(PATH)
-PLAIN.encode_special_tokens = True
 WORDS = WordTokenizer(PATH)
 #: Words, marks, and code points that libraries disagree on as white space or letters.
 PARTS = st.sampled_from(
@@ -31,6 +30,12 @@ def test_ids_by_word_equal_ids_of_the_whole_text(text):
     assert np.frombuffer(WORDS.ids(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_a_special_token_in_a_text_has_its_own_id():
+    marker = "<|endoftext|>"
+    for text in (marker, f"One.{marker}Two", f"One {marker} two", f"One\n{marker}"):
+        assert np.frombuffer(WORDS.ids(text), "<u4").tolist().count(PLAIN.token_to_id(marker)) == 1
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(1, 99), min_size=1, max_size=60))
 def test_place_uses_the_fewest_sequences(lengths):
