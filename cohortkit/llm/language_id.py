@@ -100,11 +100,12 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; rows where either is null are left out.
 
     Document frequencies cover all rows.  The classifier is fitted on about
-    ``sample_rows`` of them, shared evenly by the languages and chosen by a hash of the
-    text.  Without labelled rows the model gives ``und`` for every text.
+    ``sample_rows`` different texts, shared evenly by the languages and chosen by a hash of
+    the text.  Without labelled rows the model gives ``und`` for every text.
     """
     labelled = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-    rows = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text")).distinct()
+    rows = {r.lang: r["count"] for r in different.groupBy("lang").count().collect()}
     if not rows:
         return LanguageModel((), np.zeros((_BUCKETS, 0), np.float32), np.zeros(0), 1.0)
     texts = document_frequencies(labelled)
@@ -124,7 +125,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["lang", "buckets", "tf"])
 
-    sample = labelled.filter(chosen).mapInArrow(vectors, "lang string, buckets binary, tf binary").collect()
+    sample = labelled.filter(chosen).distinct().mapInArrow(vectors, "lang string, buckets binary, tf binary").collect()
     sample.sort(key=lambda r: (bytes(r.buckets[:64]), len(r.buckets), r.lang))
     examples = []
     for r in np.random.default_rng(1).permutation(len(sample)):

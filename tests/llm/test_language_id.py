@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from cohortkit.llm import language_id
 from cohortkit.llm.language_id import identify_languages, keep_identified
 from tests.llm.helpers import documents, words
 
@@ -32,6 +33,14 @@ def test_unidentified_texts_go_and_columns_stay(spark):
     assert left.count() == docs.count() - 3
 
 
+def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
+    fit, sizes = language_id.fit, []
+    monkeypatch.setattr(language_id, "fit", lambda examples, classes: sizes.append(len(examples)) or fit(examples, classes))
+    rows = [(i, "one text for all", "aa") for i in range(200)] + [(1000 + i, " ".join(words(i, 9)), "zz") for i in range(3)]
+    language_id.train(documents(spark, rows))
+    assert sizes == [4]
+
+
 def test_without_labels_nothing_is_known(spark):
     assert identify_languages(documents(spark, [(1, "some text")])).first().lang_pred == "und"
     assert identify_languages(documents(spark, [])).collect() == []
