@@ -50,21 +50,22 @@ def collapse_resends(typed: DataFrame) -> DataFrame:
     return collapsed.select(FEED_KEY, *[F.col("_p")[c].alias(c) for c in _PAYLOAD], F.col("_p.received_at"))
 
 
-def lab_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
+def lab_results_table(spark: SparkSession, root: str) -> KeyedChangelog:
     """The typed results under ``root``, loaded by batches or by a stream.
 
-    Each load stores its own messages only.  Where a message was loaded before, reading and
-    compacting keep its earliest copy, so resends and reruns add no row.
+    Each load stores its own messages only.  Where a message was loaded before, reading
+    keeps its earliest copy, so resends and reruns add no row.
     """
-    return KeyedChangelog(spark, root, [FEED_KEY], TYPED_LAB_RESULTS, compact_every, settle=collapse_resends)
+    return KeyedChangelog(spark, root, [FEED_KEY], TYPED_LAB_RESULTS, settle=collapse_resends)
 
 
-def load_into_results(feed: DataFrame, results: KeyedChangelog) -> int:
-    """Load a batch of raw feed rows into the typed results; return the batch's number.
+def load_into_results(feed: DataFrame, results: KeyedChangelog, load: int = 0) -> None:
+    """Load a batch of raw feed rows into the typed results as number ``load``.
 
-    Neither reads nor rewrites what was loaded before.
+    Neither reads nor rewrites other loads.  The same load again replaces itself, so a job
+    that numbers its loads (by day, say) can be restarted at any time.
     """
-    return results.append(collapse_resends(typed_feed(feed)))
+    results.write_batch(collapse_resends(typed_feed(feed)), load)
 
 
 def load_lab_feed(spark: SparkSession, root: str) -> DataFrame:

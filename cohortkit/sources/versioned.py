@@ -1,16 +1,12 @@
 """Tables published as numbered, immutable versions on a shared file system.
 
 Plain file tables cannot be merged into in place, and overwriting a path that
-the same plan reads destroys it.  So every write goes to a new folder
-``<root>/v<NNNNNNNN>``; Spark's committer drops a ``_SUCCESS`` marker in it once
+the same plan reads destroys it.  So every write puts the whole table into a new
+folder ``<root>/v<NNNNNNNN>``; Spark's committer drops a ``_SUCCESS`` marker in it once
 all tasks have committed, and readers take the newest folder with that marker.
 A failed or interrupted write leaves a folder without the marker, which readers
 ignore, so the previous version stays readable.  One writer per table at a time.
 
-An upsert writes only the changed rows, to a version folder whose name also holds
-the key columns.  Readers lay such versions over the complete one before them, and
-every few upserts a complete version is written again.
-
 File system calls go through Hadoop's ``FileSystem`` so the same code works on
 HDFS, object stores and local disk.
 """
@@ -19,15 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PREFIX = "v"
 _DIGITS = 8
-#: Versions of changed rows that a reader lays over a complete one at most.
-CHANGES_PER_VERSION = 8
 
 
 class RejectedBatch(ValueError):
@@ -64,26 +57,20 @@ class VersionedTable:
         self.base = base
         self.fmt = fmt
 
-    def _version_path(self, version: int, keys: Sequence[str] = ()) -> str:
-        return f"{self.root}/{_PREFIX}{version:0{_DIGITS}d}" + "".join(f".{quote(k, safe='')}" for k in keys)
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/{_PREFIX}{version:0{_DIGITS}d}"
 
-    def _folders(self) -> dict[int, tuple[bool, list[str]]]:
-        """Version number -> whether it is committed, and the key columns if it holds changed rows only."""
+    def _folders(self) -> list[int]:
+        """Numbers of all version folders, finished or not."""
         fs, jroot = _fs(self.spark, self.root)
         if not fs.exists(jroot):
-            return {}
-        jvm = self.spark._jvm
-        found = {}
-        for status in fs.listStatus(jroot):
-            digits, *keys = status.getPath().getName().removeprefix(_PREFIX).split(".")
-            if status.isDirectory() and digits.isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                found[int(digits)] = bool(fs.exists(marker)), [unquote(k) for k in keys]
-        return found
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(jroot) if s.isDirectory()]
+        return sorted(int(n.removeprefix(_PREFIX)) for n in names if n.removeprefix(_PREFIX).isdigit())
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        return sorted(v for v, (committed, _) in self._folders().items() if committed)
+        return [v for v in self._folders() if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS")]
 
     def latest_version(self) -> int | None:
         done = self.versions()
@@ -93,54 +80,30 @@ class VersionedTable:
         return self.latest_version() is not None or self.base is not None
 
     def read(self, version: int | None = None) -> DataFrame:
-        """Read ``version``, or the newest committed version, or the base table."""
+        """Read ``version``, or the newest committed version, or the base table (version 0)."""
         if version is None:
-            version = self.latest_version()
-        folders = self._folders()
-        if version and not folders.get(version, (False,))[0]:
+            version = self.latest_version() or 0
+        elif version and version not in self.versions():
             raise FileNotFoundError(f"version {version} of {self.root} is not committed")
-        changes = self._changes(folders, version or 0)
-        complete = max((v for v, (done, keys) in folders.items() if done and not keys and v <= (version or 0)), default=0)
-        load = self.spark.read.format(self.fmt).load
-        if complete:
-            table = load(self._version_path(complete))
-        elif self.base is not None:
-            table = load(self.base)
-        else:
+        path = self._version_path(version) if version else self.base
+        if path is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        for number, keys in changes:
-            table = _merged(table, load(self._version_path(number, keys)), keys)
-        return table
-
-    @staticmethod
-    def _changes(folders: dict[int, tuple[bool, list[str]]], version: int) -> list[tuple[int, list[str]]]:
-        """The versions of changed rows up to ``version`` since the last complete one, oldest first."""
-        found: list[tuple[int, list[str]]] = []
-        for number in sorted((v for v, (done, _) in folders.items() if done and v <= version), reverse=True):
-            if not (keys := folders[number][1]):
-                break
-            found.insert(0, (number, keys))
-        return found
+        return self.spark.read.format(self.fmt).load(path)
 
     def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as a new complete version and return its number."""
-        return self._write(df)
-
-    def _write(self, df: DataFrame, keys: Sequence[str] = ()) -> int:
-        # The next free number, past any abandoned folder.
+        """Write ``df`` as the next version and return its number, which is past any abandoned folder."""
         version = max(self._folders(), default=0) + 1
-        df.write.format(self.fmt).mode("errorifexists").save(self._version_path(version, keys))
+        df.write.format(self.fmt).mode("errorifexists").save(self._version_path(version))
         return version
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> int:
         """Replace rows whose ``keys`` match ``batch``, add new keys, keep the rest.
 
-        Writes the batch as a new version, or the merged table once a reader would have
-        to lay more than ``CHANGES_PER_VERSION`` batches over it.  A batch with a null or
+        Writes the merged table as a new complete version.  A batch with a null or
         repeated key raises ``RejectedBatch`` and publishes nothing.  Repeating an upsert
         yields the same table.  Columns that the table has keep its types, so it stays
-        readable under its schema.  ``batch`` is evaluated twice, for the check and for the
-        write: cache it if that is costly.
+        readable under its schema.  ``batch`` is evaluated up to three times, for the check,
+        the join and the write: cache it if that is costly.
         """
         keys = list(keys)
         reject_bad_keys(batch, keys)
@@ -149,15 +112,8 @@ class VersionedTable:
         current = self.read()
         stored = {f.name: f.dataType for f in current.schema.fields}
         batch = batch.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else c for c in batch.columns])
-        if len(self._changes(self._folders(), self.latest_version() or 0)) < CHANGES_PER_VERSION:
-            return self._write(batch, keys)
-        return self.publish(_merged(current, batch, keys))
-
-
-def _merged(table: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``table`` with the rows of ``changed`` in place of those with the same keys."""
-    kept = table.join(changed.select(*keys), on=list(keys), how="left_anti").select(*table.columns)
-    return kept.unionByName(changed, allowMissingColumns=True)
+        kept = current.join(batch.select(*keys), on=keys, how="left_anti").select(*current.columns)
+        return self.publish(kept.unionByName(batch, allowMissingColumns=True))
 
 
 def reject_bad_keys(batch: DataFrame, keys: Sequence[str]) -> None:

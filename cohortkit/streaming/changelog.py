@@ -2,29 +2,15 @@
 
 A stateful streaming aggregation in ``update`` mode emits, for every key that
 changed in a micro-batch, that key's full current row.  ``KeyedChangelog`` stores
-each micro-batch's rows in its own folder ``batch=<id>``, which counts once Spark
-has put its commit marker there; the current table is,
-per key, the row of the newest batch.  Writing is idempotent: a micro-batch that
-is replayed after a failure overwrites its own folder with the same rows, so a
-restart neither loses nor repeats anything.  Each write touches only the keys
-that changed, never the whole table.
-
-``compact`` folds the batches since the last fold into one folder ``base-<last>-<first>``
-(``base-<last>`` from the first batch on).  It takes an earlier fold along only when that
-covers no more batches than the new one, so a row is rewritten a logarithmic number of
-times, however long the stream runs, and a read lays as few folds over each other.  A
-read takes those folds and only the batch folders after them, named one by one.  With
-``compact_every`` the batch writer compacts after every n-th micro-batch by itself.
-Folded batch folders stay on disk until the table's owner removes them; a replayed batch
-that was already folded is ignored by readers, which is right because its rows were
-already folded.
+each micro-batch's rows in its own folder ``batch=<id>``, and the current table is,
+per key, the row of the newest batch.  A micro-batch that is replayed after a failure
+overwrites its own folder with the same rows, so a restart neither loses nor repeats
+anything.  Each write touches only the keys that changed, never the whole table.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,21 +19,13 @@ from pyspark.sql import types as T
 from cohortkit.sources.versioned import path_exists
 
 BATCH = "batch"
-_DIGITS = 12
-_FOLDER = re.compile(r"base-(?P<last>\d+)(?:-(?P<first>\d+))?|batch=(?P<batch>\d+)")
 _VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
 class KeyedChangelog:
     """Rows keyed by ``keys`` under ``root``; the newest batch's row wins per key.
 
-    ``settle`` replaces that rule: it gets all stored rows and returns one for each key.  It
-    must give the same rows when applied again to its own result and further rows.
+    ``settle`` replaces that rule: it gets all stored rows and returns one for each key.
     """
 
     def __init__(
@@ -56,87 +34,23 @@ class KeyedChangelog:
         root: str,
         keys: Sequence[str],
         schema: T.StructType,
-        compact_every: int | None = None,
         settle: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.compact_every = compact_every
         self.settle = settle
 
-    def _batch_path(self, batch_id: int) -> str:
-        return f"{self.root}/{BATCH}={batch_id:0{_DIGITS}d}"
-
-    def _base_path(self, first: int, last: int) -> str:
-        return f"{self.root}/base-{last:0{_DIGITS}d}" + (f"-{first:0{_DIGITS}d}" if first else "")
-
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch of current rows (use as ``foreachBatch``).
-
-        With ``compact_every`` set, every n-th micro-batch also compacts the table.
-        """
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._batch_path(batch_id))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
-
-    def append(self, df: DataFrame) -> int:
-        """Store ``df`` as the next batch and return its number, for jobs that load batches themselves.
-
-        A load that failed left no commit marker, and the next one takes its number.
-        """
-        bases, batches = self._listing()
-        batch_id = max([*batches, *(last for _, last in bases)], default=-1) + 1
-        self.write_batch(df, batch_id)
-        return batch_id
-
-    def _listing(self) -> tuple[list[tuple[int, int]], list[int]]:
-        """What makes up the table: the first and last batch of each fold, and the batches after them, ascending."""
-        fs, jroot = _fs(self.spark, self.root)
-        if not fs.exists(jroot):
-            return [], []
-
-        def committed(name: str) -> bool:
-            return path_exists(self.spark, f"{self.root}/{name}/_SUCCESS")
-
-        names = [s.getPath().getName() for s in fs.listStatus(jroot) if s.isDirectory()]
-        found = [m for m in map(_FOLDER.fullmatch, names) if m]
-        firsts: dict[int, int] = {}
-        for m in found:
-            if m["last"] and committed(m[0]):
-                first, last = int(m["first"] or 0), int(m["last"])
-                firsts[last] = min(first, firsts.get(last, first))
-        newest = last = max(firsts, default=-1)
-        bases: list[tuple[int, int]] = []
-        while last >= 0:
-            if last not in firsts:
-                raise FileNotFoundError(f"{self.root} lacks the folded batches up to {last}")
-            bases.insert(0, (firsts[last], last))
-            last = firsts[last] - 1
-        return bases, sorted(int(m["batch"]) for m in found if m["batch"] and int(m["batch"]) > newest and committed(m[0]))
-
-    def _rows(self, bases: list[tuple[int, int]], batches: list[int]) -> DataFrame | None:
-        """The rows of these folds and batches with their batch number (of a fold: its last)."""
-        read = self.spark.read.schema(self.schema)
-        parts = [read.parquet(self._base_path(*b)).withColumn(BATCH, F.lit(b[1]).cast("long")) for b in bases]
-        if batches:
-            stored = (
-                self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())]))
-                .option("basePath", self.root)
-                .parquet(*map(self._batch_path, batches))
-            )
-            parts.append(stored)
-        return reduce(DataFrame.unionByName, parts) if parts else None
+        """Store one batch of current rows (use as ``foreachBatch``); the same batch again replaces itself."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/{BATCH}={batch_id}")
 
     def read(self) -> DataFrame:
         """The current table: per key, the row of the newest batch holding it."""
-        return self._current(*self._listing())
-
-    def _current(self, bases: list[tuple[int, int]], batches: list[int]) -> DataFrame:
-        rows = self._rows(bases, batches)
-        if rows is None:
+        if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(self.root)
         if self.settle:
             return self.settle(rows.drop(BATCH)).select(*self.schema.fieldNames())
         values = [f for f in self.schema.fields if f.name not in self.keys]
@@ -149,25 +63,3 @@ class KeyedChangelog:
             newest = F.max_by(F.struct(*[f.name for f in values]), F.col(BATCH))
             current = rows.groupBy(*self.keys).agg(newest.alias("_v")).select(*self.keys, "_v.*")
         return current.select(*self.schema.fieldNames())
-
-    def compact(self) -> int | None:
-        """Fold the batches since the last fold into one folder; return the last of them.
-
-        Only micro-batches that were committed when it began are folded, so one that is
-        still being written stays readable after it.  Nothing is written when there is no
-        batch to fold, or when an earlier, interrupted compaction left an uncommitted folder
-        for the same batches; a later compaction then folds its rows.
-        """
-        bases, batches = self._listing()
-        if not batches:
-            return None
-        first, last = bases[-1][1] + 1 if bases else 0, batches[-1]
-        along: list[tuple[int, int]] = []
-        while bases and first - bases[-1][0] <= last - first + 1:
-            along.insert(0, bases.pop())
-            first = along[0][0]
-        target = self._base_path(first, last)
-        if path_exists(self.spark, target):
-            return None
-        self._current(along, batches).write.mode("errorifexists").parquet(target)
-        return last

@@ -91,8 +91,8 @@ def word_counts_stream(lines: DataFrame) -> DataFrame:
     return word_counts(lines)
 
 
-def word_count_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, ["word"], WORD_COUNTS, compact_every)
+def word_count_table(spark: SparkSession, root: str) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, ["word"], WORD_COUNTS)
 
 
 LATEST_RESULTS = T.StructType(
@@ -115,8 +115,8 @@ def latest_results_stream(results: DataFrame) -> DataFrame:
     return latest_results(results.select("result_id", *LATEST_KEYS, "result_ts", "test_value"))
 
 
-def latest_results_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, list(LATEST_KEYS), LATEST_RESULTS, compact_every)
+def latest_results_table(spark: SparkSession, root: str) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, list(LATEST_KEYS), LATEST_RESULTS)
 
 
 LOOKBACK_COUNTS = T.StructType([T.StructField(KEY, T.StringType()), T.StructField("n", T.LongType())])
@@ -128,8 +128,8 @@ def lookback_counts_stream(registry: DataFrame, as_of, days: int = 730) -> DataF
     return count_by(recent, [KEY])
 
 
-def lookback_counts_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [KEY], LOOKBACK_COUNTS, compact_every)
+def lookback_counts_table(spark: SparkSession, root: str) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, [KEY], LOOKBACK_COUNTS)
 
 
 def frequent_from_counts(counts: DataFrame, min_count: int = 2) -> DataFrame:
@@ -155,8 +155,8 @@ def scores_stream(
     return score_patients(patients, results, encounters, card)
 
 
-def scores_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, [KEY], SCORES, compact_every)
+def scores_table(spark: SparkSession, root: str) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, [KEY], SCORES)
 
 
 ALERTS = T.StructType(
@@ -180,5 +180,5 @@ def alert_buckets_stream(encounters: DataFrame) -> DataFrame:
     return alert_events(encounters).groupBy(KEY, "bucket").agg(F.collect_set("event").alias("events"))
 
 
-def alerts_table(spark: SparkSession, root: str, compact_every: int | None = None) -> KeyedChangelog:
-    return KeyedChangelog(spark, root, ["encounter_id"], ALERTS, compact_every)
+def alerts_table(spark: SparkSession, root: str) -> KeyedChangelog:
+    return KeyedChangelog(spark, root, ["encounter_id"], ALERTS)

@@ -70,15 +70,14 @@ def test_lab_feed_reruns_and_resends_add_nothing(spark, scratch):
     ]
     feed = spark.createDataFrame(rows, schemas.LAB_FEED)
     table = lab_results_table(spark, f"{scratch}/typed")
-    assert load_into_results(feed, table) == 0
+    load_into_results(feed, table, 1)
     first = sorted(tuple(r) for r in table.read().collect())
-    assert load_into_results(feed, table) == 1
+    load_into_results(feed, table, 1)  # a restart of the same load
+    load_into_results(feed, table, 2)
     late = spark.createDataFrame([(2, "b", "NA", 1384239600000, " 1e2", T0 + dt.timedelta(days=3), "s")], schemas.LAB_FEED)
-    load_into_results(late, table)
+    load_into_results(late, table, 3)
     # Each load stores its own messages only.
-    assert spark.read.parquet(f"{scratch}/typed/batch=000000000002").count() == 1
-    assert sorted(tuple(r) for r in table.read().collect()) == first
-    assert table.compact() == 2
+    assert spark.read.parquet(f"{scratch}/typed/batch=3").count() == 1
     assert sorted(tuple(r) for r in table.read().collect()) == first
     assert [r.test_value for r in sorted(table.read().collect())] == [11.0, 100.0]
 

@@ -17,7 +17,6 @@ from cohortkit.sources import (
     read_lines,
     write_lines,
 )
-from cohortkit.sources.versioned import CHANGES_PER_VERSION
 
 
 def test_declared_schema_read_and_pruning(spark, data_dir):
@@ -76,22 +75,21 @@ def test_batches_with_null_or_repeated_keys_change_nothing(spark, scratch, bad):
     assert _rows(table.read()) == [("a", 1)]
 
 
-def test_upserts_write_changed_rows_and_now_and_then_the_whole_table(spark, scratch):
+def test_every_upsert_writes_a_whole_version(spark, scratch):
     spark.range(1000).selectExpr("CAST(id AS STRING) AS `a key`", "0 AS v").write.parquet(f"{scratch}/base")
     table = VersionedTable(spark, f"{scratch}/versions", base=f"{scratch}/base")
     want = {str(i): 0 for i in range(1000)}
-    written = []
-    for i in range(1, CHANGES_PER_VERSION + 3):
-        before = set(os.listdir(scratch + "/versions")) if i > 1 else set()
-        assert table.upsert(spark.createDataFrame([(str(i % 4), i), (f"new {i}", i)], "`a key` string, v int"), ["a key"]) == i
-        (folder,) = set(os.listdir(scratch + "/versions")) - before
-        written.append(spark.read.parquet(f"{scratch}/versions/{folder}").count())
-        want |= {str(i % 4): i, f"new {i}": i}
-        if i == 3:
-            third = dict(want)
-    assert written == [2] * CHANGES_PER_VERSION + [1000 + CHANGES_PER_VERSION + 1, 2]
+    kept = {}
+    for i in range(1, 4):
+        assert table.upsert(spark.createDataFrame([(str(i % 2), i), (f"new {i}", i)], "`a key` string, v int"), ["a key"]) == i
+        want |= {str(i % 2): i, f"new {i}": i}
+        kept[i] = dict(want)
+        # The newest folder alone holds the table.
+        assert dict(map(tuple, spark.read.parquet(f"{scratch}/versions/v{i:08d}").collect())) == want
     assert dict(map(tuple, table.read().collect())) == want
-    assert dict(map(tuple, table.read(3).collect())) == third
+    assert dict(map(tuple, table.read(2).collect())) == kept[2]
+    with pytest.raises(FileNotFoundError):
+        table.read(9)
 
 
 def test_failed_write_leaves_previous_version_readable(spark, scratch):

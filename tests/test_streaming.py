@@ -8,9 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from cohortkit import schemas
 from cohortkit.plans.cohorts import frequent_keys, latest_results
@@ -19,7 +17,6 @@ from cohortkit.plans.posts import word_counts
 from cohortkit.plans.readmissions import returning_patients
 from cohortkit.plans.scoring import score_patients
 from cohortkit.streaming import jobs as J
-from cohortkit.streaming.changelog import KeyedChangelog
 
 T0 = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 NAIVE_T0 = T0.replace(tzinfo=None)  # as collected in a UTC session
@@ -165,76 +162,17 @@ def test_frequent_patients_stream(spark, scratch):
     assert got == {"a", None}
 
 
-def test_changelog_compaction_keeps_the_newest_rows(spark, scratch):
+def test_the_newest_batch_of_a_key_counts_and_a_replay_changes_nothing(spark, scratch):
     table = J.word_count_table(spark, f"{scratch}/table")
-    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], J.WORD_COUNTS), 0)
-    table.write_batch(spark.createDataFrame([("a", 2)], J.WORD_COUNTS), 1)
-    assert table.compact() == 1
-    assert table.compact() is None  # nothing new to fold
-    table.write_batch(spark.createDataFrame([("b", 5), ("c", 1)], J.WORD_COUNTS), 2)
-    table.write_batch(spark.createDataFrame([("a", 9)], J.WORD_COUNTS), 1)  # a replay of a folded batch
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("b", 5), ("c", 1)]]
+    for i, rows in enumerate([*batches, batches[1]]):
+        table.write_batch(spark.createDataFrame(rows, J.WORD_COUNTS), [0, 1, 2, 1][i])
     assert _rows(table.read()) == [("a", 2), ("b", 5), ("c", 1)]
-    assert table.compact() == 2
+    # What a running write leaves until it commits is not read.
+    os.makedirs(f"{scratch}/table/batch=3/_temporary/0")
     assert _rows(table.read()) == [("a", 2), ("b", 5), ("c", 1)]
 
 
-def test_changelog_compacts_every_few_batches(spark, scratch):
-    table = J.word_count_table(spark, f"{scratch}/table", compact_every=2)
-    for batch_id, rows in enumerate([[("a", 1)], [("b", 1)], [("a", 3)], [("c", 1)], [("b", 2)]]):
-        table.write_batch(spark.createDataFrame(rows, J.WORD_COUNTS), batch_id)
-    assert {f for f in os.listdir(f"{scratch}/table") if f.startswith("base")} == {"base-000000000001", "base-000000000003"}
-    assert _rows(table.read()) == [("a", 3), ("b", 2), ("c", 1)]
-
-
-def test_compaction_rewrites_a_row_only_a_few_times(spark, scratch):
-    table = J.word_count_table(spark, f"{scratch}/table", compact_every=1)
-    current = {}
-    for batch_id in range(16):
-        rows = {f"w{batch_id}": 1, "often": batch_id}
-        current |= rows
-        table.write_batch(spark.createDataFrame(list(rows.items()), J.WORD_COUNTS), batch_id)
-        if batch_id in (4, 6, 15):
-            assert _rows(table.read()) == sorted(current.items())
-    folds = [f for f in os.listdir(f"{scratch}/table") if f.startswith("base")]
-    # The folds cover 8*1 + 4*2 + 2*4 + 8 + 16 batches with a word each, and "often" is in all 16.
-    # Folding the whole table each time would write 152 rows.
-    assert len(folds) == 16 and sum(spark.read.parquet(f"{scratch}/table/{f}").count() for f in folds) == 48 + 16
-
-
-def test_a_missing_fold_is_an_error(spark, scratch):
-    table = J.word_count_table(spark, f"{scratch}/table")
-    table.write_batch(spark.createDataFrame([("a", 1)], J.WORD_COUNTS), 3)
-    os.rename(f"{scratch}/table/batch=000000000003", f"{scratch}/table/base-000000000003-000000000002")
-    with pytest.raises(FileNotFoundError, match="up to 1"):
-        table.read()
-
-
-def test_interrupted_compaction_is_skipped_and_folded_later(spark, scratch):
-    table = J.word_count_table(spark, f"{scratch}/table")
-    table.write_batch(spark.createDataFrame([("a", 1)], J.WORD_COUNTS), 0)
-    # A base folder without its commit marker, as a crash mid-write leaves it.
-    spark.createDataFrame([("a", 7)], J.WORD_COUNTS).write.parquet(f"{scratch}/table/base-000000000000")
-    jvm = spark._jvm
-    local = jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration())
-    local.delete(jvm.org.apache.hadoop.fs.Path(f"{scratch}/table/base-000000000000/_SUCCESS"), False)
-    assert table.compact() is None
-    assert _rows(table.read()) == [("a", 1)]
-    table.write_batch(spark.createDataFrame([("b", 1)], J.WORD_COUNTS), 1)
-    assert table.compact() == 1
-    assert _rows(table.read()) == [("a", 1), ("b", 1)]
-
-
 def test_empty_changelog_reads_as_an_empty_table(spark, scratch):
     table = J.scores_table(spark, f"{scratch}/nothing")
     assert table.read().count() == 0 and table.read().columns == ["patient_id", "score"]
-
-
-def test_a_batch_written_during_compaction_is_still_read(spark, scratch):
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
-    table = KeyedChangelog(spark, f"{scratch}/t", ["k"], schema)
-    table.write_batch(spark.createDataFrame([("a", 1)], schema), 0)
-    # What a running write leaves until it commits.
-    os.makedirs(f"{scratch}/t/batch=000000000001/_temporary/0")
-    assert table.compact() == 0
-    table.write_batch(spark.createDataFrame([("b", 2)], schema), 1)
-    assert sorted((r.k, r.n) for r in table.read().collect()) == [("a", 1), ("b", 2)]
