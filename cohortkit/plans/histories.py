@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.running import running, running_totals
 from cohortkit.session import work_path
 from cohortkit.sources.tables import TableStore
 
@@ -25,13 +26,12 @@ def care_episodes(encounters: DataFrame, gap_hours: int = GAP_HOURS) -> DataFram
         .select("encounter_id", KEY, "admit_ts", "discharge_ts", "facility")
         .distinct()
     )
-    in_order = Window.partitionBy(KEY).orderBy("admit_ts", "encounter_id")
-    latest = F.max("discharge_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    # The latest discharge of the stays admitted earlier; stays admitted at one instant overlap.
+    known = running(stays.withColumn("_latest", F.col("discharge_ts")), KEY, "admit_ts", ["_latest"], F.max, same_instant=False)
     gap = F.unix_micros("admit_ts") - F.unix_micros("_latest")
     begins = F.when(gap <= gap_hours * 3_600_000_000, 0).otherwise(1)
     return (
-        stays.withColumn("_latest", latest)
-        .withColumn("_episode", F.sum(begins).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        running_totals(known.withColumn("_episode", begins), KEY, "admit_ts", ["_episode"])
         .groupBy(KEY, "_episode")
         .agg(
             F.min("admit_ts").alias("episode_start"),

@@ -60,6 +60,74 @@ def unlisted_id_match_run(spark: SparkSession, root: str, out: str | None = None
     return found
 
 
+def people(ids: DataFrame, partners: DataFrame) -> DataFrame:
+    """``id, name, age, gender`` of every listed id of two hospitals, for comparison.
+
+    Names and genders are in lower case, names without spaces at the ends and with single
+    spaces inside.  An id in both lists counts with its row in ``ids`` (column ``patient_id``);
+    ``partners`` has ``partner_id``.  Ids that lack one of the three are left out.
+    """
+    own = ids.select(F.col(KEY).alias("id"), "demographics")
+    other = partners.select(F.col("partner_id").alias("id"), "demographics").join(own.select("id"), "id", "left_anti")
+    name = F.trim(F.regexp_replace(F.lower("demographics.name"), " +", " "))
+    return (
+        own.unionByName(other)
+        .select("id", name.alias("name"), F.col("demographics.age").alias("age"), F.lower("demographics.gender").alias("gender"))
+        .where("id IS NOT NULL AND name != '' AND age IS NOT NULL AND gender IS NOT NULL")
+        .distinct()
+    )
+
+
+def similar_people(listed: DataFrame) -> DataFrame:
+    """Pairs of ids with equal age and gender whose names differ by one character at most.
+
+    Two names that differ by one character become equal when it is deleted from them, so each
+    different name is indexed by itself and by all its forms with one character less.  Names
+    that share a form are compared; ids are paired only once their names are known to match.
+    Output: ``id_a, id_b`` (the smaller first), ``name_difference`` (0 or 1).
+    """
+    who = ["name", "age", "gender"]
+    cut = "transform(sequence(1, char_length(name)), i -> concat(left(name, i - 1), substring(name, i + 1)))"
+    forms = listed.select(*who).distinct().withColumn("form", F.explode(F.expr(f"array_distinct(array_append({cut}, name))")))
+    left = forms.withColumnRenamed("name", "name_a")
+    right = forms.withColumnRenamed("name", "name_b")
+    near = (
+        left.join(right, ["age", "gender", "form"])
+        .where("name_a < name_b AND levenshtein(name_a, name_b, 1) = 1")
+        .select("name_a", "name_b", "age", "gender")
+        .distinct()
+    )
+    first = listed.select(F.col("id").alias("a"), F.col("name").alias("name_a"), "age", "gender")
+    second = listed.select(F.col("id").alias("b"), F.col("name").alias("name_b"), "age", "gender")
+    differing = near.join(first, ["name_a", "age", "gender"]).join(second, ["name_b", "age", "gender"]).where("a != b")
+    equal = listed.select(F.col("id").alias("a"), *who).join(listed.select(F.col("id").alias("b"), *who), who).where("a < b")
+    return union_all(
+        *[
+            pairs.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), F.lit(difference).alias("name_difference"))
+            for pairs, difference in ((equal, 0), (differing, 1))
+        ]
+    )
+
+
+def likely_same_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of ids in two hospitals' patient lists that are probably one person, for staff to check."""
+    store = TableStore(spark, root)
+    return similar_people(people(store.read("patient"), store.read("partner_patient")))
+
+
+LIKELY_SAME_PATIENTS_SQL = """
+WITH listed AS (
+  SELECT patient_id AS id, demographics AS d FROM patient
+  UNION SELECT partner_id, demographics FROM partner_patient WHERE partner_id NOT IN (SELECT patient_id FROM patient)
+), p AS (
+  SELECT DISTINCT id, trim(regexp_replace(lower(d.name), ' +', ' ', 'g'), ' ') AS name, d.age AS age, lower(d.gender) AS gender FROM listed
+)
+SELECT a.id AS id_a, b.id AS id_b, (a.name <> b.name)::INT AS name_difference
+FROM p a JOIN p b ON a.age = b.age AND a.gender = b.gender AND a.id < b.id
+WHERE a.name <> '' AND b.name <> '' AND (a.name = b.name OR (abs(length(a.name) - length(b.name)) <= 1 AND levenshtein(a.name, b.name) <= 1))
+"""
+
+
 UNLISTED_ID_MATCH_SQL = """
 WITH ids AS (
   SELECT patient_id FROM pat_results UNION ALL SELECT patient_id FROM pat_encounters

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.running import running
 from cohortkit.plans.scoring import SCORE_TERMS_SQL, readmission_risk
 from cohortkit.sources.tables import TableStore
 
@@ -108,6 +109,81 @@ def readmission_rate_by_month(encounters: DataFrame, days: int = READMISSION_DAY
     )
 
 
+def without_outcomes(stays: DataFrame, discharges: DataFrame, outcomes: Sequence[str]) -> DataFrame:
+    """``stays`` without those whose ``disposition`` in ``discharges`` is one of ``outcomes`` exactly."""
+    return stays.join(discharges.where(F.col("disposition").isin(*outcomes)).select("encounter_id"), "encounter_id", "left_anti")
+
+
+def readmissions_by_groups(encounters: DataFrame, discharges: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Readmissions by facility, admission type and quarter of discharge (UTC), with all subtotals.
+
+    Stays that ended in death or a transfer are no index stays, but an admission after any
+    other stay counts as its readmission.  ``grouped_by`` names the columns that a row is
+    grouped by; the others are null.  The stays are counted per full group first, and the
+    subtotals add up those counts.
+    """
+    groups = ["facility", "admission_type", "quarter"]
+    day = F.floor(F.unix_micros("discharge_ts") / F.lit(MICROS_PER_DAY)).cast("int")
+    stays = without_outcomes(readmitted_stays(encounters, days, groups[:2]), discharges, ["Died", "Transfer"])
+    counted = (
+        stays.groupBy(*groups[:2], F.trunc(F.date_from_unix_date(day), "quarter").alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("index_stays"), F.count_if("readmitted").alias("readmissions"))
+    )
+    names = F.array(*[F.when(F.grouping(g) == 0, F.lit(g)) for g in groups])
+    return (
+        counted.cube(*groups)
+        .agg(
+            F.array_join(names, ",").alias("grouped_by"),
+            F.sum("index_stays").alias("index_stays"),
+            F.sum("readmissions").alias("readmissions"),
+        )
+        .where("index_stays > 0")
+        .select(
+            "grouped_by",
+            *groups,
+            "index_stays",
+            "readmissions",
+            (F.col("readmissions") / F.col("index_stays")).cast("double").alias("readmission_share"),
+        )
+    )
+
+
+def days_until_return(encounters: DataFrame, discharges: DataFrame) -> DataFrame:
+    """``day, returned`` of every stay that didn't end in death: full days until the next admission.
+
+    A patient who has not come back is followed until the latest admission of all
+    ``encounters``; stays that ended after it are left out.
+    """
+    timed = encounters.where(F.col(KEY).isNotNull()).select("encounter_id", KEY, "admit_ts", "discharge_ts").distinct()
+    ended = without_outcomes(timed.where("discharge_ts >= admit_ts"), discharges, ["Died"])
+    none = F.lit(None).cast("timestamp")
+    events = timed.select(KEY, F.col("admit_ts").alias("at"), F.col("admit_ts").alias("next"), F.lit(False).alias("ended")).unionByName(
+        ended.select(KEY, F.col("discharge_ts").alias("at"), none.alias("next"), F.lit(True).alias("ended"))
+    )
+    followed = running(events, KEY, "at", ["next"], F.min, same_instant=False, backwards=True).where("ended")
+    last = encounters.agg(F.max("admit_ts")).scalar()
+    until = F.unix_micros(F.coalesce("next", last)) - F.unix_micros("at")
+    return followed.select(F.floor(until / F.lit(MICROS_PER_DAY)).cast("int").alias("day"), F.col("next").isNotNull().alias("returned"), until.alias("_until")).where(
+        "_until >= 0"
+    ).drop("_until")
+
+
+def not_back_by_day(followed: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of patients not yet back, by ``day`` after discharge.
+
+    One row per day with a return: ``day, at_risk, returns, not_back``.  The stays are counted
+    per day, so the running sums are over as many rows as the records have days.
+    """
+    per_day = followed.groupBy("day").agg(F.count(F.lit(1)).alias("_n"), F.count_if("returned").alias("returns"))
+    later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        per_day.withColumn("at_risk", F.sum("_n").over(later))
+        .where("returns > 0")
+        .select("day", "at_risk", "returns", F.product(1 - F.col("returns") / F.col("at_risk")).over(so_far).alias("not_back"))
+    )
+
+
 def readmission_by_score(scores: DataFrame, encounters: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Per exact score: scored patients, those with an index stay, and those with a readmitted stay.
 
@@ -185,6 +261,20 @@ def readmission_rate_by_score(spark: SparkSession, root: str) -> DataFrame:
     return readmission_by_score(readmission_risk(spark, root), encounters)
 
 
+def readmission_cube(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmissions by facility, admission type and quarter with all subtotals."""
+    store = TableStore(spark, root)
+    columns = ["encounter_id", KEY, "admit_ts", "discharge_ts", "facility", "admission_type"]
+    return readmissions_by_groups(store.read("pat_encounters", columns), store.read("pat_discharges"))
+
+
+def time_to_readmission(spark: SparkSession, root: str) -> DataFrame:
+    """The share of discharged patients not yet readmitted, by day after discharge."""
+    store = TableStore(spark, root)
+    encounters = store.read("pat_encounters", ["encounter_id", KEY, "admit_ts", "discharge_ts"])
+    return not_back_by_day(days_until_return(encounters, store.read("pat_discharges")))
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB): every stay is checked against every other admission of its patient.
 
@@ -240,3 +330,40 @@ WHERE p.discharge_ts >= p.admit_ts AND epoch_us(n.admit_ts) > epoch_us(p.dischar
   AND epoch_us(n.admit_ts) - epoch_us(p.discharge_ts) <= 30 * 86400000000
 QUALIFY row_number() OVER (PARTITION BY n.encounter_id ORDER BY p.discharge_ts DESC, p.encounter_id) = 1
 """
+
+READMISSION_CUBE_SQL = """
+WITH e AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts, facility, admission_type FROM pat_encounters WHERE patient_id IS NOT NULL),
+stays AS (
+  SELECT facility, admission_type, CAST(date_trunc('quarter', make_timestamp(epoch_us(discharge_ts))) AS DATE) AS quarter, EXISTS (
+    SELECT 1 FROM e AS n WHERE n.patient_id = e.patient_id AND n.encounter_id <> e.encounter_id
+      AND epoch_us(n.admit_ts) > epoch_us(e.discharge_ts)
+      AND epoch_us(n.admit_ts) <= epoch_us(e.discharge_ts) + 30 * 86400000000) AS readmitted
+  FROM e WHERE discharge_ts >= admit_ts
+    AND encounter_id NOT IN (SELECT encounter_id FROM pat_discharges WHERE disposition IN ('Died', 'Transfer'))
+)
+SELECT concat_ws(',', CASE WHEN grouping(facility) = 0 THEN 'facility' END, CASE WHEN grouping(admission_type) = 0 THEN 'admission_type' END,
+                 CASE WHEN grouping(quarter) = 0 THEN 'quarter' END) AS grouped_by,
+       facility, admission_type, quarter, count(*)::BIGINT AS index_stays, count(*) FILTER (WHERE readmitted)::BIGINT AS readmissions,
+       (count(*) FILTER (WHERE readmitted)) / count(*) AS readmission_share
+FROM stays GROUP BY CUBE (facility, admission_type, quarter) HAVING count(*) > 0
+"""
+
+TIME_TO_READMISSION_SQL = """
+WITH e AS (SELECT DISTINCT encounter_id, patient_id, admit_ts, discharge_ts FROM pat_encounters),
+stays AS (
+  SELECT e.discharge_ts, min(n.admit_ts) AS back, (SELECT max(admit_ts) FROM pat_encounters) AS last
+  FROM e LEFT JOIN e AS n ON n.patient_id = e.patient_id AND n.encounter_id <> e.encounter_id AND n.admit_ts > e.discharge_ts
+  WHERE e.patient_id IS NOT NULL AND e.discharge_ts >= e.admit_ts
+    AND e.encounter_id NOT IN (SELECT encounter_id FROM pat_discharges WHERE disposition = 'Died')
+  GROUP BY e.encounter_id, e.discharge_ts
+), followed AS (
+  SELECT (epoch_us(coalesce(back, last)) - epoch_us(discharge_ts)) // 86400000000 AS day, back IS NOT NULL AS returned
+  FROM stays WHERE coalesce(back, last) >= discharge_ts
+), days AS (
+  SELECT day, (SELECT count(*) FROM followed AS f WHERE f.day >= d.day) AS at_risk, count(*) FILTER (WHERE returned) AS returns
+  FROM followed AS d GROUP BY day HAVING returns > 0
+)
+SELECT day::INT AS day, at_risk::BIGINT, returns::BIGINT, CASE WHEN min(at_risk - returns) OVER w = 0 THEN 0
+       ELSE exp(sum(ln((CASE WHEN at_risk = returns THEN 1 ELSE at_risk - returns END) / at_risk)) OVER w) END AS not_back
+FROM days WINDOW w AS (ORDER BY day)
+"""

@@ -124,6 +124,16 @@ PAT_RISK_HISTORY = T.StructType(
     ]
 )
 
+PAT_DISCHARGES = T.StructType([T.StructField("encounter_id", T.LongType()), T.StructField("disposition", T.StringType())])
+
+PARTNER_PATIENT = T.StructType(
+    [
+        T.StructField("partner_id", T.StringType()),
+        T.StructField("demographics", PATIENT["demographics"].dataType),
+        T.StructField("registered_at", T.TimestampType()),
+    ]
+)
+
 TYPED_LAB_RESULTS = T.StructType(
     [
         T.StructField("feed_id", T.LongType()),
@@ -145,4 +155,6 @@ TABLES: dict[str, T.StructType] = {
     "post_lines": POST_LINES,
     "pat_readmission_risk": PAT_READMISSION_RISK,
     "pat_risk_history": PAT_RISK_HISTORY,
+    "pat_discharges": PAT_DISCHARGES,
+    "partner_patient": PARTNER_PATIENT,
 }

@@ -57,11 +57,13 @@ def run_into(
     available_now: bool = True,
     processing_time: str | None = None,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    then: Callable[[DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` writing into ``table`` with progress saved in ``checkpoint``.
 
     ``finish`` turns each micro-batch's output into rows of ``table``, for steps that a
-    stream can't take itself, such as ordering rows.
+    stream can't take itself, such as ordering rows.  ``then`` gets the current table after each
+    micro-batch, to publish what follows from it; it may run again for a replayed micro-batch.
 
     With ``available_now`` the query processes what has arrived, in as many
     micro-batches as the source's limits ask for, and stops.  Otherwise it runs
@@ -71,6 +73,8 @@ def run_into(
 
     def write(rows: DataFrame, batch_id: int) -> None:
         table.write_batch(finish(rows) if finish else rows, batch_id)
+        if then:
+            then(table.read())
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:

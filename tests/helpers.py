@@ -18,6 +18,8 @@ TABLES = (
     "post_lines",
     "pat_readmission_risk",
     "pat_risk_history",
+    "pat_discharges",
+    "partner_patient",
 )
 
 
