@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.work_tables import stored
+from cohortkit.llm.work_tables import ranked, stored
 
 FAN = 16
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -47,30 +47,9 @@ class Tree:
     tops: DataFrame
 
 
-def _ranked(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their ``place`` in ``order`` within their ``tree``, and the tree's ``size``.
-
-    The rows are sorted across the cluster, so a tree with most of them fills many tasks.
-    """
-    in_order = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    # The id holds the partition's number above bit 33 and the row's place in it below.
-    rows = stored(in_order.withColumn("_id", F.monotonically_increasing_id()), "manifest-leaves")
-    rows = rows.withColumn("_part", F.shiftright("_id", 33))
-    tree = Window.partitionBy("tree")
-    parts = (
-        rows.groupBy("tree", "_part")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-        .withColumn("size", F.sum("_n").over(tree))
-        .withColumn("_before", F.sum("_n").over(tree.orderBy("_part")) - F.col("_n"))
-        .drop("_n")
-    )
-    placed = rows.join(stored(parts, "manifest-parts"), ["tree", "_part"])
-    return placed.withColumn("place", F.col("_before") + F.col("_id") - F.col("_first")).drop("_id", "_part", "_first", "_before")
-
-
 def build_tree(rows: DataFrame, *order: str) -> Tree:
     """One tree over the ``digest`` of the rows of each ``tree``, in ``order``; other columns stay with the leaves."""
-    leaves = stored(_ranked(rows, *order), "manifest-level")
+    leaves = stored(ranked(rows, "tree", *order), "manifest-level")
     extra = [c for c in rows.columns if c not in ("tree", "digest")]
     records: list[DataFrame] = []
     level = leaves

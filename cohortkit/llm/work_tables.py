@@ -6,7 +6,7 @@ files again instead of repeating the work that made them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.session import work_path
@@ -22,3 +22,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored with a number for each row in the column ``_row``, the same at every read."""
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """``df`` with each row's ``place`` in ``order`` within its ``group`` (never null), from 0, and the group's ``size``.
+
+    The rows are sorted across the cluster, so a group with most of them fills many tasks.
+    """
+    in_order = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    # The id holds the partition's number above bit 33 and the row's place in it below.
+    rows = stored(in_order.withColumn("_id", F.monotonically_increasing_id()), "ranked-rows")
+    rows = rows.withColumn("_part", F.shiftright("_id", 33))
+    whole = Window.partitionBy(group)
+    parts = (
+        rows.groupBy(group, "_part")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+        .withColumn("size", F.sum("_n").over(whole))
+        .withColumn("_before", F.sum("_n").over(whole.orderBy("_part")) - F.col("_n"))
+        .drop("_n")
+    )
+    placed = rows.join(stored(parts, "ranked-parts"), [group, "_part"])
+    return placed.withColumn("place", F.col("_before") + F.col("_id") - F.col("_first")).drop("_id", "_part", "_first", "_before")
