@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm.word_tokenizer import word_tokenizer
+from cohortkit.llm.byte_tokenizer import byte_tokenizer
 
 SEQUENCE_TOKENS = 1024
 BLOCK_TOKENS = 1 << 20
@@ -106,7 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = byte_tokenizer(tokenizer_path)
         types: list[pa.DataType] = []
 
         def documents() -> Iterator[tuple[Any, bytes]]:

@@ -9,14 +9,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cohortkit.llm.packing import SEQUENCE_TOKENS, TOKENIZER_FILE, pack_documents, place
-from cohortkit.llm.word_tokenizer import WordTokenizer
+from cohortkit.llm.byte_tokenizer import ByteTokenizer
 from tests.llm.helpers import documents, words
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 PLAIN = Tokenizer.from_file(PATH)
-WORDS = WordTokenizer(PATH)
+FAST = ByteTokenizer(PATH)
 #: Words, marks, and code points that libraries disagree on as white space or letters.
 PARTS = st.sampled_from(
     ["the", "Haus", "don't", "'s", "x", " ", "  ", "\n", "\t", "\N{NO-BREAK SPACE}", "\N{THIN SPACE}", "\x1c", "\x85"]
@@ -26,14 +26,14 @@ PARTS = st.sampled_from(
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(PARTS, max_size=12).map("".join))
-def test_ids_by_word_equal_ids_of_the_whole_text(text):
-    assert np.frombuffer(WORDS.ids(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+def test_ids_equal_those_of_the_tokenizers_library(text):
+    assert np.frombuffer(FAST.ids(text), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 def test_a_special_token_in_a_text_has_its_own_id():
     marker = "<|endoftext|>"
     for text in (marker, f"One.{marker}Two", f"One {marker} two", f"One\n{marker}"):
-        assert np.frombuffer(WORDS.ids(text), "<u4").tolist().count(PLAIN.token_to_id(marker)) == 1
+        assert np.frombuffer(FAST.ids(text), "<u4").tolist().count(PLAIN.token_to_id(marker)) == 1
 
 
 @settings(max_examples=100, deadline=None)
