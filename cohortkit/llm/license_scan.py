@@ -21,21 +21,72 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.work_tables import stored
 
-#: SPDX identifiers and the notices by which texts declare these licences.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "This work is licensed under the Apache License, Version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "Licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+#: SPDX identifiers and the names that notices give these licences.
+NAMES = [
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("CC0-1.0", "a Creative Commons CC0 1.0 Universal License"),
+    ("GPL-2.0-only", "the GNU General Public License, version 2"),
+    ("GPL-3.0-only", "the GNU General Public License, version 3"),
+    ("GPL-3.0-only", "the GNU General Public License v3.0"),
+    ("ISC", "the ISC License"),
+    ("LGPL-3.0-only", "the GNU Lesser General Public License, version 3"),
+    ("MIT", "the MIT License"),
+    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
 ]
+#: The parts of Creative Commons licences, and the versions with what follows their number.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+#: How notices begin, and how those of projects go on.
+BEGINNINGS = [
+    "Licensed under",
+    "Released under",
+    *[f"This {what} is {verb} under" for what in ("work", "project", "software") for verb in ("licensed", "released")],
+]
+ENDINGS = ["", " - see the LICENSE file for details"]
+#: What stands at the head of source files.
+FILE_HEADERS = [
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ),
+    *[
+        (
+            f"{name}-{version}-or-later",
+            f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+            f"as published by the Free Software Foundation; either version {number} of the License, or (at your option) any later version.",
+        )
+        for name, kind, version, number in [
+            ("GPL", "General", "2.0", "2"),
+            ("GPL", "General", "3.0", "3"),
+            ("LGPL", "Lesser General", "2.1", "2.1"),
+            ("LGPL", "Lesser General", "3.0", "3"),
+        ]
+        for what in ("program", "library")
+    ],
+]
+
+
+def notices() -> list[tuple[str, str]]:
+    """SPDX identifiers and the notices by which texts declare these licences."""
+    names = list(NAMES)
+    for part, name in COMMONS.items():
+        for version, kind in COMMONS_VERSIONS.items():
+            id_ = f"CC-{part}-{version}"
+            names += [(id_, f"CC {part} {version}"), (id_, f"a Creative Commons {name} {version} {kind} License")]
+    return [(id_, f"{b} {name}{e}") for b in BEGINNINGS for id_, name in names for e in ENDINGS] + FILE_HEADERS
+
 
 #: Words that licence texts spell in several ways, and the one form that stands for them.
 SPELLINGS = {
@@ -188,7 +239,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in notices and licence texts as a table ``license_id, text``."""
     files = resources.files("cohortkit.llm").joinpath("license_texts").iterdir()
     texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
-    return spark.createDataFrame(NOTICES + sorted(texts), "license_id string, text string")
+    return spark.createDataFrame(notices() + sorted(texts), "license_id string, text string")
 
 
 def licensed_texts(docs: DataFrame, licenses: DataFrame) -> DataFrame:

@@ -53,3 +53,30 @@ def test_notices_over_several_lines_and_after_a_copyright_statement(spark):
         (4, "Copyright 2020 X. Not released under the MIT License."),
     ]
     assert found(spark, texts) == [(1, 3, "Apache-2.0"), (2, 1, "MIT"), (3, 2, "MIT")]
+
+
+def test_file_headers_and_notices_of_projects(spark):
+    apache = """#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+"""
+    free = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+"""
+    texts = [
+        (1, apache),
+        (2, free),
+        (3, "This project is licensed under the MIT License."),
+        (4, "# Tool\n\nThis project is licensed under the MIT License - see the LICENSE file for details."),
+        (5, "Prose.\nThis work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.\nMore."),
+        (6, "Licensed under CC BY-SA 3.0"),
+    ]
+    assert found(spark, texts) == [
+        (1, 2, "Apache-2.0"), (2, 2, "GPL-3.0-or-later"), (3, 1, "MIT"), (4, 3, "MIT"), (5, 2, "CC-BY-SA-3.0"), (6, 1, "CC-BY-SA-3.0")
+    ]
