@@ -4,7 +4,8 @@ A page is cut into blocks of text.  The first pass decides by a block's surround
 length, link density and stop-word density whether it belongs to the main text.  Short
 blocks that these rules leave open then take the label of the nearest decided
 neighbour.  Blocks inside an ``article`` or ``main`` element are only rejected for what
-surrounds them, so odd or terse paragraphs of an article stay.
+surrounds them, so odd or terse paragraphs of an article stay.  The work for a page grows with
+its length, however broken its markup is.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import dataclasses
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +38,21 @@ STOP_WORDS = frozenset(
 #: Elements whose content is never main text.
 _ASIDE = frozenset("aside button dialog footer form head menu nav select".split())
 #: Elements whose content isn't markup or isn't shown.
-_RAW = "script|style|noscript|template|iframe|svg|math|textarea|object|title"
-#: Words in class, id or role that mark such content.
+_RAW = "script|style|noscript|template|iframe|svg|textarea|object|title"
+#: Classes, ids and roles that mark such content.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices popup "
     "promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "subscribe toolbar widget "
+    "comment-form comment-list comment-section comments-area comments-section cookie-banner cookie-notice post-comments "
+    "read-more related-articles related-posts related-stories share-buttons social-share".split()
+)
+#: Words that mark it outside an article also as the first or last part of a class, or the last part of an id.
+_LAYOUT_WORDS = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comments cookie cookies disqus footer gdpr masthead "
+    "menu nav navbar navigation newsletter popup promo sidebar sponsored toolbar".split()
 )
-#: Those that also occur in the names of an article's own parts, and so count there only as whole names.
-_LAYOUT_NAMES = frozenset("banner modal notice notices social toolbar widget".split())
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section select summary table "
@@ -64,9 +71,10 @@ _SELF_CLOSING = {
     "tr": {"table"},
 }
 
+#: What stands between a tag's name and its end.  It is never tried again in parts, so a page takes one pass.
+_INSIDE = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b{_INSIDE}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-z][\w:-]*+)({_INSIDE})>",
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
@@ -85,10 +93,14 @@ class Block:
     heading: bool
 
 
-def _names(names: str, article: bool) -> set[str]:
-    """The class names and the words in them; in an article, words for layout only as whole names."""
-    parts = set(re.split(r"[\s_-]+", names))
-    return set(names.split()) | (parts - _LAYOUT_NAMES if article else parts)
+def _marks_aside(classes: list[str], id_: str, article: bool) -> bool:
+    """Whether these names mark an aside; in an article only whole names do, as its parts have names too."""
+    if not _ASIDE_NAMES.isdisjoint(classes) or id_ in _ASIDE_NAMES:
+        return True
+    if article:
+        return False
+    parts = [re.split("[_-]+", name) for name in classes]
+    return any(not _LAYOUT_WORDS.isdisjoint((p[0], p[-1])) for p in parts) or re.split("[_-]+", id_)[-1] in _LAYOUT_WORDS
 
 
 def _is_aside(tag: str, attributes: str, article: bool) -> bool:
@@ -102,18 +114,23 @@ def _is_aside(tag: str, attributes: str, article: bool) -> bool:
         return True
     if _NO_DISPLAY.search(values.get("style", "")):
         return True
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower()
+    if re.fullmatch("h[1-6]", tag):
+        return False
+    classes = f"{values.get('class', '')} {values.get('role', '')}".lower()
     # "has-sidebar" tells of the page's layout, and "comment-enabled" of an article's settings.
-    names = re.sub(r"\b(?:has|with|no|without)[_-]\S+", "", names)
+    classes = re.sub(r"\b(?:has|with|no|without)[_-]\S+", "", classes)
     # A page builder calls every part of a page so, as in "elementor-widget-text-editor".
-    names = re.sub(r"\belementor-widget\b", "", names)
-    return not _ASIDE_NAMES.isdisjoint(names.split() if tag == "article" else _names(names, article))
+    classes = re.sub(r"\belementor-widget\b", "", classes)
+    return _marks_aside(classes.split(), values.get("id", "").strip().lower(), article or tag == "article")
 
 
 def blocks(page: str) -> Iterator[Block]:
     """The non-empty text blocks of a page in order, white space collapsed and references decoded."""
     # Open elements: tag, whether they hold asides, whether they are in an article.
     opened: list[tuple[str, bool, bool]] = [("", False, False)]
+    # How many of each tag are open, and where those are that hold blocks.
+    counts: Counter[str] = Counter()
+    containers: list[int] = []
     pieces: list[str] = []
     linked, links, heading, at = 0, 0, False, 0
 
@@ -130,6 +147,21 @@ def blocks(page: str) -> Iterator[Block]:
         pieces.append(text)
         linked += len(text) if links else 0
 
+    def close(tags: Sequence[str], stops: Collection[str] = ()) -> None:
+        """Close the innermost open element of ``tags`` with all in it, unless one of ``stops`` is around it."""
+        if not any(counts[t] for t in tags):
+            return
+        inner = range(len(opened) - 1, 0, -1) if tags[0] not in _BLOCKS else reversed(containers)
+        for i in inner:
+            if opened[i][0] in tags:
+                counts.subtract(t for t, *_ in opened[i:])
+                del opened[i:]
+                while containers and containers[-1] >= i:
+                    containers.pop()
+                return
+            if opened[i][0] in stops:
+                return
+
     for part in _PART.finditer(page):
         take(page[at : part.start()])
         at = part.end()
@@ -144,23 +176,19 @@ def blocks(page: str) -> Iterator[Block]:
         elif tag == "a":
             links = 0 if part[2] else 1
         if part[2]:
-            for i in range(len(opened) - 1, 0, -1):
-                if opened[i][0] == tag:
-                    del opened[i:]
-                    break
+            close([tag])
         elif tag not in _VOID:
             stops = _SELF_CLOSING.get(tag)
-            if tag == "body" or (tag in _BLOCKS and stops is None):
-                stops, closes = _BLOCKS - {"p", "head"}, ("p", "head") if tag == "body" else ("p",)
-            else:
-                closes = (tag,) if stops else ()
-            for i in range(len(opened) - 1, 0, -1) if closes else ():
-                if opened[i][0] in closes:
-                    del opened[i:]
-                    break
-                if opened[i][0] in stops:
-                    break
+            if tag == "body":
+                close(["p", "head"], _BLOCKS - {"p", "head"})
+            elif stops:
+                close([tag], stops)
+            elif tag in _BLOCKS:
+                close(["p"], _BLOCKS - {"p", "head"})
             _, aside, article = opened[-1]
+            counts[tag] += 1
+            if tag in _BLOCKS:
+                containers.append(len(opened))
             opened.append((tag, aside or _is_aside(tag, part[4], article), article or tag in ("article", "main")))
             heading = re.fullmatch("h[1-6]", tag) is not None or (heading and tag not in _BLOCKS)
     take(page[at:])
@@ -172,17 +200,15 @@ def first_label(block: Block) -> bool | None:
     if block.aside:
         return False
     chars = len(block.text)
-    if block.article:
-        return True if chars >= SHORT_CHARS else None
     if block.linked_chars > LINK_SHARE * chars:
-        return False
+        return None if block.article else False
     if block.heading or chars < SHORT_CHARS:
         return None
     words = _WORD.findall(block.text.lower())
     stops = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if stops >= STOP_SHARE_HIGH or (stops >= STOP_SHARE_LOW and chars >= LONG_CHARS):
         return True
-    return None if stops >= STOP_SHARE_LOW else False
+    return None if stops >= STOP_SHARE_LOW or block.article else False
 
 
 def main_text(page: str) -> str:
@@ -196,7 +222,8 @@ def main_text(page: str) -> str:
         if label is None:
             # A heading belongs to what follows; so does a block right between two.
             label = new if ahead <= back or (block.heading and new is not None) else old
-            label = block.article if label is None else label
+            # Where nothing is decided, all that isn't an aside is the page's text.
+            label = True if label is None else label
         if label:
             lines.append(block.text)
     return "\n".join(lines)
@@ -205,14 +232,14 @@ def main_text(page: str) -> str:
 def _nearest(labels: list[bool | None], found: list[Block]) -> list[tuple[float, bool | None]]:
     """For each block the distance to the last decided one before it, and its label.
 
-    Blocks of an article only look at others of an article that aren't asides.
+    Blocks of an article only look at others of an article, and none looks at asides.
     """
     result: list[tuple[float, bool | None]] = []
     last: dict[bool, tuple[int, bool | None]] = {}
     for i, (label, block) in enumerate(zip(labels, found)):
         at, seen = last.get(block.article, (-1, None))
         result.append((i - at if seen is not None else float("inf"), seen))
-        if label is not None and not (block.article and block.aside):
+        if label is not None and not block.aside:
             last[block.article] = i, label
     return result
 

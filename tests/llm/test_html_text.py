@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from cohortkit.llm.html_text import extract_main_text, main_text
@@ -14,7 +16,7 @@ WORDS = "Thorn brask velm oddrin quast belm torvik anstel."
     "page, text",
     [
         ("", ""),
-        ("plain", ""),
+        ("plain", "plain"),
         (f"<article><h1>Title</h1><p>{LONG}</p><p>{WORDS}</p><p>End.</article>", f"Title\n{LONG}\n{WORDS}\nEnd."),
         (f"<article><p>{LONG}<p>Un<b>closed &amp; bold<br>line &copy; &#65;&nbsp;x</article><footer>Foot", f"{LONG}\nUnclosed & bold line © A x"),
         (f"<nav><ul><li><a href='/'>Home</a></ul></nav><div class='ad'>{LONG}</div><main><p>{LONG}</main>", LONG),
@@ -27,6 +29,11 @@ WORDS = "Thorn brask velm oddrin quast belm torvik anstel."
         (f"<article style='overflow:hidden' title=hidden><div class='overflow hidden-xs' data-x='display:none'><p>{LONG}</p></div><p hidden>{LONG}</p><p style='color:red; display: none'>{LONG}</p><p aria-hidden=true>{LONG}</p></article>", LONG),
         (f"<article><div class='elementor-widget elementor-widget-text-editor'><p>{LONG}</p></div><div class='text-widget'><p>{LONG}</p></div><div class='widget'>{LONG}</div><div class='related-posts'>{LONG}</div></article>", f"{LONG}\n{LONG}"),
         (f"<body><div class='elementor-widget-text-editor'><p>{LONG}</p></div><div class='widget'>{LONG}</div><div class='top-banner'>{LONG}</div><div class='site-footer'>{LONG}</div>", LONG),
+        # Names of an article's own parts, and formulas, are no reason to lose text.
+        (f"<article><section id='related-work'><p>{LONG}</p></section><p class='market-share'>{LONG}</p><h2 id='navigation'>Nav</h2><div id='ad-hoc-networks'>{LONG}</div></article>", f"{LONG}\n{LONG}\nNav\n{LONG}"),
+        (f"<body><div id='copyright-law'><p>{LONG}</p></div><div id='main-nav'>{LONG}</div>", LONG),
+        ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be.</p></article>", "Let x=1 be."),
+        ("<nav><a href=/>Home</a></nav><p>One.</p><p>Two.</p><p>Three.</p><footer>Foot</footer>", "One.\nTwo.\nThree."),
     ],
 )
 def test_main_text(page, text):
@@ -39,3 +46,17 @@ def test_every_page_gives_a_row(spark):
         (1, "u", LONG + "😀", len(LONG) + 1), (2, None, "", 0), (None, "u", "", 0)
     }
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "part", ["<a ", "<script ", "<!", "<a '", '<a "', "<b>", "<b><p>x", "</i>", "<div>", "<ul><li><b>", "<td><i>", "<!--", "<a b='>' ", "< ", "&#", "<p"]
+)
+def test_broken_markup_takes_one_pass(part):
+    times = []
+    for size in (20_000, 1_000_000):
+        page = part * (size // len(part))
+        start = time.process_time()
+        main_text(f"<table><tr><td><p>{LONG}</p>{page}<p>{LONG}")
+        times.append(time.process_time() - start)
+    # Fifty times the length, with room for other work on the machine.
+    assert times[1] < 0.5 + 200 * times[0] and times[1] < 20
