@@ -15,16 +15,21 @@ PERIOD_DAYS = 30
 LIST_COLUMNS = ("blocked", "pattern", "list_name", "listed_at")
 
 
-def url_patterns(url: Column) -> Column:
-    """Patterns that cover ``url``: its host, every parent domain, and host plus leading path segments."""
+def _host_and_path(url: Column) -> tuple[Column, Column]:
+    """The host of ``url`` in lower case, and its path, whose case counts; scheme, user, port and query are left out."""
     bare = F.regexp_replace(F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
     authority = F.regexp_replace(F.substring_index(bare, "/", 1), r"^.*@|:\d*$", "")
-    host = F.lower(F.regexp_replace(authority, r"\.$", ""))
+    return F.lower(F.regexp_replace(authority, r"\.$", "")), F.regexp_replace(bare, "^[^/]*", "")
+
+
+def url_patterns(url: Column) -> Column:
+    """Patterns that cover ``url``: its host, every parent domain, and host plus leading path segments."""
+    host, path = _host_and_path(url)
     labels = F.split(host, r"\.")
     domains = F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
     )
-    steps = F.filter(F.split(F.regexp_replace(bare, "^[^/]*", ""), "/"), lambda s: s != "")
+    steps = F.filter(F.split(path, "/"), lambda s: s != "")
     paths = F.when(
         F.size(steps) > 0,
         F.transform(
@@ -35,9 +40,12 @@ def url_patterns(url: Column) -> Column:
 
 
 def listed_pattern(pattern: Column) -> Column:
-    """A list's pattern with its host in lower case; the case of a path counts, as it does in URLs."""
-    host = F.substring_index(pattern, "/", 1)
-    return F.concat(F.lower(host), F.substring(pattern, F.length(host) + 1, F.length(pattern)))
+    """A list's pattern as ``url_patterns`` writes it.
+
+    Lists also write a domain as ``*.x.com`` or ``.x.com``, and end a path with a slash.
+    """
+    host, path = _host_and_path(pattern)
+    return F.concat(F.regexp_replace(host, r"^(\*?\.)+", ""), F.regexp_replace(F.regexp_replace(path, "/+", "/"), "/$", ""))
 
 
 def validity(entries: DataFrame) -> DataFrame:
@@ -82,14 +90,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     found = (
         keys.join(spans, ["pattern", "period"])
         .filter(in_force)
-        .groupBy(F.col("url").alias("_url"), F.col("fetched_at").alias("_at"))
+        .groupBy("url", "fetched_at")
         .agg(F.min(F.struct((-F.length("pattern")).alias("rank"), "pattern", "list_name", "listed_at")).alias("entry"))
     )
-    same = (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at"))
-    return captures.join(found, same, "left").select(
-        *captures.columns,
-        F.col("entry").isNotNull().alias("blocked"),
-        "entry.pattern",
-        "entry.list_name",
-        "entry.listed_at",
+    # Packed, so that no other column of the captures can clash.
+    rows = captures.select(F.struct("*").alias("capture"), "url", "fetched_at")
+    return rows.join(found, ["url", "fetched_at"], "left").select(
+        "capture.*", F.col("entry").isNotNull().alias("blocked"), "entry.pattern", "entry.list_name", "entry.listed_at"
     )

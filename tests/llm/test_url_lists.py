@@ -53,3 +53,13 @@ def test_the_case_of_a_path_counts_and_that_of_a_host_does_not(spark):
     urls = ["https://x.example/Ads/1", "https://X.EXAMPLE/Ads", "https://x.example/ads/1", "https://y.example/A"]
     judged = judge_captures(documents(spark, [(u, DAY(2)) for u in urls], "url string, fetched_at timestamp"), entries)
     assert {r.url: r.pattern for r in judged.collect()} == dict(zip(urls, ["x.example/Ads", "x.example/Ads", None, "y.example"]))
+
+
+def test_lists_write_their_patterns_in_several_ways(spark):
+    # Made-up list; the captures have a column that the join uses too.
+    written = ["a.example/ads/", "b.example.", "https://c.example", "*.d.example", " e.example", ".f.example", "g.example:443/x", "||h.example"]
+    entries = documents(spark, [("l", w, DAY(1), "add") for w in written], "list_name string, pattern string, listed_at timestamp, action string")
+    urls = ["http://a.example/ads/1", "http://b.example/", "http://c.example/x", "http://www.d.example", "http://e.example", "http://f.example", "http://g.example/x/y", "http://h.example"]
+    captures = documents(spark, [(u, DAY(2), "mine") for u in urls], "url string, fetched_at timestamp, entry string")
+    got = judge_captures(captures, entries).collect()
+    assert {r.url for r in got if not r.blocked} == {urls[-1]} and {r.entry for r in got} == {"mine"}
