@@ -9,7 +9,6 @@ temperature fitted on a held-back part of it calibrates the probabilities.
 from __future__ import annotations
 
 import dataclasses
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,7 +24,6 @@ _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _ORDERS = 3
 _CHARS_AT_ONCE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 #: TF-IDF values are shares of a text; this brings them near 1 for the learning rate.
 _SCALE = 100.0
 
@@ -61,7 +59,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         total, scores = 0, np.zeros(len(self.languages))
         for buckets in ngram_buckets(text):

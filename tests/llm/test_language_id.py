@@ -11,7 +11,7 @@ def made_up(spark):
     """Two made-up languages that use different letters, and odd rows."""
     rows = [(i, " ".join(words(i, 30 + i % 50)), "aa") for i in range(150)]
     rows += [(1000 + i, " ".join(words(i, 40)).translate(str.maketrans("abdeg", "xzqwy")), "zz") for i in range(150)]
-    rows += [(5000, None, "aa"), (5001, "", "aa"), (5002, "12 !? 34", "zz"), (None, rows[0][1], None), (3, rows[3][1], "aa")]
+    rows += [(5000, None, "aa"), (5001, "", "aa"), (5002, "12 !? 34 ½²①Ⅷ", "zz"), (None, rows[0][1], None), (3, rows[3][1], "aa")]
     return documents(spark, [(*r, "mine") for r in rows], "doc_id long, text string, lang string, score string")
 
 
