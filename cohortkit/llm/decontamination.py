@@ -17,16 +17,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.html_text import STOP_WORDS
-from cohortkit.llm.work_tables import numbered, stored
+from cohortkit.llm.work_tables import numbered, stored, without
 
 WINDOW = 8
 SHORTEST_ITEM = 5
 LEAST_SHARE = 0.5
 ENOUGH_WINDOWS = 16
+COMMON = 3
 #: Window hashes that one pass over the documents looks up (8 bytes each in every task).
 HASHES_PER_PASS = 4_000_000
 
@@ -174,6 +175,18 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return _window_rows(benchmark, "item_id", windows_of)
 
 
+def telling_windows(windows: DataFrame) -> DataFrame:
+    """``windows`` without those that ``COMMON`` times as many items have as the rarest of the same item.
+
+    An instruction with which many items begin thus proves nothing, while items that are copies
+    or variants of each other keep all their windows.
+    """
+    kind = ["named", "length", "hash"]
+    spread = windows.groupBy(*kind).agg(F.greatest(F.count_distinct("item_id"), F.lit(1)).alias("items"))
+    rarest = F.min("items").over(Window.partitionBy("item_id", "named"))
+    return windows.join(spread, kind).withColumn("rarest", rarest).filter(F.col("items") < COMMON * F.col("rarest")).drop("items", "rarest")
+
+
 def _shared_windows(docs: DataFrame, known: dict[tuple[bool, int], np.ndarray]) -> DataFrame:
     """The windows of ``docs`` whose hash is among the sorted ``known`` ones of its template and length."""
     bits = {}
@@ -199,12 +212,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item or a long passage of one.
 
     One row per ``doc_id`` and ``item_id``: ``windows`` in common and ``item_windows`` in all,
-    by the template that has more of them in common, and ``reparameterised``, true when some number, name or unit differs.  A pair counts
+    by the template that has more of them in common, and ``reparameterised``, true when some
+    number, name or unit differs.  Only ``telling_windows`` count.  A pair is returned
     when half of the item's windows, or ``ENOUGH_WINDOWS`` of them, are in the document with
     corresponding values.  Items under ``SHORTEST_ITEM`` words and null texts match nothing;
     repeated rows count once.
     """
-    items = stored(benchmark_windows(benchmark), "benchmark-windows")
+    items = stored(telling_windows(stored(benchmark_windows(benchmark), "benchmark-windows")), "telling-windows")
     hashes = items.select("named", "length", "hash").distinct()
     passes = max(1, -(-hashes.count() // HASHES_PER_PASS))
     shared = None
@@ -252,8 +266,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Every row counts on its own, whether or not it has an id or shares it with others.
     """
     rows = numbered(docs, "benchmark-rows")
-    found = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(found.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
+    found = contaminated(rows.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")), benchmark)
+    return without(rows, found.select(F.col("doc_id").alias("number")), "benchmark-copies")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,18 +88,21 @@ def merge_runs(rows: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns kept."""
     found = stored(exact_copies(docs).filter("group_size > 1"), "exact-copies")
-    known = [F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256")]
     elsewhere = ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    dropped = found.filter(elsewhere).select(*known)
-    digest = F.sha2(normalised(F.col("text")), 256)
-    rest = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_sha256")), "left_anti")
-    repeats = found.filter(~F.col("kept") & ~elsewhere).select(*known).distinct()
+    copy = F.struct("doc_id", F.unhex("text_sha256").alias("sha256"))
+    # Stored, so that Spark knows their size and shuffles texts only if there are many copies.
+    dropped = stored(found.filter(elsewhere).select(copy.alias("copy")), "dropped-copies")
+    rows = docs.select(
+        F.struct("*").alias("row"), F.struct("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256")).alias("of")
+    )
+    same = F.col("of") == F.col("copy")  # null ids are equal within structs
+    rest = rows.join(dropped, same, "left_anti")
+    repeats = stored(found.filter(~F.col("kept") & ~elsewhere).select(copy.alias("copy")).distinct(), "repeated-rows")
     if repeats.isEmpty():
-        return rest
+        return rest.select("row.*")
     # Rows that repeat the kept row's id and text: one of each stays.
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_sha256"))
-    once = rest.join(repeats, same, "left_semi").withColumn("_sha256", digest).dropDuplicates(["doc_id", "_sha256"])
-    return rest.join(repeats, same, "left_anti").unionByName(once.drop("_sha256"))
+    once = rest.join(repeats, same, "left_semi").groupBy("of").agg(F.first("row").alias("row"))
+    return rest.join(repeats, same, "left_anti").select("row.*").unionByName(once.select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

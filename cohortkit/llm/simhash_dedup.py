@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import component_roots
-from cohortkit.llm.work_tables import numbered, stored
+from cohortkit.llm.work_tables import numbered, stored, without
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -134,10 +134,11 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     Rows without an id stay only when no row of their group has one.
     """
     rows = numbered(docs, "near-copy-rows")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    found = near_copies(rows.select(order.alias("doc_id"), "text"))
-    dropped = found.filter(F.col("doc_id._row") != F.col("component_id._row")).select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    id_ = F.col("row.doc_id")
+    order = F.struct(id_.isNull().alias("unnamed"), id_.alias("doc_id"), "number")
+    found = near_copies(rows.select(order.alias("doc_id"), F.col("row.text").alias("text")))
+    dropped = found.filter(F.col("doc_id.number") != F.col("component_id.number")).select("doc_id.number")
+    return without(rows, dropped, "near-copies")
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

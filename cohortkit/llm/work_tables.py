@@ -6,22 +6,57 @@ files again instead of repeating the work that made them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import contextlib
+from collections.abc import Iterator
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.session import work_path
 
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back."""
     path = work_path(df.sparkSession, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def noted(folders: list[str]) -> Iterator[None]:
+    """Note in ``folders`` where ``stored`` writes inside the block, for ``removed``."""
+    token = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+
+
+def removed(spark: SparkSession, folders: list[str]) -> None:
+    """Delete the tables that ``noted`` found and forget them.  Nothing may read them any more."""
+    while folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folders.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored with a number for each row in the column ``_row``, the same at every read."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    """``df`` stored as structs in the column ``row``, each with a ``number`` that is the same at every read."""
+    return stored(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), name)
+
+
+def without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """The columns of ``numbered`` rows whose ``number`` isn't in ``dropped``.
+
+    The numbers are stored first, so that Spark knows how many there are: it sends a few to
+    where the rows are, and shuffles the rows only if there are many.
+    """
+    return rows.join(stored(dropped.select("number").distinct(), name), "number", "left_anti").select("row.*")
 
 
 def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:

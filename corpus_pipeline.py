@@ -7,30 +7,53 @@ left is packed into sequences.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm import decontamination, exact_dedup, language_id, packing, simhash_dedup
-from cohortkit.llm.work_tables import stored
+from cohortkit.llm.work_tables import noted, removed
+from cohortkit.session import work_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_work_tables: list[str] = []
 
+
+def stage(function: Stage) -> Stage:
+    """A stage that first removes the work tables of the one before, whose result is stored by then."""
+
+    @functools.wraps(function)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        removed(spark, _work_tables)
+        with noted(_work_tables):
+            return function(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@stage
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return language_id.keep_identified(docs)
 
 
+@stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return exact_dedup.drop_exact_copies(docs)
 
 
+@stage
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return simhash_dedup.drop_near_copies(docs)
 
 
+@stage
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
@@ -47,6 +70,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``, each one's result stored for the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    for name, function in STAGES:
+        path = work_path(spark, name.replace(" ", "-"))
+        function(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    removed(spark, _work_tables)
     return docs

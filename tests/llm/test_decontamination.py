@@ -67,6 +67,18 @@ def test_only_the_rows_with_passages_go(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, FILL), (1, FILL)]
 
 
+def test_an_instruction_that_many_items_share_proves_nothing(spark):
+    # Made-up items: twenty begin alike, two are copies and two variants of each other.
+    instruction = "Answer the following multiple choice question and give the letter of the right option only"
+    texts = [f"{instruction}: {' '.join(words(i, 9 + i))}" for i in range(18)]
+    texts += [texts[3], texts[4].replace(instruction, "") + " 7 kg", texts[4].replace(instruction, "") + " 9 kg"]
+    items = documents(spark, list(enumerate(texts)), "item_id long, text string")
+    rows = [(100, f"{FILL}. {instruction}: {FILL}"), *[(i, f"{FILL}. {t} {FILL}") for i, t in enumerate(texts)]]
+    got = {(r.doc_id, r.item_id) for r in contaminated(documents(spark, rows), items).collect()}
+    # The variants lack the instruction, so of item 4 they have only what all three share.
+    assert got == {(i, i) for i in range(21)} | {(3, 18), (18, 3), (4, 19), (4, 20), (19, 20), (20, 19)}
+
+
 def test_empty_tables(spark):
     assert found(spark, []) == {}
     docs = documents(spark, [(1, FILL)])
