@@ -46,7 +46,7 @@ def read_posts(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     trimmed = F.regexp_replace(line, r"^\s+|\s+\z", "")
     posts = lines.select("line_id", "line").where(trimmed.startswith("<row ") & trimmed.endswith("/>"))
-    created = attribute(line, "CreationDate")
+    created = F.regexp_replace(attribute(line, "CreationDate"), "Z$", "")
     return posts.select(
         "line_id",
         "line",

@@ -73,7 +73,7 @@ def test_posts_are_read_from_their_lines(spark):
     lines = [
         ' <row Id="7" PostTypeId="1" CreationDate="2013-02-03T04:05:06.789" Score="-2" Body="&lt;p&gt;a &amp;lt; &#38;amp; &#x1F600; &nope; x&#10;" />\r',
         '<row Score="5" Id="7" Body="old &quot;Id=&quot;" />',
-        '<row Body="x Id=" Score="two" Id="8" />',
+        '<row Body="x Id=" Score="two" Id="8" CreationDate="2013-02-03T04:05:06Z" />',
         '<row Id="x1" Body="no id" />',
         "<posts>",
     ]
@@ -82,7 +82,7 @@ def test_posts_are_read_from_their_lines(spark):
     got = {r.post_id: tuple(r)[1:] for r in post_table.latest_posts(posts).collect()}
     assert got == {
         7: (1, dt.datetime(2013, 2, 3, 4, 5, 6, 789000), -2, "<p>a &lt; &amp; 😀 &nope; x\n"),
-        8: (None, None, None, "x Id="),
+        8: (None, dt.datetime(2013, 2, 3, 4, 5, 6), None, "x Id="),
     }
     assert posts.where("post_id IS NULL").count() == 1
 
