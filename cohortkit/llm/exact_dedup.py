@@ -90,8 +90,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     found = stored(exact_copies(docs).filter("group_size > 1"), "exact-copies")
     elsewhere = ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
     copy = F.struct("doc_id", F.unhex("text_sha256").alias("sha256"))
-    # Copies are a share of the corpus, so they are never few enough to broadcast.  Each task
-    # holds its part of them and lets the texts pass without sorting them.
+    # Shuffled at every size, as the copies grow with the corpus; a small one could broadcast them.
+    # Each task holds its part of them and lets the texts pass without sorting them.
     dropped = found.filter(elsewhere).select(copy.alias("copy")).hint("shuffle_hash")
     rows = docs.select(
         F.struct("*").alias("row"), F.struct("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256")).alias("of")
