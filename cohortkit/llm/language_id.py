@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 4000
+#: Of each text in the sample, this many of its most frequent n-grams are used (6 bytes each).
+SAMPLE_NGRAMS = 1 << 12
 UNDETERMINED = "und"
 LEAST_SCORE = 0.5
 _BUCKET_BITS = 16
@@ -48,6 +50,12 @@ def _counts(text: str) -> np.ndarray:
     return counts
 
 
+def frequent_buckets(counts: np.ndarray, most: int = SAMPLE_NGRAMS) -> np.ndarray:
+    """The ``most`` fullest buckets that aren't empty, in order; of equally full ones the first."""
+    buckets = np.flatnonzero(counts)
+    return np.sort(buckets[np.argsort(-counts[buckets], kind="stable")[:most]])
+
+
 @dataclasses.dataclass(frozen=True)
 class LanguageModel:
     """Trained weights: one row per hash bucket, one column per language."""
@@ -99,7 +107,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
 
     Document frequencies cover all rows.  The classifier is fitted on about
     ``sample_rows`` different texts, shared evenly by the languages and chosen by a hash of
-    the text.  Without labelled rows the model gives ``und`` for every text.
+    the text; of each, the ``SAMPLE_NGRAMS`` most frequent n-grams come to the driver, about
+    100 MB in all at most.  Without labelled rows the model gives ``und`` for every text.
     """
     labelled = labelled.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     different = labelled.select("lang", F.xxhash64("text")).distinct()
@@ -117,7 +126,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
             out: list[tuple[str, bytes, bytes]] = []
             for text, lang in zip(batch.column(0), batch.column(1)):
                 counts = _counts(text.as_py())
-                buckets = np.flatnonzero(counts)
+                buckets = frequent_buckets(counts)
                 values = counts[buckets] * (_SCALE / max(1, counts.sum()))
                 out.append((lang.as_py(), buckets.astype(np.uint16).tobytes(), values.astype(np.float32).tobytes()))
             if out:

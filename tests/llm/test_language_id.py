@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from cohortkit.llm import language_id
@@ -41,6 +42,12 @@ def test_copies_of_a_text_are_learnt_from_once(spark, monkeypatch):
     assert sizes == [4]
 
 
+def test_a_text_sends_its_most_frequent_ngrams():
+    counts = np.array([0, 5, 1, 0, 7, 1, 2])
+    assert language_id.frequent_buckets(counts, 4).tolist() == [1, 2, 4, 6]
+    assert language_id.frequent_buckets(counts, 9).tolist() == [1, 2, 4, 5, 6]
+
+
 def test_without_labels_nothing_is_known(spark):
     assert identify_languages(documents(spark, [(1, "some text")])).first().lang_pred == "und"
     assert identify_languages(documents(spark, [])).collect() == []
