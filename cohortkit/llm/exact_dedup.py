@@ -15,7 +15,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.work_tables import stored
+from cohortkit.llm.work_tables import stored, told_apart
 
 FAN_IN = 16
 DIGEST = ("digest", "n_bytes", "sha256")
@@ -87,22 +87,19 @@ def merge_runs(rows: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns kept."""
-    found = stored(exact_copies(docs).filter("group_size > 1"), "exact-copies")
-    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    copy = F.struct("doc_id", F.unhex("text_sha256").alias("sha256"))
-    # Stored, so that Spark knows their size and shuffles texts only if there are many copies.
-    dropped = stored(found.filter(elsewhere).select(copy.alias("copy")), "dropped-copies")
+    key = F.struct("doc_id", F.unhex("text_sha256").alias("sha256")).alias("key")
+    found = stored(exact_copies(docs).select(key, "keep_id", "kept"), "exact-copies")
     rows = docs.select(
-        F.struct("*").alias("row"), F.struct("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256")).alias("of")
+        F.struct("*").alias("row"), F.struct("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("sha256")).alias("key")
     )
-    same = F.col("of") == F.col("copy")  # null ids are equal within structs
-    rest = rows.join(dropped, same, "left_anti")
-    repeats = stored(found.filter(~F.col("kept") & ~elsewhere).select(copy.alias("copy")).distinct(), "repeated-rows")
-    if repeats.isEmpty():
-        return rest.select("row.*")
-    # Rows that repeat the kept row's id and text: one of each stays.
-    once = rest.join(repeats, same, "left_semi").groupBy("of").agg(F.first("row").alias("row"))
-    return rest.join(repeats, same, "left_anti").select("row.*").unionByName(once.select("row.*"))
+    certain, open_ = told_apart(rows, F.col("key"), found)
+    # Null ids are equal within structs.  A key that stays can have rows that go: repeats of its id and text.
+    rest = open_.join(found.filter("NOT kept AND NOT key.doc_id <=> keep_id").select("key"), "key", "left_anti")
+    repeats = stored(found.filter("NOT kept AND key.doc_id <=> keep_id").select("key").distinct(), "repeated-rows")
+    if not repeats.isEmpty():
+        once = rest.join(repeats, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row"))
+        rest = rest.join(repeats, "key", "left_anti").unionByName(once)
+    return certain.select("row.*").unionByName(rest.select("row.*"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

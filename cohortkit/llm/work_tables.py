@@ -10,11 +10,13 @@ import contextlib
 from collections.abc import Iterator
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.session import work_path
 
+#: Slots that ``told_apart`` hashes keys into; 64 of them make one broadcast row of three longs.
+SLOTS = 1 << 26
 
 _made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
@@ -59,6 +61,32 @@ def without(rows: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
     return rows.join(stored(dropped.select("number").distinct(), name), "number", "left_anti").select("row.*")
 
 
+def told_apart(rows: DataFrame, key: Column, decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that stay for certain, and those that still have to be looked up; all others go.
+
+    ``decisions`` has the ``key`` of every row and whether it is ``kept``.  Each key is
+    hashed to a slot, which notes whether a row there goes and whether one stays.  Only a
+    slot with both leaves its rows open, so that few rows are shuffled to decide on them.
+    The slots are broadcast: ``SLOTS / 64`` rows at most, however many rows there are.  Once
+    more rows go than there are slots, most rows are looked up.
+    """
+
+    def place(of: Column) -> tuple[Column, Column]:
+        slot = F.xxhash64(of).bitwiseAND(F.lit(SLOTS - 1))
+        return F.shiftright(slot, 6).alias("_word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("_bit")
+
+    bit = F.expr("shiftleft(1L, _bit)")
+    slots = (
+        decisions.select(*place(F.col("key")), "kept")
+        .groupBy("_word")
+        .agg(F.bit_or(F.when(~F.col("kept"), bit)).alias("_goes"), F.bit_or(F.when(F.col("kept"), bit)).alias("_stays"))
+        .filter("_goes IS NOT NULL")
+    )
+    placed = rows.select("*", *place(key)).join(F.broadcast(stored(slots, "slots")), "_word", "left")
+    goes, stays = (F.coalesce(F.expr(f"getbit({bits}, _bit)"), F.lit(0)) == 1 for bits in ("_goes", "_stays"))
+    return placed.filter(~goes).select(*rows.columns), placed.filter(goes & stays).select(*rows.columns)
+
+
 def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:
     """``df`` with each row's ``place`` in ``order`` within its ``group`` (never null), from 0, and the group's ``size``.
 

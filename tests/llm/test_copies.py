@@ -10,7 +10,7 @@ import xxhash
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cohortkit.llm import exact_dedup, simhash_dedup
+from cohortkit.llm import exact_dedup, simhash_dedup, work_tables
 from cohortkit.llm.components import component_roots
 from tests.helpers import normalized
 from tests.llm.helpers import documents, words
@@ -42,6 +42,17 @@ def test_dropping_exact_copies_keeps_columns_and_one_of_each(spark):
     ]
 
 
+@pytest.mark.parametrize("slots", [1, 256, work_tables.SLOTS])
+def test_exact_copies_go_however_many_texts_share_a_slot(spark, monkeypatch, slots):
+    monkeypatch.setattr(work_tables, "SLOTS", slots)
+    rows = [(i, f"Text {i % 150}") for i in range(400)] + [(399, "text 99"), (None, "text 5"), (None, "alone"), (None, "alone")]
+    left = exact_dedup.drop_exact_copies(documents(spark, rows)).collect()
+    stay = {}
+    for i, text in rows:
+        stay[text.lower()] = max(stay.get(text.lower(), -1), -1 if i is None else i)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.text.lower()) for r in left) == sorted((i, t) for t, i in stay.items())
+
+
 def test_many_runs_merge_in_rounds(spark):
     docs = documents(spark, [(i, f"text {i % 7}") for i in range(400)]).repartition(40)
     found = exact_dedup.exact_copies(docs).collect()
