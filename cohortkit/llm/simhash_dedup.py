@@ -90,9 +90,13 @@ def close_pairs(prints: DataFrame, crowded: int = CROWDED) -> DataFrame:
 
 
 def _verified(index: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join equal index entries and keep the pairs that are close, each at one entry only."""
+    """Join equal index entries and keep the pairs that are close, each at one entry only.
+
+    Spark takes an exploded table for as small as its source and would broadcast the whole
+    index through the driver, so the join is told to shuffle both sides.
+    """
     left = index.withColumnRenamed("print", "a")
-    right = index.withColumnRenamed("print", "b")
+    right = index.withColumnRenamed("print", "b").hint("merge")
     pairs = left.join(right, list(keys)).filter(f"a < b AND bit_count(a ^ b) <= {MAX_BITS}")
     # The entry that counts: the first half with at most one differing bit, at that bit (or at bit 0).
     low, high, variant = "((a ^ b) & 4294967295L)", "shiftrightunsigned(a ^ b, 32)", "CAST(shiftright(entry, 32) AS INT)"

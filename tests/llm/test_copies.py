@@ -105,6 +105,12 @@ def test_close_pairs_equal_brute_force(spark, crowded, base, flips):
     assert {(r.a, r.b) for r in got} == pairs_by_force(prints)
 
 
+def test_the_index_of_fingerprints_is_never_broadcast(spark, capsys):
+    simhash_dedup.close_pairs(spark.range(1000).selectExpr("xxhash64(id) AS print")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_copies_group_and_one_stays(spark):
     base = words(3, 400)
     near = base[:200] + ["changed"] + base[201:]
