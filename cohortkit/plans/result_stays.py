@@ -17,6 +17,8 @@ from cohortkit.sources.tables import TableStore
 KEY = "patient_id"
 HOUR = 3_600_000_000
 DAY = 24 * HOUR
+#: Tasks that cut stays into pieces.  Spark would size them by the stays, which are far smaller than their pieces.
+CUTTING_TASKS = 256
 
 
 def _filled(width: int) -> tuple[Column, Column]:
@@ -63,6 +65,7 @@ def stays_of_results(results: DataFrame, encounters: DataFrame) -> DataFrame:
         encounters.where(F.col(KEY).isNotNull() & (F.col("discharge_ts") >= F.col("admit_ts")))
         .select(KEY, "encounter_id", F.unix_micros("admit_ts").alias("_from"), F.unix_micros("discharge_ts").alias("_to"))
         .distinct()
+        .repartition(CUTTING_TASKS, "encounter_id")
     )
     at = F.unix_micros("result_ts")
     widths = F.array(*[F.struct(F.lit(w).cast("long").alias("_width"), F.floor(at / (w or HOUR)).alias("_period")) for w in (DAY, HOUR, 0)])

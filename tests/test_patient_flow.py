@@ -59,6 +59,12 @@ def test_results_find_the_stay_admitted_last_among_those_that_cover_them(spark):
     assert dict(map(tuple, got.collect())) == want and len(set(want.values())) > 60
 
 
+def test_stays_are_spread_before_they_are_cut(spark, capsys):
+    stays = spark.createDataFrame([], ENCOUNTERS)
+    result_stays.stays_of_results(spark.createDataFrame([], "result_id long, patient_id string, result_ts timestamp"), stays).explain()
+    assert f", {result_stays.CUTTING_TASKS}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_beds_are_counted_at_midnight_only(spark):
     rows = [
         (1, None, T0, T0 + 2 * DAY, "n", None),  # the midnight of the discharge doesn't count
