@@ -1,10 +1,13 @@
-"""Toxicity scores by a convolutional text classifier, trained in numpy.
+"""Toxicity scores by a convolutional text classifier, trained on all labelled texts.
 
 Words are hashed, and the hashes that several training texts share have an embedding.  Filters
 over one, two and three neighbouring words are pooled by their maximum, so a few words decide
 wherever they stand in a text.  Since a filter is linear, its share for every word and position
 is computed once after training, and a text needs only look-ups, sums and maxima.
 
+Spark deals the texts to parts of bounded size.  Every part trains the same network on its own
+texts, and the mean of what the parts changed is where the next round begins.
+
 Languages differ in how strongly their texts excite the filters.  Each gets its own threshold
 from labelled texts that the filters didn't learn from, and its scores are shifted so that the
 threshold becomes ``THRESHOLD``.  The language of a text is told from its words.
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,15 +26,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.language_id import held_out
+from cohortkit.llm.work_tables import stored, told_apart
 
-SAMPLE_ROWS = 8000
-SAMPLE_CHARS = 20_000
+PART_TEXTS = 4000
+PART_WORDS = 8_000_000
+#: Words with an embedding of their own; if there are more, the rarer ones share ``SHARED`` others.
+OWN_WORDS = 1 << 17
+SHARED = 1 << 14
 THRESHOLD = 0.3
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 DIMENSIONS = 8
 LEAST_TEXTS = 3
-PASSES = 4
+ROUNDS = 2
+PASSES = 2
+_STEPS = 1 << 24
+_OTHER_ROWS = sum(WIDTHS) * DIMENSIONS + 2 * len(WIDTHS) + 1
 _WORDS_AT_ONCE = 1 << 15
 _CHARS_AT_ONCE = 1 << 20
 _CACHED_WORDS = 1_000_000
@@ -73,7 +83,14 @@ class Network:
     filters: list[np.ndarray]
     biases: np.ndarray
     output: np.ndarray
-    offset: float
+    offset: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Network:
+        """Views of one table with ``FILTERS`` (as many as ``DIMENSIONS``) columns: first the embeddings, then the rest."""
+        sizes = [len(values) - _OTHER_ROWS, *(width * DIMENSIONS for width in WIDTHS), len(WIDTHS), len(WIDTHS)]
+        embeddings, *filters, biases, output, offset = np.split(values, np.cumsum(sizes))
+        return cls(embeddings, [f.reshape(-1, DIMENSIONS, FILTERS) for f in filters], biases, output.reshape(-1), offset[0, :1].reshape(()))
 
     def shares(self) -> list[np.ndarray]:
         """For each width, what every word adds to the filters at each of its places: place, word, filter."""
@@ -98,22 +115,34 @@ def strongest(ids: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return best
 
 
-def fit(examples: Sequence[tuple[np.ndarray, int]], odds: np.ndarray, passes: int = PASSES, rate: float = 0.05) -> Network:
-    """Train on word numbers and labels by stochastic gradient descent with adapted rates.
+def untrained(odds: np.ndarray) -> np.ndarray:
+    """The values of a network to start from.
 
     ``odds`` has the logarithm of how much likelier each word is in toxic texts.  It is the first
     value of the word's embedding at the start, so that pooling picks telling words from the first text on.
     """
     random = np.random.default_rng(1)
-    embeddings = random.normal(0, 0.05, (len(odds), DIMENSIONS))
-    embeddings[:, 0] = odds / 4
-    embeddings[0] = 0
-    filters = [random.normal(0, 0.05, (width, DIMENSIONS, FILTERS)) for width in WIDTHS]
-    for weights in filters:
+    values = np.zeros((len(odds) + _OTHER_ROWS, FILTERS))
+    net = Network.of(values)
+    net.embeddings[:] = random.normal(0, 0.05, net.embeddings.shape)
+    net.embeddings[:, 0] = odds / 4
+    net.embeddings[0] = 0
+    for weights in net.filters:
+        weights[:] = random.normal(0, 0.05, weights.shape)
         weights[:, 0] += 1 / len(weights)
-    net = Network(embeddings, filters, np.zeros((len(WIDTHS), FILTERS)), np.full(len(WIDTHS) * FILTERS, 0.2), -2.0)
-    seen = [np.full_like(a, 1e-2) for a in (net.embeddings, net.biases, net.output)]
-    seen_filters, seen_offset = [np.full_like(w, 1e-2) for w in filters], 1e-2
+    net.output[:] = 0.2
+    net.offset[...] = -2
+    return values
+
+
+def fit(values: np.ndarray, gradients: np.ndarray, examples: Sequence[tuple[np.ndarray, int]], passes: int = PASSES, rate: float = 0.05) -> None:
+    """Train ``values`` in place on word numbers and labels by stochastic gradient descent with adapted rates.
+
+    ``gradients`` has the sum of the squared gradients of every value so far.
+    """
+    random = np.random.default_rng(1)
+    net, seen = Network.of(values), Network.of(gradients)
+    filters = net.filters
 
     def step(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray, at: object = ...) -> None:
         squares[at] += gradient**2
@@ -124,30 +153,31 @@ def fit(examples: Sequence[tuple[np.ndarray, int]], odds: np.ndarray, passes: in
             ids, label = examples[number]
             ids = np.append(ids, 0)
             places, pooled = [], np.empty((len(WIDTHS), FILTERS))
-            vectors = net.embeddings[ids]
+            vectors = net.embeddings[ids].T
             for i, weights in enumerate(filters):
-                found = vectors @ weights[0]
+                at_places = (weights.transpose(0, 2, 1).reshape(-1, DIMENSIONS) @ vectors).reshape(len(weights), FILTERS, -1)
+                found = at_places[0]
                 for place in range(1, len(weights)):
-                    found[:-place] += vectors[place:] @ weights[place]
-                places.append(found.argmax(axis=0))
-                pooled[i] = found[places[-1], np.arange(FILTERS)]
+                    found[:, :-place] += at_places[place, :, place:]
+                places.append(found.argmax(axis=1))
+                pooled[i] = found[np.arange(FILTERS), places[-1]]
             active = pooled + net.biases
             fired = np.maximum(active, 0).ravel()
             error = 1 / (1 + np.exp(-np.clip(fired @ net.output + net.offset, -30, 30))) - label
             back = (error * net.output).reshape(active.shape) * (active > 0)
-            step(net.output, seen[2], error * fired)
-            step(net.biases, seen[1], back)
-            seen_offset += error**2
-            net.offset -= rate * error / np.sqrt(seen_offset)
+            step(net.output, seen.output, error * fired)
+            step(net.biases, seen.biases, back)
+            step(net.offset, seen.offset, error)
+            picked, gradients_of = [], []
             for i, weights in enumerate(filters):
-                for place in range(len(weights)):
-                    at = places[i] + place
-                    words = np.where(at < len(ids), ids[np.minimum(at, len(ids) - 1)], 0)
-                    gradient = back[i][:, None] * weights[place].T
-                    step(weights[place], seen_filters[i][place], (back[i][:, None] * net.embeddings[words]).T)
-                    for word in set(words.tolist()) - {0}:
-                        step(net.embeddings, seen[0], gradient[words == word].sum(axis=0), word)
-    return net
+                at = places[i] + np.arange(len(weights))[:, None]
+                words = ids[np.minimum(at, len(ids) - 1)]  # the last one is 0
+                picked.append(words.ravel())
+                gradients_of.append((back[i][:, None] * weights.transpose(0, 2, 1)).reshape(-1, DIMENSIONS))
+                step(weights, seen.filters[i], (back[i][:, None] * net.embeddings[words]).transpose(0, 2, 1))
+            words, which = np.unique(np.concatenate(picked), return_inverse=True)
+            total = (which == np.arange(len(words))[:, None]) @ np.concatenate(gradients_of)
+            step(net.embeddings, seen.embeddings, total[words > 0], words[words > 0])
 
 
 @dataclasses.dataclass(frozen=True)
@@ -159,9 +189,14 @@ class ToxicityModel:
     network: Network
     languages: np.ndarray
     thresholds: np.ndarray
+    shared: bool = False
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The embedding row of each hash; 0 for unknown ones."""
+        """The embedding row of each hash; 0 for unknown ones, unless rare words share rows."""
+        own = self._rows(hashes)
+        return np.where(own > 0, own, self._rows(hashes % SHARED)) if self.shared else own
+
+    def _rows(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.zeros(len(hashes), np.int64)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -190,71 +225,129 @@ def best_threshold(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float((logits[best] + logits[best + 1]) / 2 if best + 1 < len(logits) else logits[best] - 1)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
-    """Learn from the texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``lang, toxic, words, number`` of every different text that ``labels`` marks with 0 or 1, whatever its length.
 
-    About ``sample_rows`` documents of up to ``SAMPLE_CHARS`` characters are taken, shared evenly by
-    the languages and labels and chosen by a hash of their id; only these texts are read whole
-    and only their word hashes come to one place.  Without labelled texts there is no model.
+    ``words`` are the hashes of all its words and ``number`` is a hash of the row.
     """
-    marked = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    known = docs.filter(F.char_length("text") <= SAMPLE_CHARS).select("doc_id", F.coalesce("lang", F.lit("")).alias("lang")).distinct()
-    labelled = known.join(marked, "doc_id")
-    rows = {(r.lang, r.toxic): r["count"] for r in labelled.groupBy("lang", "toxic").count().collect()}
-    if not rows:
-        return None
-    names = sorted({lang for lang, _ in rows})
-    shares = {k: min(1.0, sample_rows / (2 * len(names)) / n) for k, n in rows.items()}
-    share = F.create_map(*[F.lit(v) for (lang, toxic), s in shares.items() for v in (f"{toxic}{lang}", s)])
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    chosen = labelled.filter(chance < share[F.concat(F.col("toxic").cast("string"), "lang")])
+    marked = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    ids = docs.select("doc_id").join(marked.select("doc_id", F.lit(True).alias("kept")), "doc_id", "left")
+    texts = docs.filter("text IS NOT NULL").select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    # Only texts that may have a label are hashed, and only their hashes are shuffled.
+    sure, unsure = told_apart(texts, F.col("doc_id"), ids.select(F.col("doc_id").alias("key"), F.coalesce("kept", F.lit(False)).alias("kept")))
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: word_hashes(t).tobytes())
 
-    # The chosen ids are few by the bound above.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "toxic", hashed("text").alias("words")).distinct()
-    found = sorted((r.lang, r.toxic, bytes(r.words)) for r in sample.collect())
-    found = [found[i] for i in np.random.default_rng(2).permutation(len(found))]
-    texts = [np.frombuffer(words, np.uint32) for *_, words in found]
-    lang = np.array([names.index(name) for name, *_ in found])
-    toxic = np.array([label for _, label, _ in found])
-    weight = np.array([1 / shares[name, label] for name, label, _ in found])
-    return _trained(texts, lang, toxic, weight, len(names))
-
-
-def _trained(texts: list[np.ndarray], lang: np.ndarray, toxic: np.ndarray, weight: np.ndarray, languages: int) -> ToxicityModel:
-    """Fit the network on four fifths of the texts and the thresholds on the rest."""
-    learnt = np.arange(len(texts)) % 5 > 0 if len(texts) >= 5 else np.ones(len(texts), bool)
-    different = [np.unique(t) for t in texts]
-    hashes, counts = np.unique(np.concatenate([d for d, use in zip(different, learnt) if use] or [np.zeros(0, np.uint32)]), return_counts=True)
-    hashes = hashes[counts >= LEAST_TEXTS]
-    model = ToxicityModel(hashes, [], None, np.zeros((len(hashes) + 1, languages)), np.zeros(languages))
-    # In how many texts of each kind every word occurs, smoothed.
-    in_toxic, in_lang = np.full((len(hashes) + 1, 2), 0.5), np.full((len(hashes) + 1, languages), 0.1)
-    for words, use, language, label in zip(different, learnt, lang, toxic):
-        if use:
-            in_toxic[model.numbers(words), label] += 1
-            in_lang[model.numbers(words), language] += 1
-    kinds = np.bincount(toxic[learnt], minlength=2) + 1
-    odds = np.log(in_toxic[:, 1] / kinds[1]) - np.log(in_toxic[:, 0] / kinds[0])
-    votes = np.log(in_lang / (np.bincount(lang[learnt], minlength=languages) + 1))
+    words = sure.unionByName(unsure).select("doc_id", "lang", hashed("text").alias("words"))
+    rows = words.join(marked, "doc_id").select("lang", "toxic", "words").distinct()
+    return stored(rows.withColumn("number", F.xxhash64("lang", "toxic", "words")), "labelled-texts")
+
+
+def word_counts(texts: DataFrame, names: list[str]) -> DataFrame:
+    """``word, n, toxic, lang_0, lang_1, ...``: in how many texts each word occurs, in all, toxic ones and each language."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            different = [np.unique(np.frombuffer(w, np.uint32)).astype(np.int64) for w in batch["words"]]
+            kinds = np.repeat(batch["toxic"] * len(names) + batch["lang"].map(names.index), [len(d) for d in different])
+            found, n = np.unique(np.concatenate(different) * 2 * len(names) + kinds.to_numpy(np.int64), return_counts=True)
+            yield pd.DataFrame({"word": found // (2 * len(names)), "kind": found % (2 * len(names)), "n": n})
+
+    of_language = [F.sum(F.when(F.col("kind") % len(names) == i, F.col("n")).otherwise(0)).alias(f"lang_{i}") for i in range(len(names))]
+    toxic = F.sum(F.when(F.col("kind") >= len(names), F.col("n")).otherwise(0)).alias("toxic")
+    parts = texts.select("lang", "toxic", "words").mapInPandas(counted, "word long, kind long, n long")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"), toxic, *of_language)
+
+
+def train(docs: DataFrame, labels: DataFrame, part_texts: int = PART_TEXTS) -> ToxicityModel | None:
+    """Learn from all texts of ``docs`` that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
+
+    The network learns from four fifths of them, in parts of about ``part_texts``, and the
+    thresholds come from the rest.  Only word counts, changes of the network and counts of its
+    outputs reach the driver.  Without labelled texts there is no model.
+    """
+    texts = labelled_texts(docs, labels)
+    kinds = texts.groupBy("lang", "toxic", (F.pmod("number", F.lit(5)) == 0).alias("apart")).agg(F.count("*").alias("n"), F.sum(F.length("words") / 4).alias("words")).collect()
+    if not kinds:
+        return None
+    names = sorted({r.lang for r in kinds})
+    split = sum(r.n for r in kinds) >= 5 and len({r.apart for r in kinds}) == 2
+    learnt, apart = (texts.filter("pmod(number, 5) > 0"), texts.filter("pmod(number, 5) = 0")) if split else (texts, texts)
+    kinds = [r for r in kinds if not (split and r.apart)]
+
+    counts = stored(word_counts(learnt, names).filter(F.col("n") >= LEAST_TEXTS), "word-counts")
+    shared = (different := counts.count()) > OWN_WORDS
+    if shared:
+        least = counts.approxQuantile("n", [1 - OWN_WORDS / different], 0.001)[0]
+        word = F.when(F.col("n") > least, F.col("word")).otherwise(F.col("word") % SHARED)
+        counts = counts.groupBy(word.alias("word")).agg(*[F.sum(c).alias(c) for c in counts.columns[1:]])
+    found = counts.orderBy("word").toPandas()
+    in_toxic = np.append(0, found["toxic"]) + 0.5
+    in_clean = np.append(0, found["n"] - found["toxic"]) + 0.5
+    of_kind = np.array([1 + sum(r.n for r in kinds if r.toxic == toxic) for toxic in (0, 1)])
+    of_language = np.array([1 + sum(r.n for r in kinds if r.lang == name) for name in names])
+    votes = np.log((np.vstack([np.zeros(len(names)), found.iloc[:, 3:].to_numpy(float)]) + 0.1) / of_language)
     votes -= votes.mean(axis=1, keepdims=True)
     votes[0] = 0
-    network = fit([(model.numbers(t), y) for t, y, use in zip(texts, toxic, learnt) if use], odds)
+    model = ToxicityModel(found["word"].to_numpy(np.uint32), [], None, votes, np.zeros(len(names)), shared)
+
+    parts = int(max(np.ceil(sum(r.n for r in kinds) / part_texts), np.ceil(sum(r.words for r in kinds) / PART_WORDS)))
+    network = Network.of(_trained(learnt, model, untrained(np.log(in_toxic / of_kind[1]) - np.log(in_clean / of_kind[0])), parts))
     shares = network.shares()
-    network.embeddings, network.filters = network.embeddings[:0], []  # all that texts need of them is in the shares
-    model = dataclasses.replace(model, network=network, shares=shares, languages=votes)
-    apart = np.flatnonzero(~learnt) if not learnt.all() else np.arange(len(texts))
-    logits = np.array([model.measure(model.numbers(texts[i]))[0] for i in apart])
-    thresholds = np.empty(languages)
-    everywhere = best_threshold(logits, toxic[apart], weight[apart])
-    for language in range(languages):
-        own = lang[apart] == language
-        enough = min(np.bincount(toxic[apart][own], minlength=2)) >= 10
-        thresholds[language] = best_threshold(logits[own], toxic[apart][own], weight[apart][own]) if enough else everywhere
-    return dataclasses.replace(model, thresholds=thresholds)
+    network = dataclasses.replace(network, embeddings=network.embeddings[:0], filters=[])  # all that texts need of them is in the shares
+    model = dataclasses.replace(model, network=network, shares=shares)
+    return dataclasses.replace(model, thresholds=_thresholds(apart, model, names))
+
+
+def _trained(texts: DataFrame, model: ToxicityModel, values: np.ndarray, parts: int) -> np.ndarray:
+    """Train the network in ``parts`` at once, and go on from the mean of their changes."""
+    state = np.hstack([values, np.full_like(values, 1e-4)])
+    dealt = texts.select("toxic", "words", "number", F.pmod(F.xxhash64("number"), F.lit(parts)).alias("part"))
+    for _ in range(ROUNDS):
+        state = state + _mean_change(dealt, model, state)
+    return state[:, :FILTERS]
+
+
+def _mean_change(dealt: DataFrame, model: ToxicityModel, state: np.ndarray) -> np.ndarray:
+    """What training on each ``part`` adds to values and squared gradients, on average over the parts that change a row."""
+    columns = [f"_{i}" for i in range(2 * FILTERS)]
+
+    def changes(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("number")
+        values, gradients = state[:, :FILTERS].copy(), state[:, FILTERS:].copy()
+        fit(values, gradients, [(model.numbers(np.frombuffer(w, np.uint32)), y) for w, y in zip(part["words"], part["toxic"])])
+        # Multiples of this step add up exactly, so the order of the parts doesn't matter.
+        change = np.round((np.hstack([values, gradients]) - state) * _STEPS) / _STEPS
+        rows = np.flatnonzero(change.any(axis=1))
+        return pd.DataFrame(change[rows], columns=columns).assign(row=rows)
+
+    changed = dealt.groupBy("part").applyInPandas(changes, ", ".join([f"{c} double" for c in columns] + ["row long"]))
+    mean = changed.groupBy("row").agg(*[F.avg(c).alias(c) for c in columns]).toPandas()
+    change = np.zeros_like(state)
+    change[mean["row"]] = mean[columns]
+    return change
+
+
+def _thresholds(texts: DataFrame, model: ToxicityModel, names: list[str]) -> np.ndarray:
+    """Each language's best threshold on ``texts``; that of all together where a language has few of a kind."""
+
+    @F.pandas_udf("double")
+    def logit(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: model.measure(model.numbers(np.frombuffer(w, np.uint32)))[0]).astype("float64")
+
+    found = texts.groupBy("lang", "toxic", F.round(logit("words"), 3).alias("logit")).count().toPandas()
+
+    def best(of: pd.DataFrame) -> float:
+        return best_threshold(*[of[c].to_numpy(float) for c in ("logit", "toxic", "count")])
+
+    thresholds = np.full(len(names), best(found))
+    for i, name in enumerate(names):
+        own = found[found["lang"] == name]
+        if min(own.loc[own["toxic"] == label, "count"].sum() for label in (0, 1)) >= 10:
+            thresholds[i] = best(own)
+    return thresholds
 
 
 def toxicity(model: ToxicityModel | None, text: str = "text") -> Column:

@@ -50,16 +50,25 @@ def test_without_labels_nothing_is_toxic(spark):
     assert toxicity.score_documents(docs.where("false"), none).collect() == []
 
 
-def test_repeated_rows_count_once_in_the_sample(spark, monkeypatch):
+def test_repeated_rows_count_once_in_the_sample(spark):
     seen = []
-    monkeypatch.setattr(toxicity, "_trained", lambda texts, lang, toxic, weight, n: seen.append((len(texts), weight.tolist())))
     rows, labels = _documents(40)
     for times in (1, 50):
         docs = spark.createDataFrame(rows + rows[:1] * times, DOCS)
-        toxicity.train(docs, spark.createDataFrame(labels + labels[:1] * times, "doc_id long, toxic int"), sample_rows=60)
+        model = toxicity.train(docs, spark.createDataFrame(labels + labels[:1] * times, "doc_id long, toxic int"))
+        seen.append((model.hashes.tolist(), model.languages.tolist(), [s.tolist() for s in model.shares], model.thresholds.tolist()))
     assert seen[0] == seen[1]
 
 
+def test_every_labelled_text_is_learnt_from_in_parts_and_whole(spark):
+    docs, labels = _documents(1200)
+    # Toxic texts are all long, and their insult comes last.
+    docs = [(i, " ".join(WORDS["x"][:10] * 500) + " " + text if toxic else text, *rest) for (i, text, *rest), (_, toxic) in zip(docs, labels)]
+    model = toxicity.train(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"), part_texts=300)
+    right = sum((model.score(d[1]) >= 0.3) == toxic for d, (_, toxic) in zip(docs, labels))
+    assert right >= 0.98 * len(docs)
+
+
 def test_filters_are_pooled_over_every_place(monkeypatch):
     random_ = np.random.default_rng(0)
     ids = random_.integers(0, 9, 50)
