@@ -16,6 +16,7 @@ threshold becomes ``THRESHOLD``.  The language of a text is told from its words.
 from __future__ import annotations
 
 import dataclasses
+import functools
 import re
 from collections.abc import Iterator, Sequence
 
@@ -185,16 +186,23 @@ class ToxicityModel:
     """A trained network with its word hashes (sorted), and each language's word weights and threshold."""
 
     hashes: np.ndarray
-    shares: list[np.ndarray]
-    network: Network
+    network: Network | None
     languages: np.ndarray
     thresholds: np.ndarray
     shared: bool = False
 
+    @functools.cached_property
+    def shares(self) -> list[np.ndarray]:
+        """Those of the network, worked out where texts are scored: they are three times as large as what they come from."""
+        return self.network.shares()
+
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The embedding row of each hash; 0 for unknown ones, unless rare words share rows."""
-        own = self._rows(hashes)
-        return np.where(own > 0, own, self._rows(hashes % SHARED)) if self.shared else own
+        rows = self._rows(hashes)
+        if self.shared:
+            rare = rows == 0
+            rows[rare] = self._rows(hashes[rare] % SHARED)
+        return rows
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -231,18 +239,21 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``words`` are the hashes of all its words and ``number`` is a hash of the row.
     """
     marked = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    ids = docs.select("doc_id").join(marked.select("doc_id", F.lit(True).alias("kept")), "doc_id", "left")
+    ids = docs.select(F.col("doc_id").alias("key")).join(marked.withColumnRenamed("doc_id", "key"), "key", "left")
     texts = docs.filter("text IS NOT NULL").select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    # Only texts that may have a label are hashed, and only their hashes are shuffled.
-    sure, unsure = told_apart(texts, F.col("doc_id"), ids.select(F.col("doc_id").alias("key"), F.coalesce("kept", F.lit(False)).alias("kept")))
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: word_hashes(t).tobytes())
 
-    words = sure.unionByName(unsure).select("doc_id", "lang", hashed("text").alias("words"))
-    rows = words.join(marked, "doc_id").select("lang", "toxic", "words").distinct()
-    return stored(rows.withColumn("number", F.xxhash64("lang", "toxic", "words")), "labelled-texts")
+    # Only texts that may have a label are hashed.  Most get it where they are; the hashes of few are shuffled to look it up.
+    rows = []
+    for label in (0, 1):
+        sure, unsure = told_apart(texts, F.col("doc_id"), ids.select("key", F.coalesce(F.col("toxic") == label, F.lit(False)).alias("kept")))
+        sure, unsure = (part.select("doc_id", "lang", F.lit(label).alias("toxic"), hashed("text").alias("words")) for part in (sure, unsure))
+        rows += [sure, unsure.join(marked, ["doc_id", "toxic"], "left_semi").select(sure.columns)]
+    different = functools.reduce(DataFrame.unionByName, rows).select("lang", "toxic", "words").distinct()
+    return stored(different.withColumn("number", F.xxhash64("lang", "toxic", "words")), "labelled-texts")
 
 
 def word_counts(texts: DataFrame, names: list[str]) -> DataFrame:
@@ -291,13 +302,12 @@ def train(docs: DataFrame, labels: DataFrame, part_texts: int = PART_TEXTS) -> T
     votes = np.log((np.vstack([np.zeros(len(names)), found.iloc[:, 3:].to_numpy(float)]) + 0.1) / of_language)
     votes -= votes.mean(axis=1, keepdims=True)
     votes[0] = 0
-    model = ToxicityModel(found["word"].to_numpy(np.uint32), [], None, votes, np.zeros(len(names)), shared)
+    votes = np.ascontiguousarray(votes)  # else every look-up of a text's words copies the whole table
+    model = ToxicityModel(found["word"].to_numpy(np.uint32), None, votes[:0], np.zeros(len(names)), shared)
 
     parts = int(max(np.ceil(sum(r.n for r in kinds) / part_texts), np.ceil(sum(r.words for r in kinds) / PART_WORDS)))
     network = Network.of(_trained(learnt, model, untrained(np.log(in_toxic / of_kind[1]) - np.log(in_clean / of_kind[0])), parts))
-    shares = network.shares()
-    network = dataclasses.replace(network, embeddings=network.embeddings[:0], filters=[])  # all that texts need of them is in the shares
-    model = dataclasses.replace(model, network=network, shares=shares)
+    model = dataclasses.replace(model, network=network, languages=votes)
     return dataclasses.replace(model, thresholds=_thresholds(apart, model, names))
 
 

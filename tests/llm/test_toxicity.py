@@ -69,6 +69,20 @@ def test_every_labelled_text_is_learnt_from_in_parts_and_whole(spark):
     assert right >= 0.98 * len(docs)
 
 
+def test_labels_find_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"word{'abcdef'[i]}", "x", None, None, None) for i in range(6)] + [(None, "none", "x", None, None, None), (0, "again", None, None, None, None)], DOCS)
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (2, 1), (2, 1), (3, None), (4, 7), (None, 1), (99, 1)], "doc_id long, toxic int")
+    texts = {toxicity.word_hashes(t).tobytes(): t for t in ("worda", "wordb", "wordc", "again")}
+    got = sorted((texts[bytes(r.words)], r.lang, r.toxic) for r in toxicity.labelled_texts(docs, labels).collect())
+    assert got == [("again", "", 1), ("worda", "x", 1), ("wordb", "x", 0), ("wordc", "x", 0), ("wordc", "x", 1)]
+
+
+def test_looking_up_words_copies_no_whole_table(spark):
+    docs, labels = _documents(40)
+    model = toxicity.train(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert all(table.flags.c_contiguous for table in (model.languages, *model.shares))
+
+
 def test_filters_are_pooled_over_every_place(monkeypatch):
     random_ = np.random.default_rng(0)
     ids = random_.integers(0, 9, 50)
