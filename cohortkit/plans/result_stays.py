results_to_stays: cut stays into days and shuffle the pieces once

Symptom: For 0.07 GB of tables the query wrote 465 MB of shuffle data and read 478 MB.
Evidence: A stay was cut into all its whole hours outside whole days, 22 pieces on average. These were shuffled to keep one stay for each hour, and again for the join with the results; the encounters were read and spread twice.
Fix: Each day of a stay is one piece with its first and last whole hour, and pieces are dealt out once, as the join needs them. A patient's day holds 300 different pieces at most, so patients with very many stays stay cheap. Results look up two periods instead of three.
Effect: at 1 GB of input CPU 855 -> 449 s, shuffle 7.19 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.57 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 268 -> 254 MB; at 6 GB of input CPU 3241 -> 1159 s, shuffle 44.03 -> 7.47 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 185 MB; with hot keys, at 1 GB of input CPU 694 -> 404 s, shuffle 6.26 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.55 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 240 -> 279 MB.

@@ -1,9 +1,10 @@
 """The stay in which a lab result was taken, for results that name no encounter.
 
-A stay is cut into whole days, whole hours and the rest at its two ends.  Of all stays that
-fill one day (or hour) of a patient only the one that counts is kept, so a result looks up one
-row for its day and one for its hour.  Only results in the same hour as an admission or a
-discharge are compared with single stays.  No patient's rows meet in one task.
+Each day of a stay is one piece, from the first to the last whole hour that the stay fills on
+that day.  Of all pieces of a patient's day with the same hours only the one that counts is
+kept, 300 at most, so a result is compared with few rows however many stays its patient has.
+Only results in the same hour as an admission or a discharge are compared with single stays.
+No patient's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -21,37 +22,41 @@ DAY = 24 * HOUR
 CUTTING_TASKS = 256
 
 
-def _filled(width: int) -> tuple[Column, Column]:
-    """The first and last whole periods of ``width`` microseconds inside a stay."""
-    return F.ceil(F.col("_from") / width), F.floor((F.col("_to") + 1) / width) - 1
-
-
-def _periods(first: Column, last: Column) -> Column:
-    return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<long>"))
+def _hour(at: str) -> Column:
+    return F.floor(F.col(at) / HOUR)
 
 
 def stay_pieces(stays: DataFrame) -> DataFrame:
-    """``patient_id, _width, _period, _from, _to, encounter_id, _rank``: whole days and hours, and the hours at the ends.
+    """``patient_id, _width, _period, _from, _to, _rank, encounter_id``: the whole hours of each day, and the hours at the ends.
 
-    A whole day or hour has one row, of the stay with the latest admission, on a tie the
-    smallest ``encounter_id``.  ``_width`` is 0 for an hour that a stay fills in part.
+    Pieces of a patient with the same times have one row, of the stay with the latest
+    admission, on a tie the smallest ``encounter_id``.  ``_width`` is ``HOUR`` for an hour that a
+    stay fills in part, else ``DAY``.
     """
-    first_day, last_day = _filled(DAY)
-    first_hour, last_hour = _filled(HOUR)
-    around_days = F.concat(_periods(first_hour, first_day * 24 - 1), _periods((last_day + 1) * 24, last_hour))
-    whole_hours = F.when(first_day <= last_day, around_days).otherwise(_periods(first_hour, last_hour))
-    timed = stays.withColumn("_rank", order_key_from_long("_from", "encounter_id"))
-    days = timed.select("*", F.lit(DAY).alias("_width"), F.explode(_periods(first_day, last_day)).alias("_period"))
-    hours = timed.select("*", F.lit(HOUR).alias("_width"), F.explode(whole_hours).alias("_period"))
-    whole = (
-        days.unionByName(hours)
-        .groupBy(KEY, "_width", "_period")
-        .agg(F.max_by("encounter_id", "_rank").alias("encounter_id"), F.max("_rank").alias("_rank"))
-        .withColumns({"_from": F.lit(-(2**63)), "_to": F.lit(2**63 - 1)})
+    first_hour, last_hour = F.ceil(F.col("_from") / HOUR), F.floor((F.col("_to") + 1) / HOUR) - 1
+    days = F.when(first_hour <= last_hour, F.sequence(F.floor(first_hour / 24), F.floor(last_hour / 24)))
+    ends = F.filter(F.array_distinct(F.array(_hour("_from"), _hour("_to"))), lambda hour: ~hour.between(first_hour, last_hour))
+    width, by_day = F.col("_width"), F.col("_width") == DAY
+    start = F.when(by_day, first_hour * HOUR).otherwise(F.col("_from"))
+    end = F.when(by_day, (last_hour + 1) * HOUR - 1).otherwise(F.col("_to"))
+    period_start = F.col("_period") * width
+    return (
+        stays.withColumn("_width", F.explode(F.array(F.lit(DAY), F.lit(HOUR))))
+        .withColumn("_period", F.explode(F.when(by_day, days).otherwise(ends)))
+        # The join with the results needs the pieces dealt out like this, so one shuffle serves both steps.
+        .repartition(KEY, "_width", "_period")
+        .withColumns(
+            {
+                "_rank": order_key_from_long("_from", "encounter_id"),
+                "_from": F.greatest(start, period_start),
+                "_to": F.least(end, period_start + width - 1),
+            }
+        )
+        .groupBy(KEY, "_width", "_period", "_from", "_to")
+        # The greatest struct is found in sorted rows, in the order in which the join needs them.
+        .agg(F.max(F.struct("_rank", "encounter_id")).alias("_best"))
+        .select(KEY, "_width", "_period", "_from", "_to", "_best.*")
     )
-    ends = F.array_distinct(F.array(F.floor(F.col("_from") / HOUR), F.floor(F.col("_to") / HOUR)))
-    partly = timed.select("*", F.lit(0).cast("long").alias("_width"), F.explode(ends).alias("_period"))
-    return whole.unionByName(partly.where(~F.col("_period").between(first_hour, last_hour)))
 
 
 def stays_of_results(results: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -64,12 +69,11 @@ def stays_of_results(results: DataFrame, encounters: DataFrame) -> DataFrame:
     stays = (
         encounters.where(F.col(KEY).isNotNull() & (F.col("discharge_ts") >= F.col("admit_ts")))
         .select(KEY, "encounter_id", F.unix_micros("admit_ts").alias("_from"), F.unix_micros("discharge_ts").alias("_to"))
-        .distinct()
         .repartition(CUTTING_TASKS, "encounter_id")
     )
     at = F.unix_micros("result_ts")
-    widths = F.array(*[F.struct(F.lit(w).cast("long").alias("_width"), F.floor(at / (w or HOUR)).alias("_period")) for w in (DAY, HOUR, 0)])
-    asked = results.where(F.col(KEY).isNotNull() & F.col("result_ts").isNotNull()).select("result_id", KEY, at.alias("_at"), F.inline(widths))
+    periods = F.array(*[F.struct(F.lit(w).alias("_width"), F.floor(at / w).alias("_period")) for w in (DAY, HOUR)])
+    asked = results.where(F.col(KEY).isNotNull() & F.col("result_ts").isNotNull()).select("result_id", KEY, at.alias("_at"), F.inline(periods))
     found = asked.join(stay_pieces(stays), [KEY, "_width", "_period"]).where("_at BETWEEN _from AND _to")
     best = found.groupBy("result_id").agg(F.max_by("encounter_id", "_rank").alias("encounter_id"))
     return results.select("result_id").join(best, "result_id", "left")

@@ -65,6 +65,31 @@ def test_stays_are_spread_before_they_are_cut(spark, capsys):
     assert f", {result_stays.CUTTING_TASKS}), REPARTITION_BY_NUM" in capsys.readouterr().out
 
 
+def test_a_stay_gives_a_piece_for_each_day_and_each_end(spark):
+    def micros(day, hour, minute=0):
+        return ((day * 24 + hour) * 60 + minute) * 60_000_000
+
+    # Stay 8 fills the same hours of the first day as stay 9, which was admitted later, and comes twice.
+    stays = [(9, "a", micros(0, 10, 30), micros(3, 15, 20)), *[(8, "a", micros(0, 10, 20), micros(1, 0) - 1)] * 2]
+    pieces = result_stays.stay_pieces(spark.createDataFrame(stays, "encounter_id long, patient_id string, _from long, _to long"))
+    got = sorted((r._from, r._to, r.encounter_id) for r in pieces.collect())
+    assert got == [
+        (micros(0, 10, 20), micros(0, 11) - 1, 8),
+        (micros(0, 10, 30), micros(0, 11) - 1, 9),
+        (micros(0, 11), micros(1, 0) - 1, 9),
+        (micros(1, 0), micros(2, 0) - 1, 9),
+        (micros(2, 0), micros(3, 0) - 1, 9),
+        (micros(3, 0), micros(3, 15) - 1, 9),
+        (micros(3, 15), micros(3, 15, 20), 9),
+    ]
+
+
+def test_pieces_of_stays_are_shuffled_once(spark, capsys):
+    stays = spark.createDataFrame([], ENCOUNTERS)
+    result_stays.stays_of_results(spark.createDataFrame([], "result_id long, patient_id string, result_ts timestamp"), stays).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(patient_id") == 2  # the pieces and the results
+
+
 def test_beds_are_counted_at_midnight_only(spark):
     rows = [
         (1, None, T0, T0 + 2 * DAY, "n", None),  # the midnight of the discharge doesn't count
